@@ -79,3 +79,12 @@ def parse_status(text_col: Column | str, parsed: Column) -> Column:
 def weekday_name(date_col: Column) -> Column:
     """Full English day name, 'Monday' .. 'Sunday'."""
     return F.date_format(date_col, "EEEE")
+
+
+def timestamp_literal(value) -> Column:
+    """A timestamp-without-zone literal that keeps the wall-clock value as given.
+
+    Going through ISO text avoids any conversion by the Python process's or
+    the session's time zone.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

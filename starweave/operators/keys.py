@@ -28,14 +28,18 @@ def assign_dense_keys(
     key: str,
     start: int = 0,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``key`` = start + 1 .. start + n following ascending ``order``.
 
     ``order`` must identify rows uniquely.  Its last column must be an
     integer; the columns before it should have few distinct values (a
     channel, a new/changed flag), because each distinct prefix starts its
-    own run of buckets.
+    own run of buckets.  With ``materialize`` the input is checkpointed
+    first, so an expensive plan is computed once for counting and numbering.
     """
+    if materialize:
+        df = df.checkpoint(eager=True)
     order = list(order)
     prefix, last = order[:-1], order[-1]
     lo, hi, n = df.agg(F.min(last), F.max(last), F.count(F.lit(1))).first()

@@ -114,7 +114,7 @@ def merge(
     except the surrogate key and the validity columns.  With an empty state
     every row opens a version, numbered from 1 by natural key.
     """
-    compared = compare_to_active(snapshot, state, cols)
+    compared = compare_to_active(snapshot, state, cols).checkpoint(eager=True)
     changed = compared.where(F.col("status") == CHANGED).select(
         F.col(f"{cols.surrogate_key}{OLD_SUFFIX}").alias(cols.surrogate_key)
     )

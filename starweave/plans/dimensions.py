@@ -143,6 +143,12 @@ def first_track_versions(snapshot: DataFrame, run_date: dt.date) -> DataFrame:
 
 def dim_customer(buyers: DataFrame, employees: DataFrame) -> DataFrame:
     """Latest customer rows with their support employee; keys 1..n by customer id."""
+    keyed = assign_dense_keys(dim_customer_rows(buyers, employees), ["nk_customer_id"], "tk_customer", 0)
+    return keyed.select(*model.DIM_CUSTOMER.fieldNames())
+
+
+def dim_customer_rows(buyers: DataFrame, employees: DataFrame) -> DataFrame:
+    """Customer dimension columns (without key) from the latest customer rows."""
     latest = latest_per_key(buyers, ["customer_id"])
     staff = latest_per_key(employees, ["employee_id"]).select(
         F.col("employee_id").alias("__employee_id"),
@@ -151,7 +157,7 @@ def dim_customer(buyers: DataFrame, employees: DataFrame) -> DataFrame:
         F.col("title").alias("Employee_Title"),
     )
     joined = latest.join(staff, latest["support_rep_id"] == staff["__employee_id"], "left")
-    rows = joined.select(
+    return joined.select(
         F.col("customer_id").alias("nk_customer_id"),
         F.col("support_rep_id").alias("nk_employee_id"),
         F.col("first_name").alias("FirstName"),
@@ -169,8 +175,6 @@ def dim_customer(buyers: DataFrame, employees: DataFrame) -> DataFrame:
         "Employee_LastName",
         "Employee_Title",
     )
-    keyed = assign_dense_keys(rows, ["nk_customer_id"], "tk_customer", 0)
-    return keyed.select(*model.DIM_CUSTOMER.fieldNames())
 
 
 def membership_pairs(playlist_tracks: DataFrame) -> DataFrame:

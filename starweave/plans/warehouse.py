@@ -120,7 +120,8 @@ class Warehouse:
             fx.customer_key_map(self.read("dim_customer")),
             model.CHANNEL_NAMES[model.WEB],
         )
-        return assign_dense_keys(rows, ["nk_invoice_line_id"], "tk_sales", 0).select(*model.SALES.fieldNames())
+        keyed = assign_dense_keys(rows, ["nk_invoice_line_id"], "tk_sales", 0, materialize=True)
+        return keyed.select(*model.SALES.fieldNames())
 
     def load_fact_sales_web(self, source) -> LoadReport:
         """Replace every fact (store ones included) with the web facts."""
@@ -187,7 +188,8 @@ class Warehouse:
         if counts["inserted"] == 0:
             return LoadReport("sales", counts)
         rows = fx.keyed_sales(candidates, track_keys, customer_keys, channel_name, keep_unit_price=False)
-        keyed = assign_dense_keys(rows, ["nk_invoice_line_id"], "tk_sales", max_key(existing, "tk_sales"))
+        start = max_key(existing, "tk_sales")
+        keyed = assign_dense_keys(rows, ["nk_invoice_line_id"], "tk_sales", start, materialize=True)
         self.table("sales").append(keyed.select(*model.SALES.fieldNames()))
         return LoadReport("sales", counts)
 

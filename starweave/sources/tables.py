@@ -99,12 +99,17 @@ def _batch_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def conform(df: DataFrame, schema: T.StructType, fill_missing: bool = True) -> DataFrame:
+def conform(
+    df: DataFrame, schema: T.StructType, fill_missing: bool = True, defaults: dict | None = None
+) -> DataFrame:
     """Match columns by name and cast them to the declared types.
 
-    Columns the rows lack become NULL (when ``fill_missing``); columns the
-    schema lacks are an error, as they would be for an INSERT.
+    Columns the rows lack take their default from ``defaults`` (a column
+    expression) or else NULL (when ``fill_missing``); a column the rows
+    supply keeps its values, explicit NULLs included.  Columns the schema
+    lacks are an error, as they would be for an INSERT.
     """
+    defaults = {k.lower(): v for k, v in (defaults or {}).items()}
     have = {c.lower(): c for c in df.columns}
     extra = set(have) - {f.name.lower() for f in schema.fields}
     if extra:
@@ -113,6 +118,9 @@ def conform(df: DataFrame, schema: T.StructType, fill_missing: bool = True) -> D
     for f in schema.fields:
         src = have.get(f.name.lower())
         if src is None:
+            if f.name.lower() in defaults:
+                cols.append(defaults[f.name.lower()].cast(f.dataType).alias(f.name))
+                continue
             if not fill_missing:
                 raise ValueError(f"missing column {f.name}")
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
@@ -208,13 +216,21 @@ class Table:
         self._swap_in(conform(df, declared), declared)
         return self.read()
 
-    def append(self, df: DataFrame) -> str:
-        """Append rows by column name; a missing table is created. Returns the batch id."""
+    def create(self, schema: T.StructType) -> None:
+        """Create an empty table with a declared schema."""
+        self.fs.mkdirs(self.path)
+        self._write_schema(self.path, schema)
+        _WRITTEN_HERE.add(self.path)
+
+    def append(self, df: DataFrame, defaults: dict | None = None) -> str:
+        """Append rows by column name; a missing table is created. Returns the batch id.
+
+        Columns of the table that the rows omit get their entry of
+        ``defaults`` (a column expression) or NULL.
+        """
         if not self.exists():
-            self.fs.mkdirs(self.path)
-            self._write_schema(self.path, df.schema)
-            _WRITTEN_HERE.add(self.path)
-        rows = conform(df, self.schema)
+            self.create(df.schema)
+        rows = conform(df, self.schema, defaults=defaults)
         batch = _batch_id()
         staging = f"{self.path}/_staging_{batch}"
         rows.write.mode("errorifexists").parquet(staging)
