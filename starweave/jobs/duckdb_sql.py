@@ -298,6 +298,53 @@ ORPHAN_RECONCILIATION = (
     f"FROM (VALUES ('web'), ('store')) c(source_system) LEFT JOIN {_LINE_FATES} f USING (source_system) GROUP BY 1"
 )
 
+def earliest(table: str, keys: str, where: str = "TRUE") -> str:
+    """Earliest row per key (smallest stamp) of a table, as a subquery."""
+    return latest(table, keys, where).replace("DESC NULLS LAST", "ASC NULLS LAST")
+
+
+DAILY_REVENUE = (
+    "SELECT l.source_system, CAST(" + parse_ts("i.invoice_date") + " AS DATE) AS sale_date, count(*) AS lines, "
+    "CAST(sum(l.quantity) AS BIGINT) AS quantity, CAST(sum(l.unit_price * l.quantity) AS DECIMAL(38,2)) AS revenue "
+    f"FROM {latest('invoice_line', 'source_system, invoice_line_id')} l "
+    f"JOIN {latest('invoice', 'source_system, invoice_id')} i ON l.source_system = i.source_system "
+    "AND l.invoice_id = i.invoice_id WHERE " + parse_ts("i.invoice_date") + " IS NOT NULL GROUP BY ALL"
+)
+FIRST_ARRIVAL_STORE_SALES = (
+    "SELECT l.invoice_line_id AS nk_invoice_line_id, l.invoice_id AS nk_invoice_id, l.track_id AS nk_track_id, "
+    "i.customer_id AS nk_customer_id, CAST(" + parse_ts("i.invoice_date") + " AS DATE) AS date_, l.quantity AS QUANTITY, "
+    "CAST(l.unit_price * l.quantity AS DECIMAL(10,2)) AS AMOUNT, 'magasin' AS canal_vente "
+    f"FROM {earliest('invoice_line', 'invoice_line_id', "source_system = 'store'")} l "
+    f"JOIN {earliest('invoice', 'invoice_id', "source_system = 'store'")} i "
+    "ON l.invoice_id = i.invoice_id WHERE " + parse_ts("i.invoice_date") + " IS NOT NULL AND l.quantity IS NOT NULL "
+    "AND l.track_id IN (SELECT track_id FROM track) AND i.customer_id IN (SELECT customer_id FROM buyer)"
+)
+GOOD_INVOICE_LINES = (
+    "SELECT * FROM invoice_line WHERE track_id IS NOT NULL AND unit_price IS NOT NULL AND quantity IS NOT NULL "
+    "AND quantity >= 1 AND unit_price >= 0"
+)
+STORE_STAGING_VIOLATIONS = (
+    "WITH inv AS (SELECT DISTINCT * FROM invoice WHERE source_system = 'store'), "
+    "ln AS (SELECT DISTINCT * FROM invoice_line WHERE source_system = 'store'), v AS ("
+    "SELECT 'invoice' AS table_name, 'duplicate_key' AS rule, invoice_id AS id, count(*) AS violations FROM inv "
+    "GROUP BY invoice_id HAVING count(*) >= 2 "
+    "UNION ALL SELECT 'invoice', 'not_null:customer_id', invoice_id, count(*) FROM inv WHERE customer_id IS NULL GROUP BY 3 "
+    "UNION ALL SELECT 'invoice', 'not_null:invoice_date', invoice_id, count(*) FROM inv WHERE invoice_date IS NULL GROUP BY 3 "
+    "UNION ALL SELECT 'invoice', 'not_null:total', invoice_id, count(*) FROM inv WHERE total IS NULL GROUP BY 3 "
+    "UNION ALL SELECT 'invoice', 'bad_date', invoice_id, count(*) FROM inv WHERE invoice_date IS NOT NULL AND "
+    + parse_ts("invoice_date") + " IS NULL GROUP BY 3 "
+    "UNION ALL SELECT 'invoice', 'too_long:billing_address', invoice_id, count(*) FROM inv WHERE length(billing_address) > 70 GROUP BY 3 "
+    "UNION ALL SELECT 'invoice', 'too_long:billing_city', invoice_id, count(*) FROM inv WHERE length(billing_city) > 40 GROUP BY 3 "
+    "UNION ALL SELECT 'invoice', 'too_long:billing_state', invoice_id, count(*) FROM inv WHERE length(billing_state) > 40 GROUP BY 3 "
+    "UNION ALL SELECT 'invoice', 'too_long:billing_country', invoice_id, count(*) FROM inv WHERE length(billing_country) > 40 GROUP BY 3 "
+    "UNION ALL SELECT 'invoice', 'too_long:billing_postal_code', invoice_id, count(*) FROM inv WHERE length(billing_postal_code) > 10 GROUP BY 3 "
+    "UNION ALL SELECT 'invoice_line', 'duplicate_key', invoice_line_id, count(*) FROM ln GROUP BY 3 HAVING count(*) >= 2 "
+    "UNION ALL SELECT 'invoice_line', 'not_null:track_id', invoice_line_id, count(*) FROM ln WHERE track_id IS NULL GROUP BY 3 "
+    "UNION ALL SELECT 'invoice_line', 'not_null:unit_price', invoice_line_id, count(*) FROM ln WHERE unit_price IS NULL GROUP BY 3 "
+    "UNION ALL SELECT 'invoice_line', 'not_null:quantity', invoice_line_id, count(*) FROM ln WHERE quantity IS NULL GROUP BY 3) "
+    "SELECT * FROM v"
+)
+
 ORACLES = {
     "fact_sales_web_load": WEB_SALES_FACTS,
     "warehouse_refresh": WEB_SALES_FACTS,
@@ -343,4 +390,8 @@ ORACLES = {
     "weekday_hour_profile": WEEKDAY_HOUR_PROFILE,
     "orphan_lines_report": ORPHAN_LINES,
     "orphan_reconciliation": ORPHAN_RECONCILIATION,
+    "daily_revenue_stream": DAILY_REVENUE,
+    "fact_sales_store_stream": FIRST_ARRIVAL_STORE_SALES,
+    "invoice_line_stream_validation": GOOD_INVOICE_LINES,
+    "store_staging_validation": STORE_STAGING_VIOLATIONS,
 }

@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
+from ..functions.schemas import schema
+
 STAMP = "date_integration"
 WEB, STORE = "web", "store"
 # Warehouse channel names, as the fact table spells them.
@@ -31,7 +33,7 @@ CATALOG_TABLES = ("genre", "media_type", "artist", "album", "track")
 
 
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    return schema(spec)
 
 
 DIM_DATE = _schema("InvoiceDate date, Day int, Month int, Year_ int, Hour_ int, weekday string")
