@@ -41,9 +41,27 @@ def join_lines_to_invoices(lines: DataFrame, invoices: DataFrame, header=INVOICE
     return lines.drop(model.STAMP).join(head, ["source_system", "invoice_id"], "inner")
 
 
-def parsed_sale_lines(lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Latest lines joined to latest invoices, with the parsed invoice time."""
-    joined = join_lines_to_invoices(latest_lines(lines), latest_invoices(invoices))
+# Invoice columns the sales facts use.
+SALE_HEADER = (
+    "customer_id",
+    "invoice_date",
+    "billing_address",
+    "billing_city",
+    "billing_country",
+    "billing_postal_code",
+)
+
+
+def parsed_sale_lines(lines: DataFrame, invoices: DataFrame, how: str = "inner") -> DataFrame:
+    """Latest lines joined to latest invoices, with the parsed invoice time.
+
+    Only the columns the facts use are read before the latest row is picked.
+    With ``how="left"`` lines without an invoice are kept, flagged by a NULL
+    ``__has_invoice``.
+    """
+    head = latest_invoices(invoices.select("source_system", "invoice_id", *SALE_HEADER, model.STAMP))
+    head = head.select("source_system", "invoice_id", *SALE_HEADER).withColumn("__has_invoice", F.lit(True))
+    joined = latest_lines(lines).drop(model.STAMP).join(head, ["source_system", "invoice_id"], how)
     return joined.withColumn("invoice_ts", parse_timestamp("invoice_date"))
 
 
@@ -56,23 +74,14 @@ def customer_key_map(customer_dim: DataFrame) -> DataFrame:
     return highest_key_per_natural_key(customer_dim, "nk_customer_id", "tk_customer")
 
 
-def keyed_sales(
-    sale_lines: DataFrame,
-    track_keys: DataFrame,
-    customer_keys: DataFrame,
-    channel_name: str,
-    keep_unit_price: bool = True,
-) -> DataFrame:
-    """Fact columns (all but tk_sales) for lines with a known track and customer.
+def attach_keys(sale_lines: DataFrame, track_keys: DataFrame, customer_keys: DataFrame, how: str = "inner") -> DataFrame:
+    """Sale lines with the track's highest key and the customer's key; NULL ids never match."""
+    with_track = sale_lines.join(track_keys, sale_lines["track_id"] == track_keys["nk_track_id"], how)
+    return with_track.join(customer_keys, with_track["customer_id"] == customer_keys["nk_customer_id"], how)
 
-    ``sale_lines`` needs the line and invoice columns and ``invoice_ts``;
-    lines without a timestamp are left out.  NULL ids never match a key.
-    """
-    dated = sale_lines.where(F.col("invoice_ts").isNotNull())
-    with_track = dated.join(track_keys, dated["track_id"] == track_keys["nk_track_id"], "inner")
-    keyed = with_track.join(
-        customer_keys, with_track["customer_id"] == customer_keys["nk_customer_id"], "inner"
-    )
+
+def fact_columns(keyed: DataFrame, channel_name: str, keep_unit_price: bool = True) -> DataFrame:
+    """The fact table's columns (all but tk_sales) from keyed sale lines."""
     unit_price = F.col("unit_price") if keep_unit_price else F.lit(None).cast("decimal(10,2)")
     return keyed.select(
         F.col("tk_track"),
@@ -89,3 +98,15 @@ def keyed_sales(
         F.col("quantity").alias("QUANTITY"),
         F.lit(channel_name).alias("canal_vente"),
     )
+
+
+def keyed_sales(
+    sale_lines: DataFrame,
+    track_keys: DataFrame,
+    customer_keys: DataFrame,
+    channel_name: str,
+    keep_unit_price: bool = True,
+) -> DataFrame:
+    """Fact columns (all but tk_sales) for dated lines with a known track and customer."""
+    dated = sale_lines.where(F.col("invoice_ts").isNotNull())
+    return fact_columns(attach_keys(dated, track_keys, customer_keys), channel_name, keep_unit_price)

@@ -109,27 +109,46 @@ class Warehouse:
             return []
         return table.add_columns(model.SALES_LATER_COLUMNS)
 
-    def web_sales(self, source) -> DataFrame:
-        """Web fact rows from the operational store, keyed 1..n by line id."""
+    def checked_web_lines(self, source) -> DataFrame:
+        """Latest web lines with their invoice, time and keys where known, computed once."""
         lines = fx.channel_rows(source.read("invoice_line"), model.WEB)
         invoices = fx.channel_rows(source.read("invoice"), model.WEB)
-        sale_lines = fx.parsed_sale_lines(lines, invoices)
-        rows = fx.keyed_sales(
+        sale_lines = fx.parsed_sale_lines(lines, invoices, how="left")
+        keyed = fx.attach_keys(
             sale_lines,
             fx.track_key_map(self.read("dim_track")),
             fx.customer_key_map(self.read("dim_customer")),
-            model.CHANNEL_NAMES[model.WEB],
+            how="left",
+        )
+        return keyed.checkpoint(eager=True)
+
+    @staticmethod
+    def _loadable(checked: DataFrame) -> F.Column:
+        return (
+            F.col("__has_invoice").isNotNull()
+            & F.col("invoice_ts").isNotNull()
+            & F.col("tk_track").isNotNull()
+            & F.col("tk_customer").isNotNull()
         )
-        keyed = assign_dense_keys(rows, ["nk_invoice_line_id"], "tk_sales", 0, materialize=True)
+
+    def web_sales(self, source, checked: DataFrame | None = None) -> DataFrame:
+        """Web fact rows from the operational store, keyed 1..n by line id."""
+        checked = self.checked_web_lines(source) if checked is None else checked
+        rows = fx.fact_columns(checked.where(self._loadable(checked)), model.CHANNEL_NAMES[model.WEB])
+        keyed = assign_dense_keys(rows, ["nk_invoice_line_id"], "tk_sales", 0)
         return keyed.select(*model.SALES.fieldNames())
 
     def load_fact_sales_web(self, source) -> LoadReport:
         """Replace every fact (store ones included) with the web facts."""
         self.ensure_sales_columns()
-        candidates = fx.latest_lines(fx.channel_rows(source.read("invoice_line"), model.WEB)).count()
-        written = self.table("sales").reload(self.web_sales(source), model.SALES)
-        loaded = written.count()
-        return LoadReport("sales", {"candidates": candidates, "loaded": loaded, "dropped": candidates - loaded})
+        checked = self.checked_web_lines(source)
+        tally = checked.agg(
+            F.count(F.lit(1)).alias("candidates"), F.count_if(self._loadable(checked)).alias("loaded")
+        ).first()
+        self.table("sales").reload(self.web_sales(source, checked), model.SALES)
+        counts = {"candidates": tally["candidates"], "loaded": tally["loaded"]}
+        counts["dropped"] = counts["candidates"] - counts["loaded"]
+        return LoadReport("sales", counts)
 
     def refresh(self, source, run_date: dt.date) -> list[LoadReport]:
         """The whole web refresh: dimensions first, then bridge and facts."""
@@ -167,11 +186,12 @@ class Warehouse:
         candidates = sale_lines.where(
             F.col("invoice_ts").isNotNull() & F.col("quantity").isNotNull()
         ).join(loaded, "invoice_line_id", "left_anti")
-        track_keys = fx.track_key_map(self.read("dim_track"))
-        customer_keys = fx.customer_key_map(self.read("dim_customer"))
-        checked = candidates.join(
-            track_keys, candidates["track_id"] == track_keys["nk_track_id"], "left"
-        ).join(customer_keys, F.col("customer_id") == customer_keys["nk_customer_id"], "left")
+        checked = fx.attach_keys(
+            candidates,
+            fx.track_key_map(self.read("dim_track")),
+            fx.customer_key_map(self.read("dim_customer")),
+            how="left",
+        ).checkpoint(eager=True)
         tally = checked.agg(
             F.count(F.lit(1)).alias("candidates"),
             F.count_if(F.col("tk_track").isNull()).alias("unknown_track"),
@@ -187,9 +207,9 @@ class Warehouse:
         }
         if counts["inserted"] == 0:
             return LoadReport("sales", counts)
-        rows = fx.keyed_sales(candidates, track_keys, customer_keys, channel_name, keep_unit_price=False)
-        start = max_key(existing, "tk_sales")
-        keyed = assign_dense_keys(rows, ["nk_invoice_line_id"], "tk_sales", start, materialize=True)
+        known = checked.where(F.col("tk_track").isNotNull() & F.col("tk_customer").isNotNull())
+        rows = fx.fact_columns(known, channel_name, keep_unit_price=False)
+        keyed = assign_dense_keys(rows, ["nk_invoice_line_id"], "tk_sales", max_key(existing, "tk_sales"))
         self.table("sales").append(keyed.select(*model.SALES.fieldNames()))
         return LoadReport("sales", counts)
 

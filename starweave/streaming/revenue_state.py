@@ -13,86 +13,74 @@ import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
 DELTA_COLUMNS = ("source_system", "sale_date", "d_lines", "d_quantity", "d_quantity_n", "d_revenue", "d_revenue_n")
+_ZERO = decimal.Decimal(0)
 
 
-def _contribution(source_system, state: dict) -> dict:
-    """(sale_date) -> [lines, qty, qty_n, revenue, revenue_n] of one invoice's current rows."""
-    out: dict = {}
-    if not state.get("has_invoice") or state.get("sale_date") is None:
-        return out
-    acc = out.setdefault(state["sale_date"], [0, 0, 0, decimal.Decimal(0), 0])
-    for qty, amount in zip(state["line_qty"], state["line_amount"]):
-        acc[0] += 1
-        if qty is not None and not pd.isna(qty):
-            acc[1] += int(qty)
-            acc[2] += 1
-        if amount is not None and not (isinstance(amount, float) and pd.isna(amount)):
-            acc[3] += decimal.Decimal(amount)
-            acc[4] += 1
-    return out
+def _missing(value) -> bool:
+    # None, NaN and NaT are the forms a missing value takes in pandas columns.
+    return value is None or value != value
+
+
+def _contribution(has_invoice: bool, sale_date, lines: dict) -> tuple | None:
+    """(sale_date, lines, qty, qty_n, revenue, revenue_n) of one invoice's current rows."""
+    if not has_invoice or _missing(sale_date):
+        return None
+    n, qty, qty_n, rev, rev_n = 0, 0, 0, _ZERO, 0
+    for _, q, a in lines.values():
+        n += 1
+        if not _missing(q):
+            qty += int(q)
+            qty_n += 1
+        if not _missing(a):
+            rev += decimal.Decimal(a)
+            rev_n += 1
+    return (sale_date, n, qty, qty_n, rev, rev_n)
 
 
 def _newer(stamp, old) -> bool:
-    if old is None or pd.isna(old):
+    if _missing(old):
         return True
-    if stamp is None or pd.isna(stamp):
+    if _missing(stamp):
         return False
     return stamp > old
 
 
 def revenue_state_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    source_system, _invoice_id = key
+    """Fold new invoice and line rows into one invoice's state; emit the change in its revenue."""
+    source_system = key[0]
     if state.exists:
-        (inv_stamp, sale_date, has_invoice, ids, stamps, qty, amount) = state.get
-        cur = {
-            "inv_stamp": inv_stamp,
-            "sale_date": sale_date,
-            "has_invoice": bool(has_invoice),
-            "lines": {i: (s, q, a) for i, s, q, a in zip(ids, stamps, qty, amount)},
-        }
+        inv_stamp, sale_date, has_invoice, ids, stamps, qtys, amounts = state.get
+        has_invoice = bool(has_invoice)
+        lines = {i: (s, q, a) for i, s, q, a in zip(ids, stamps, qtys, amounts)}
     else:
-        cur = {"inv_stamp": None, "sale_date": None, "has_invoice": False, "lines": {}}
-
-    def flat(c):
-        return {
-            "has_invoice": c["has_invoice"],
-            "sale_date": c["sale_date"],
-            "line_qty": [v[1] for v in c["lines"].values()],
-            "line_amount": [v[2] for v in c["lines"].values()],
-        }
-
-    before = _contribution(source_system, flat(cur))
+        inv_stamp, sale_date, has_invoice, lines = None, None, False, {}
+    before = _contribution(has_invoice, sale_date, lines)
     for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if row.kind == "invoice":
-                if not cur["has_invoice"] or _newer(row.stamp, cur["inv_stamp"]):
-                    cur["has_invoice"] = True
-                    cur["inv_stamp"] = row.stamp
-                    cur["sale_date"] = None if pd.isna(row.sale_date) else row.sale_date
+        cols = [pdf[c].tolist() for c in ("kind", "stamp", "sale_date", "invoice_line_id", "quantity", "amount")]
+        for kind, stamp, day, line_id, qty, amount in zip(*cols):
+            if kind == "invoice":
+                if not has_invoice or _newer(stamp, inv_stamp):
+                    has_invoice, inv_stamp = True, stamp
+                    sale_date = None if _missing(day) else day
             else:
-                lid = int(row.invoice_line_id)
-                old = cur["lines"].get(lid)
-                if old is None or _newer(row.stamp, old[0]):
-                    qty = None if pd.isna(row.quantity) else int(row.quantity)
-                    amount = None if row.amount is None or (isinstance(row.amount, float) and pd.isna(row.amount)) else row.amount
-                    cur["lines"][lid] = (row.stamp, qty, amount)
-    after = _contribution(source_system, flat(cur))
+                line_id = int(line_id)
+                old = lines.get(line_id)
+                if old is None or _newer(stamp, old[0]):
+                    lines[line_id] = (stamp, None if _missing(qty) else int(qty), None if _missing(amount) else amount)
+    after = _contribution(has_invoice, sale_date, lines)
+    values = list(lines.values())
     state.update(
-        (
-            cur["inv_stamp"],
-            cur["sale_date"],
-            cur["has_invoice"],
-            list(cur["lines"].keys()),
-            [v[0] for v in cur["lines"].values()],
-            [v[1] for v in cur["lines"].values()],
-            [v[2] for v in cur["lines"].values()],
-        )
+        (inv_stamp, sale_date, has_invoice, list(lines), [v[0] for v in values], [v[1] for v in values], [v[2] for v in values])
     )
     rows = []
-    for day in set(before) | set(after):
-        b = before.get(day, [0, 0, 0, decimal.Decimal(0), 0])
-        a = after.get(day, [0, 0, 0, decimal.Decimal(0), 0])
-        delta = [a[i] - b[i] for i in range(5)]
+    if before is not None and after is not None and before[0] == after[0]:
+        delta = tuple(a - b for a, b in zip(after[1:], before[1:]))
         if any(delta):
-            rows.append((source_system, day, *delta))
-    yield pd.DataFrame(rows, columns=list(DELTA_COLUMNS))
+            rows.append((source_system, after[0], *delta))
+    else:
+        if before is not None:
+            rows.append((source_system, before[0], *(-x for x in before[1:])))
+        if after is not None:
+            rows.append((source_system, after[0], *after[1:]))
+    if rows:
+        yield pd.DataFrame(rows, columns=list(DELTA_COLUMNS))
