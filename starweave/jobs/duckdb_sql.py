@@ -345,6 +345,117 @@ STORE_STAGING_VIOLATIONS = (
     "SELECT * FROM v"
 )
 
+
+# -- type-2 merge steps: the first load from loads before the last, then the last load ----------
+
+def flat_tracks(tracks: str, lookup_where: str = "TRUE") -> str:
+    """Track rows flattened with the latest album, artist, genre and media type rows."""
+    return (
+        f"(SELECT t.track_id, t.album_id, al.artist_id, t.media_type_id, t.genre_id, t.name AS track_name, "
+        f"al.title AS album_title, ar.name AS artist_name, m.name AS media_type_name, g.name AS genre_name, "
+        f"t.unit_price, t.bytes, t.milliseconds, t.composer "
+        f"FROM {tracks} t LEFT JOIN {latest('album', 'album_id', lookup_where)} al ON t.album_id = al.album_id "
+        f"LEFT JOIN {latest('artist', 'artist_id', lookup_where)} ar ON al.artist_id = ar.artist_id "
+        f"LEFT JOIN {latest('genre', 'genre_id', lookup_where)} g ON t.genre_id = g.genre_id "
+        f"LEFT JOIN {latest('media_type', 'media_type_id', lookup_where)} m ON t.media_type_id = m.media_type_id)"
+    )
+
+
+def track_versions(flat: str, key_expr: str, start: str) -> str:
+    return (
+        f"SELECT {key_expr} AS tk_track, track_id AS nk_track_id, album_id AS nk_album_id, "
+        "artist_id AS nk_artist_id, media_type_id AS nk_mediatype_id, genre_id AS nk_genre_id, track_name AS TRACK_Name, "
+        "album_title AS ALBUM_TITLE, artist_name AS ARTIST_NAME, media_type_name AS MEDIATYPE_NAME, "
+        "genre_name AS GENRE_NAME, unit_price AS TRACK_UNITPRICE, bytes AS TRACK_BYTES, milliseconds AS TRACK_MILLISECONDS, "
+        f"composer AS Composer, album_title AS ALBUM_NAME, DATE '{start}' AS start_date, DATE '2099-12-31' AS end_date, "
+        f"1 AS is_active FROM {flat}"
+    )
+
+
+_LAST_TRACK_STAMP = "(SELECT max(date_integration) FROM track)"
+_PRIOR = f"({track_versions(flat_tracks(latest('track', 'track_id', f'date_integration < {_LAST_TRACK_STAMP}')), 'row_number() OVER (ORDER BY track_id)', '2024-10-16')})"
+_SNAPSHOT = f"(SELECT DISTINCT * FROM track WHERE date_integration = {_LAST_TRACK_STAMP})"
+_COMPARED = (
+    "(SELECT s.track_id, s.unit_price, s.name, p.tk_track AS tk_track_dwh, p.TRACK_UNITPRICE AS unit_price_dwh, "
+    "p.TRACK_Name AS name_dwh, CASE WHEN p.tk_track IS NULL THEN 'new' "
+    "WHEN s.unit_price IS DISTINCT FROM p.TRACK_UNITPRICE THEN 'changed' ELSE 'unchanged' END AS status "
+    f"FROM {_SNAPSHOT} s LEFT JOIN {_PRIOR} p ON s.track_id = p.nk_track_id)"
+)
+SNAPSHOT_COMPARED_TO_ACTIVE = f"SELECT * FROM {_COMPARED}"
+SNAPSHOT_SPLIT_BY_MATCH = (
+    f"SELECT track_id, unit_price, tk_track_dwh AS tk_track, tk_track_dwh IS NOT NULL AS matched FROM {_COMPARED}"
+)
+REPRICED_SNAPSHOT_TRACKS = (
+    "SELECT track_id, tk_track_dwh AS tk_track, unit_price_dwh AS old_price, unit_price AS new_price "
+    f"FROM {_COMPARED} WHERE status = 'changed'"
+)
+NEW_AND_CHANGED_TRACKS = f"SELECT track_id, unit_price, status FROM {_COMPARED} WHERE status IN ('new', 'changed')"
+TRACK_STATUS_COUNTS = (
+    "SELECT st.status, coalesce(c.tracks, 0) AS tracks FROM (VALUES ('new'), ('changed'), ('unchanged'), ('absent')) "
+    f"st(status) LEFT JOIN (SELECT status, count(*) AS tracks FROM {_COMPARED} GROUP BY 1 UNION ALL "
+    f"SELECT 'absent', count(*) FROM {_PRIOR} WHERE nk_track_id NOT IN (SELECT track_id FROM {_SNAPSHOT})) c "
+    "USING (status)"
+)
+PRIOR_VERSIONS_AFTER_EXPIRY = (
+    "SELECT * REPLACE (CASE WHEN tk_track IN (SELECT tk_track_dwh FROM " + _COMPARED + " WHERE status = 'changed') "
+    "THEN DATE '2024-10-17' ELSE end_date END AS end_date, CASE WHEN tk_track IN (SELECT tk_track_dwh FROM "
+    + _COMPARED + f" WHERE status = 'changed') THEN 0 ELSE is_active END AS is_active) FROM {_PRIOR}"
+)
+_INCOMING = (
+    f"(SELECT s.*, c.status FROM {_SNAPSHOT} s JOIN {_COMPARED} c ON s.track_id = c.track_id "
+    "WHERE c.status IN ('new', 'changed'))"
+)
+INSERTED_TRACK_VERSIONS = track_versions(
+    f"(SELECT f.*, i.status FROM {flat_tracks(_INCOMING)} f JOIN {_INCOMING} i USING (track_id))",
+    f"(SELECT count(*) FROM {_PRIOR}) + row_number() OVER (ORDER BY status = 'changed', track_id)",
+    "2024-10-17",
+)
+_FIRST_TRACK_STAMP = "(SELECT min(date_integration) FROM track)"
+FIRST_LOAD_TRACK_VERSIONS = track_versions(
+    flat_tracks(f"(SELECT DISTINCT * FROM track WHERE date_integration = {_FIRST_TRACK_STAMP})",
+                f"date_integration <= {_FIRST_TRACK_STAMP}"),
+    "row_number() OVER (ORDER BY track_id)",
+    "2024-01-15",
+)
+
+
+def _row_counts(table: str, keys: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, a.date_integration, a.rows, b.distinct_rows, b.distinct_keys FROM "
+        f"(SELECT date_integration, count(*) AS rows FROM {table} GROUP BY 1) a JOIN "
+        f"(SELECT date_integration, count(*) AS distinct_rows, count(DISTINCT row({keys})) AS distinct_keys "
+        f"FROM (SELECT DISTINCT * FROM {table}) GROUP BY 1) b ON a.date_integration IS NOT DISTINCT FROM b.date_integration"
+    )
+
+
+def _duplicates(table: str, keys: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows, "
+        f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS exact_repeats, "
+        f"(SELECT count(*) FROM (SELECT {keys} FROM (SELECT DISTINCT * FROM {table}) GROUP BY ALL "
+        f"HAVING count(DISTINCT date_integration) >= 2)) AS keys_repeated, "
+        f"(SELECT count(*) FROM (SELECT {keys}, date_integration FROM (SELECT DISTINCT * FROM {table}) GROUP BY ALL "
+        f"HAVING count(*) >= 2)) AS conflicting"
+    )
+
+
+# Key columns of the source tables, as in the load reports.
+_TABLE_KEYS = {
+    "genre": "genre_id",
+    "media_type": "media_type_id",
+    "employee": "employee_id",
+    "artist": "artist_id",
+    "album": "album_id",
+    "track": "track_id",
+    "buyer": "customer_id",
+    "playlist": "playlist_id",
+    "playlist_track": "playlist_id, track_id",
+    "invoice": "source_system, invoice_id",
+    "invoice_line": "source_system, invoice_line_id",
+}
+LOAD_ROW_COUNTS = " UNION ALL ".join(_row_counts(t, k) for t, k in _TABLE_KEYS.items())
+DUPLICATE_ROWS = " UNION ALL ".join(_duplicates(t, k) for t, k in _TABLE_KEYS.items())
+
 ORACLES = {
     "fact_sales_web_load": WEB_SALES_FACTS,
     "warehouse_refresh": WEB_SALES_FACTS,
@@ -394,4 +505,14 @@ ORACLES = {
     "fact_sales_store_stream": FIRST_ARRIVAL_STORE_SALES,
     "invoice_line_stream_validation": GOOD_INVOICE_LINES,
     "store_staging_validation": STORE_STAGING_VIOLATIONS,
+    "compare_snapshot_to_active": SNAPSHOT_COMPARED_TO_ACTIVE,
+    "split_matched_unmatched": SNAPSHOT_SPLIT_BY_MATCH,
+    "filter_changed_prices": REPRICED_SNAPSHOT_TRACKS,
+    "union_new_and_changed": NEW_AND_CHANGED_TRACKS,
+    "scd2_classify_changes": TRACK_STATUS_COUNTS,
+    "scd2_expire_versions": PRIOR_VERSIONS_AFTER_EXPIRY,
+    "scd2_insert_versions": INSERTED_TRACK_VERSIONS,
+    "scd2_initial_load": FIRST_LOAD_TRACK_VERSIONS,
+    "load_row_counts": LOAD_ROW_COUNTS,
+    "duplicate_rows_report": DUPLICATE_ROWS,
 }
