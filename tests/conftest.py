@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from starweave.session import build_session
+from starweave.session import build_session, new_run_dir
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +40,4 @@ def odd(data_root):
 
 @pytest.fixture
 def workdir(spark):
-    from starweave.session import new_run_dir
-
     return new_run_dir(spark, "test")

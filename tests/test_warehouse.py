@@ -1,9 +1,13 @@
 """Invariants of the warehouse loads over the smallest data set."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import functions as F
 
+from starweave.functions.dates import parse_timestamp
+from starweave.plans import facts as fx
+
 from starweave.jobs import history, loads, quality, sketches, transforms
 from starweave.jobs.common import two_channel_star
 from starweave.plans import model
@@ -70,8 +74,6 @@ def test_heavy_hitters_are_exact_counts_over_one_percent(spark, smallest):
 
 
 def test_approximate_buyers_within_five_percent(spark, smallest):
-    from starweave.functions.dates import parse_timestamp
-
     inv = SourceDir(spark, smallest).read("invoice").select(
         "source_system", "customer_id", parse_timestamp("invoice_date").alias("ts")
     ).where(F.col("ts").isNotNull() & F.col("customer_id").isNotNull())
@@ -86,8 +88,6 @@ def test_approximate_buyers_within_five_percent(spark, smallest):
 
 
 def test_quantiles_within_rank_error(spark, smallest):
-    from starweave.plans import facts as fx
-
     invoices = fx.latest_invoices(SourceDir(spark, smallest).read("invoice")).where(F.col("total").isNotNull())
     totals = {}
     for r in invoices.select("source_system", "total").collect():
@@ -97,8 +97,6 @@ def test_quantiles_within_rank_error(spark, smallest):
         n = len(values)
         assert r.n == n
         for q, got in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75), (0.99, r.p99)):
-            import math
-
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
