@@ -2,24 +2,25 @@
 
 Dense keys (1, 2, 3, ... in a given order) are what an identity column
 gives.  A global ``row_number()`` would pull every row into one task, and
-``monotonically_increasing_id()`` depends on how the data happens to be
-partitioned.  Instead rows are cut into buckets by ranges of the last order
-column, each bucket is counted, running offsets are taken over the small
-table of bucket counts, and rows are numbered within their bucket.  The
-result depends only on the order columns, never on partitioning.
+``monotonically_increasing_id()`` alone depends on how the data happens to
+be partitioned.  Instead the rows are range-partitioned on the order
+columns (Spark samples the key distribution, so partitions stay balanced
+however the ids cluster), sorted within each partition and checkpointed
+with each row's partition and position.  The small table of partition
+counts then gives every partition its offset.  Because the order is total,
+the keys depend only on it, never on the partitioning.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target number of rows per numbering bucket: large enough that the table of
-# bucket counts stays small, small enough that one bucket sorts quickly.
-ROWS_PER_BUCKET = 1 << 20
+# The position of a row inside its partition is the low 33 bits of
+# monotonically_increasing_id (the partition index sits above them).
+_POSITION_BITS = 33
 
 
 def assign_dense_keys(
@@ -27,38 +28,31 @@ def assign_dense_keys(
     order: Sequence[str],
     key: str,
     start: int = 0,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    materialize: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``key`` = start + 1 .. start + n following ascending ``order``.
 
-    ``order`` must identify rows uniquely.  Its last column must be an
-    integer; the columns before it should have few distinct values (a
-    channel, a new/changed flag), because each distinct prefix starts its
-    own run of buckets.  With ``materialize`` the input is checkpointed
-    first, so an expensive plan is computed once for counting and numbering.
+    ``order`` must identify rows uniquely (NULLs sort first).  ``partitions``
+    defaults to the session's shuffle partition count.
     """
-    if materialize:
-        df = df.checkpoint(eager=True)
     order = list(order)
-    prefix, last = order[:-1], order[-1]
-    lo, hi, n = df.agg(F.min(last), F.max(last), F.count(F.lit(1))).first()
-    if not n:
-        return df.withColumn(key, F.lit(None).cast("bigint"))
-    target = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / target))
-    bucket = "__bucket"
-    offset = "__offset"
-    bucketed = df.withColumn(bucket, F.expr(f"(`{last}` - {int(lo)}) div {width}"))
-    bcols = [*prefix, bucket]
-    counts = bucketed.groupBy(*bcols).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*bcols, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(offset))
-    within = Window.partitionBy(*bcols).orderBy(*order)
-    numbered = bucketed.join(offsets, bcols, "inner").withColumn(
-        key, (F.lit(start) + F.col(offset) + F.row_number().over(within)).cast("bigint")
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pid, pos, offset = "__part", "__pos", "__offset"
+    ranged = (
+        df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in order])
+        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+        .withColumn(pid, F.spark_partition_id())
+        .withColumn(pos, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
+        .checkpoint(eager=True)
     )
-    return numbered.drop(bucket, offset)
+    counts = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
+    running = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(pid, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(offset))
+    numbered = ranged.join(F.broadcast(offsets), pid, "inner").withColumn(
+        key, (F.lit(start) + F.col(offset) + F.col(pos) + F.lit(1)).cast("bigint")
+    )
+    return numbered.drop(pid, pos, offset)
 
 
 def max_key(df: DataFrame, key: str) -> int:

@@ -31,9 +31,9 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
         (F.col("id") * 7 + 11).alias("line_id"),
     )
     expected = None
-    for parts in (1, 3, 8):
+    for parts, ranges in ((1, 1), (3, 5), (8, 13)):
         df = base.repartition(parts)
-        keyed = assign_dense_keys(df, ["channel", "line_id"], "sk", 100, rows_per_bucket=97)
+        keyed = assign_dense_keys(df, ["channel", "line_id"], "sk", 100, partitions=ranges)
         got = sorted((r.channel, r.line_id, r.sk) for r in keyed.collect())
         if expected is None:
             ordered = sorted((r.channel, r.line_id) for r in base.collect())
@@ -41,6 +41,16 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
         assert got == expected
 
 
+def test_dense_keys_with_clustered_ids(spark):
+    # Made-up ids: one dense cluster far away from a few scattered ones.
+    scattered = spark.createDataFrame([(1,), (10**15,), (5 * 10**17,)], "line_id bigint")
+    cluster = spark.range(10**12, 10**12 + 3000).select(F.col("id").alias("line_id"))
+    keyed = assign_dense_keys(cluster.unionByName(scattered), ["line_id"], "sk", 0, partitions=6)
+    got = [r.line_id for r in keyed.orderBy("sk").collect()]
+    assert got == sorted(got) and len(got) == 3003
+    assert keyed.agg(F.min("sk"), F.max("sk"), F.countDistinct("sk")).first() == (1, 3003, 3003)
+
+
 def test_dense_keys_on_empty_input(spark):
     df = spark.createDataFrame([], "line_id bigint")
     assert assign_dense_keys(df, ["line_id"], "sk", 5).count() == 0
