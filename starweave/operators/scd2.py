@@ -107,12 +107,14 @@ def merge(
     cols: Scd2Columns,
     run_date: dt.date,
     open_end: dt.date = dt.date(2099, 12, 31),
+    start_key: int | None = None,
 ) -> Scd2Result:
     """Next dimension state after applying ``snapshot`` on ``run_date``.
 
     ``snapshot`` holds one row per natural key with every dimension column
     except the surrogate key and the validity columns.  With an empty state
-    every row opens a version, numbered from 1 by natural key.
+    every row opens a version, numbered from 1 by natural key.  ``start_key``
+    is the state's current maximum key when the caller already knows it.
     """
     compared = compare_to_active(snapshot, state, cols).checkpoint(eager=True)
     changed = compared.where(F.col("status") == CHANGED).select(
@@ -120,7 +122,8 @@ def merge(
     )
     expired = expire(state, changed, cols, run_date)
     incoming = compared.where(F.col("status").isin(NEW, CHANGED))
-    inserted = open_versions(incoming, state.columns, cols, run_date, open_end, max_key(state, cols.surrogate_key))
+    start = max_key(state, cols.surrogate_key) if start_key is None else start_key
+    inserted = open_versions(incoming, state.columns, cols, run_date, open_end, start)
     return Scd2Result(
         state=expired.unionByName(inserted),
         inserted=inserted,

@@ -41,8 +41,9 @@ def stage_web_sources(read, spark: SparkSession, staging_root: str) -> dict[str,
     """Overwrite one staging table per web source table with its image."""
     counts = {}
     for name in model.SOURCE_TABLES:
-        written = Table(spark, f"{staging_root}/{name}").replace(source_image(read, name))
-        counts[name] = written.count()
+        table = Table(spark, f"{staging_root}/{name}")
+        table.replace(source_image(read, name))
+        counts[name] = table.last_write_rows
     return counts
 
 

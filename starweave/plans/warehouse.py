@@ -55,16 +55,18 @@ class Warehouse:
             return table.read()
         return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
 
+    def _reload(self, name: str, rows: DataFrame) -> int:
+        """Replace a table's rows (declared schema kept); returns the rows written."""
+        table = self.table(name)
+        table.reload(rows, TABLE_SCHEMAS[name])
+        return table.last_write_rows
+
     # -- web refresh ----------------------------------------------------
     def load_dim_date(self, source) -> LoadReport:
-        rows = dims.dim_date(source.read("invoice"), model.WEB)
-        written = self.table("dim_date").reload(rows, model.DIM_DATE)
-        return LoadReport("dim_date", {"rows": written.count()})
+        return LoadReport("dim_date", {"rows": self._reload("dim_date", dims.dim_date(source.read("invoice"), model.WEB))})
 
     def load_dim_playlist(self, source) -> LoadReport:
-        rows = dims.dim_playlist(source.read("playlist"))
-        written = self.table("dim_playlist").reload(rows, model.DIM_PLAYLIST)
-        return LoadReport("dim_playlist", {"rows": written.count()})
+        return LoadReport("dim_playlist", {"rows": self._reload("dim_playlist", dims.dim_playlist(source.read("playlist")))})
 
     def load_dim_track(self, source, run_date: dt.date, snapshot: DataFrame | None = None) -> LoadReport:
         """Type-2 merge of the latest track rows (or a given snapshot) into the track dimension."""
@@ -74,9 +76,14 @@ class Warehouse:
 
     def merge_track_snapshot(self, snapshot: DataFrame, run_date: dt.date) -> LoadReport:
         state = self.read("dim_track")
-        before_max = max_key(state, "tk_track")
-        before_closed = state.where(F.col("is_active") == 0).count()
-        result = merge(state, snapshot, dims.TRACK_SCD2, run_date, model.OPEN_END)
+        before_max, before_closed = 0, 0
+        if self.table("dim_track").exists():
+            before = state.agg(
+                F.coalesce(F.max("tk_track"), F.lit(0)).alias("max_key"),
+                F.count_if(F.col("is_active") == 0).alias("closed"),
+            ).first()
+            before_max, before_closed = int(before["max_key"]), int(before["closed"])
+        result = merge(state, snapshot, dims.TRACK_SCD2, run_date, model.OPEN_END, start_key=before_max)
         written = self.table("dim_track").reload(result.state, model.DIM_TRACK)
         counts = written.agg(
             F.count(F.lit(1)).alias("versions"),
@@ -94,13 +101,11 @@ class Warehouse:
 
     def load_dim_customer(self, source) -> LoadReport:
         rows = dims.dim_customer(source.read("buyer"), source.read("employee"))
-        written = self.table("dim_customer").reload(rows, model.DIM_CUSTOMER)
-        return LoadReport("dim_customer", {"rows": written.count()})
+        return LoadReport("dim_customer", {"rows": self._reload("dim_customer", rows)})
 
     def load_bridge(self, source) -> LoadReport:
         rows = dims.bridge_playlist_track(source.read("playlist_track"), self.read("dim_track"))
-        written = self.table("bridge_playlist_track").reload(rows, model.BRIDGE_PLAYLIST_TRACK)
-        return LoadReport("bridge_playlist_track", {"rows": written.count()})
+        return LoadReport("bridge_playlist_track", {"rows": self._reload("bridge_playlist_track", rows)})
 
     def ensure_sales_columns(self) -> list[str]:
         """Add the channel and unit-price columns to an older fact table."""

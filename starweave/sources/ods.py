@@ -57,7 +57,7 @@ class OperationalStore:
         if not table.exists() and self.base is not None:
             rows = rows.select(*self.base.read(name).columns)
         table.append(rows)
-        return rows.count()
+        return table.last_write_rows
 
     def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's full contents (every snapshot) with ``rows``."""

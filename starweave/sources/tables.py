@@ -27,7 +27,7 @@ import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,6 +136,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.fs = FileSystem(spark, self.path)
+        self.last_write_rows: int | None = None
         self.recover()
 
     # -- metadata -------------------------------------------------------
@@ -191,10 +192,16 @@ class Table:
         )
 
     # -- writing --------------------------------------------------------
+    def _write_counted(self, df: DataFrame, path: str) -> None:
+        """Write Parquet files, counting the rows on the way (no second pass)."""
+        seen = Observation(f"written_{uuid.uuid4().hex}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self.last_write_rows = int(seen.get["rows"])
+
     def _swap_in(self, df: DataFrame, schema: T.StructType) -> None:
         token = uuid.uuid4().hex
         nxt = f"{self.path}.__next_{token}"
-        df.write.mode("errorifexists").parquet(f"{nxt}/{BATCH_COL}={_batch_id()}")
+        self._write_counted(df, f"{nxt}/{BATCH_COL}={_batch_id()}")
         self._write_schema(nxt, schema)
         prev = f"{self.path}.__prev_{token}"
         had_old = self.fs.exists(self.path)
@@ -233,7 +240,7 @@ class Table:
         rows = conform(df, self.schema, defaults=defaults)
         batch = _batch_id()
         staging = f"{self.path}/_staging_{batch}"
-        rows.write.mode("errorifexists").parquet(staging)
+        self._write_counted(rows, staging)
         self.fs.rename(staging, f"{self.path}/{BATCH_COL}={batch}")
         return batch
 
