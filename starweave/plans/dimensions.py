@@ -183,11 +183,11 @@ def membership_pairs(playlist_tracks: DataFrame) -> DataFrame:
 
 
 def bridge_playlist_track(playlist_tracks: DataFrame, track_dim: DataFrame) -> DataFrame:
-    """Every playlist mapped to every version of each of its tracks."""
+    """Every playlist mapped to every version of each of its tracks.
+
+    Pairs are distinct and a version key belongs to one track, so the
+    result has no repeated (playlist, version) pairs without another pass.
+    """
     versions = track_dim.select(F.col("nk_track_id").alias("track_id"), "tk_track")
     pairs = membership_pairs(playlist_tracks)
-    return (
-        pairs.join(versions, "track_id", "inner")
-        .select(F.col("playlist_id").alias("nk_playlist_id"), "tk_track")
-        .distinct()
-    )
+    return pairs.join(versions, "track_id", "inner").select(F.col("playlist_id").alias("nk_playlist_id"), "tk_track")

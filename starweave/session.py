@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,22 @@ def apply_runtime_settings(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints."""
+    """The shared folder the cluster names for checkpoints.
+
+    A local session (one machine) without one gets a fresh temporary folder;
+    on a cluster the setting is required, since a machine-local folder would
+    not be seen by the executors.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="starweave-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError("spark.checkpoint.dir is not set; the warehouse needs a shared folder")
 
 
