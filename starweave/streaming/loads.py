@@ -23,7 +23,7 @@ from ..plans import dimensions as dims
 from ..plans import model
 from ..plans.warehouse import Warehouse
 from ..sources.tables import FileSystem
-from .revenue_state import DELTA_COLUMNS, revenue_state_step
+from .revenue_state import DELTA_COLUMNS, INVOICE_BLOCK, revenue_state_step
 
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -150,8 +150,8 @@ _DELTA_SCHEMA = schema(
 )
 assert _DELTA_SCHEMA.fieldNames() == list(DELTA_COLUMNS)
 _STATE_SCHEMA = schema(
-    "inv_stamp timestamp_ntz, sale_date date, has_invoice boolean, line_ids array<bigint>, "
-    "line_stamps array<timestamp_ntz>, line_qty array<int>, line_amount array<decimal(38,2)>"
+    "inv_ids array<bigint>, inv_stamps array<timestamp_ntz>, inv_dates array<date>, line_inv array<bigint>, "
+    "line_ids array<bigint>, line_stamps array<timestamp_ntz>, line_qty array<int>, line_amount array<decimal(38,2)>"
 )
 
 
@@ -181,14 +181,14 @@ def revenue_events(lines: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def revenue_deltas(events: DataFrame) -> DataFrame:
-    """Per invoice, the change each batch makes to revenue per channel and sale date.
+    """The change each batch makes to revenue per channel and sale date.
 
-    State per (channel, invoice) holds the invoice's latest header and the
-    latest row of each of its lines; a correction retracts the line's old
-    contribution and adds the new one.  The state of one invoice is small,
-    whatever the skew of tracks or customers.
+    State is kept per channel and block of consecutive invoice ids (see
+    ``revenue_state``): bounded per key whatever the skew of tracks or
+    customers, and one Python call per block rather than per invoice.
     """
-    return events.groupBy("source_system", "invoice_id").applyInPandasWithState(
+    blocked = events.withColumn("invoice_block", F.expr(f"invoice_id div {INVOICE_BLOCK}"))
+    return blocked.groupBy("source_system", "invoice_block").applyInPandasWithState(
         revenue_state_step,
         outputStructType=_DELTA_SCHEMA,
         stateStructType=_STATE_SCHEMA,
