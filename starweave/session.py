@@ -9,12 +9,17 @@ from pyspark.sql import SparkSession
 
 # Settings a warehouse load wants on any cluster: adaptive execution to
 # re-plan joins and partition counts from real sizes, skew-join splitting for
-# hot keys, and a fixed session zone for the few zoned conversions.
+# hot keys, a fixed session zone for the few zoned conversions, and RocksDB
+# for streaming state, which keeps large keyed state on local disk instead
+# of the executor heap.
 RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
