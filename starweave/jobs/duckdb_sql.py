@@ -456,6 +456,62 @@ _TABLE_KEYS = {
 LOAD_ROW_COUNTS = " UNION ALL ".join(_row_counts(t, k) for t, k in _TABLE_KEYS.items())
 DUPLICATE_ROWS = " UNION ALL ".join(_duplicates(t, k) for t, k in _TABLE_KEYS.items())
 
+
+# Non-stamp columns of the catalog logs, compared load by load.
+_LOG_VALUES = {
+    "track": ("track_id", "name, album_id, media_type_id, genre_id, composer, milliseconds, bytes, unit_price"),
+    "artist": ("artist_id", "name"),
+    "album": ("album_id", "title, artist_id"),
+    "buyer": (
+        "customer_id",
+        "first_name, last_name, company, address, city, state, country, postal_code, phone, fax, email, support_rep_id",
+    ),
+    "playlist": ("playlist_id", "name"),
+}
+
+
+def _changes(table: str) -> str:
+    key, values = _LOG_VALUES[table]
+    gone = (
+        f"(SELECT f.to_stamp AS date_integration, count(*) AS gone FROM marked m JOIN following f "
+        f"ON m.date_integration = f.from_stamp WHERE f.to_stamp IS NOT NULL AND "
+        f"(m.next_stamp IS NULL OR m.next_stamp <> f.to_stamp) GROUP BY 1)"
+        if table == "track"
+        else "(SELECT NULL::TIMESTAMP AS date_integration, 0 AS gone WHERE FALSE)"
+    )
+    return (
+        f"(WITH d AS (SELECT DISTINCT * FROM {table}), marked AS (SELECT {key}, date_integration, "
+        f"lag(date_integration) OVER w AS prev_stamp, lead(date_integration) OVER w AS next_stamp, "
+        f"lag(row({values})) OVER w AS prev, row({values}) AS now FROM d WINDOW w AS (PARTITION BY {key} "
+        f"ORDER BY date_integration)), stamps AS (SELECT DISTINCT date_integration FROM d), "
+        f"following AS (SELECT date_integration AS from_stamp, lead(date_integration) OVER (ORDER BY date_integration) "
+        f"AS to_stamp FROM stamps), counts AS (SELECT date_integration, count(*) FILTER (WHERE prev_stamp IS NULL) AS new, "
+        f"count(*) FILTER (WHERE prev_stamp IS NOT NULL AND prev IS DISTINCT FROM now) AS changed, "
+        f"count(*) FILTER (WHERE prev_stamp IS NOT NULL AND prev IS NOT DISTINCT FROM now) AS same FROM marked GROUP BY 1) "
+        f"SELECT '{table}' AS table_name, s.date_integration, coalesce(c.new, 0) AS new, coalesce(c.changed, 0) AS changed, "
+        f"coalesce(c.same, 0) AS same, coalesce(g.gone, 0) AS gone FROM stamps s LEFT JOIN counts c USING (date_integration) "
+        f"LEFT JOIN {gone} g USING (date_integration))"
+    )
+
+
+SNAPSHOT_CHANGES = " UNION ALL ".join(f"SELECT * FROM {_changes(t)}" for t in _LOG_VALUES)
+
+LATE_ARRIVALS = (
+    "WITH st AS (SELECT date_integration AS s, row_number() OVER (ORDER BY date_integration) AS n FROM "
+    "(SELECT DISTINCT date_integration FROM invoice WHERE date_integration IS NOT NULL)), "
+    "inv AS (SELECT DISTINCT * FROM invoice), "
+    f"ie AS (SELECT inv.*, {parse_ts('invoice_date')} AS ts FROM inv), "
+    "ix AS (SELECT ie.*, CASE WHEN ts IS NULL THEN NULL ELSE coalesce((SELECT min(n) FROM st WHERE st.s > ie.ts), "
+    "(SELECT max(n) FROM st)) END AS expected, (SELECT n FROM st WHERE st.s = ie.date_integration) AS loaded FROM ie), "
+    "earliest AS (SELECT source_system, invoice_id, expected FROM (SELECT *, row_number() OVER (PARTITION BY "
+    "source_system, invoice_id ORDER BY date_integration NULLS LAST, expected IS NULL) AS rn FROM ix) WHERE rn = 1), "
+    "late AS (SELECT 'invoice' AS table_name, source_system, loaded - expected AS loads_late FROM ix "
+    "WHERE expected IS NOT NULL UNION ALL SELECT 'invoice_line', l.source_system, "
+    "(SELECT n FROM st WHERE st.s = l.date_integration) - e.expected FROM (SELECT DISTINCT * FROM invoice_line) l "
+    "JOIN earliest e ON l.source_system = e.source_system AND l.invoice_id = e.invoice_id WHERE e.expected IS NOT NULL) "
+    "SELECT table_name, source_system, CAST(loads_late AS INT) AS loads_late, count(*) AS rows FROM late GROUP BY ALL"
+)
+
 ORACLES = {
     "fact_sales_web_load": WEB_SALES_FACTS,
     "warehouse_refresh": WEB_SALES_FACTS,
@@ -515,4 +571,6 @@ ORACLES = {
     "scd2_initial_load": FIRST_LOAD_TRACK_VERSIONS,
     "load_row_counts": LOAD_ROW_COUNTS,
     "duplicate_rows_report": DUPLICATE_ROWS,
+    "snapshot_change_summary": SNAPSHOT_CHANGES,
+    "late_arrival_report": LATE_ARRIVALS,
 }

@@ -39,26 +39,36 @@ def load_row_counts(spark: SparkSession, name: str, rows: DataFrame, keys: Seque
 
 
 def duplicate_summary(spark: SparkSession, name: str, rows: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
-    """Rows, exact repeats, keys loaded at several stamps and (key, stamp) pairs with conflicting rows."""
+    """Rows, exact repeats, keys loaded at several stamps and (key, stamp) pairs with conflicting rows.
+
+    Each measure is a grouped count; the four partial results are stacked
+    and summed per table, so no join is needed to put them side by side.
+    """
     keys = [k for k in keys if k != stamp]
-    label = F.lit(name).alias("table_name")
+    measures = ("rows", "distinct_rows", "keys_repeated", "conflicting")
+
+    def part(df: DataFrame, measure: str, value) -> DataFrame:
+        return df.agg(value.alias(measure)).select(
+            F.lit(name).alias("table_name"),
+            *[(F.col(measure) if m == measure else F.lit(0)).cast("bigint").alias(m) for m in measures],
+        )
+
     distinct_rows = rows.distinct()
-    total = rows.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    distinct = distinct_rows.groupBy(label).agg(F.count(F.lit(1)).alias("distinct_rows"))
     per_key_stamp = distinct_rows.groupBy(*keys, stamp).agg(F.count(F.lit(1)).alias("n"))
-    conflicting = per_key_stamp.groupBy(label).agg(F.count_if(F.col("n") >= 2).alias("conflicting"))
     per_key = per_key_stamp.groupBy(*keys).agg(F.count(F.lit(1)).alias("stamps"))
-    repeated = per_key.groupBy(label).agg(F.count_if(F.col("stamps") >= 2).alias("keys_repeated"))
-    names = spark.createDataFrame([(name,)], "table_name string")
-    out = names
-    for part in (total, distinct, conflicting, repeated):
-        out = out.join(part, "table_name", "left")
-    return out.select(
+    stacked = (
+        part(rows, "rows", F.count(F.lit(1)))
+        .unionByName(part(distinct_rows, "distinct_rows", F.count(F.lit(1))))
+        .unionByName(part(per_key, "keys_repeated", F.count_if(F.col("stamps") >= 2)))
+        .unionByName(part(per_key_stamp, "conflicting", F.count_if(F.col("n") >= 2)))
+    )
+    totals = stacked.groupBy("table_name").agg(*[F.sum(m).alias(m) for m in measures])
+    return totals.select(
         "table_name",
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        (F.coalesce("rows", F.lit(0)) - F.coalesce("distinct_rows", F.lit(0))).cast("bigint").alias("exact_repeats"),
-        F.coalesce("keys_repeated", F.lit(0)).cast("bigint").alias("keys_repeated"),
-        F.coalesce("conflicting", F.lit(0)).cast("bigint").alias("conflicting"),
+        F.col("rows").cast("bigint").alias("rows"),
+        (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_repeats"),
+        F.col("keys_repeated").cast("bigint").alias("keys_repeated"),
+        F.col("conflicting").cast("bigint").alias("conflicting"),
     )
 
 
