@@ -512,6 +512,35 @@ LATE_ARRIVALS = (
     "SELECT table_name, source_system, CAST(loads_late AS INT) AS loads_late, count(*) AS rows FROM late GROUP BY ALL"
 )
 
+
+def _image_count(table: str, keys: str) -> str:
+    if table == "track":
+        rows = "(SELECT DISTINCT * FROM track WHERE date_integration = (SELECT max(date_integration) FROM track))"
+        return f"SELECT 'track' AS table_name, count(*) AS n FROM {rows}"
+    where = "source_system = 'web'" if table in ("invoice", "invoice_line") else "TRUE"
+    return f"SELECT '{table}' AS table_name, count(DISTINCT row({keys})) AS n FROM {table} WHERE {where}"
+
+
+_IMAGE_COUNTS = " UNION ALL ".join(_image_count(t, k) for t, k in _TABLE_KEYS.items())
+STAGED_WEB_IMAGE_COUNTS = f"SELECT table_name, n AS rows_staged FROM ({_IMAGE_COUNTS})"
+APPENDED_SNAPSHOT_COUNTS = (
+    f"SELECT table_name, n AS rows_appended, TIMESTAMP '2024-10-16 02:00:00' AS date_integration FROM ({_IMAGE_COUNTS})"
+)
+TRACK_LOG_BY_KEY_AND_STAMP = "SELECT track_id, date_integration, unit_price FROM track ORDER BY track_id, date_integration"
+_STORE_INVOICES = latest("invoice", "invoice_id", "source_system = 'store'")
+STAGED_STORE_INVOICES = (
+    f"SELECT invoice_id, customer_id, {parse_ts('invoice_date')} AS invoice_date, billing_address, billing_city, "
+    f"billing_state, billing_country, billing_postal_code, total FROM {_STORE_INVOICES} WHERE customer_id IS NOT NULL "
+    f"AND {parse_ts('invoice_date')} IS NOT NULL AND total IS NOT NULL AND coalesce(length(billing_address), 0) <= 70 "
+    "AND coalesce(length(billing_city), 0) <= 40 AND coalesce(length(billing_state), 0) <= 40 "
+    "AND coalesce(length(billing_country), 0) <= 40 AND coalesce(length(billing_postal_code), 0) <= 10"
+)
+RELOADED_STORE_LINES = (
+    "SELECT invoice_line_id, invoice_id, track_id, unit_price, quantity, TIMESTAMP '2024-10-16 02:00:00' AS date_integration "
+    f"FROM {latest('invoice_line', 'invoice_line_id', "source_system = 'store'")} "
+    "WHERE track_id IS NOT NULL AND unit_price IS NOT NULL AND quantity IS NOT NULL"
+)
+
 ORACLES = {
     "fact_sales_web_load": WEB_SALES_FACTS,
     "warehouse_refresh": WEB_SALES_FACTS,
@@ -573,4 +602,9 @@ ORACLES = {
     "duplicate_rows_report": DUPLICATE_ROWS,
     "snapshot_change_summary": SNAPSHOT_CHANGES,
     "late_arrival_report": LATE_ARRIVALS,
+    "stage_web_sources": STAGED_WEB_IMAGE_COUNTS,
+    "ods_append_snapshot": APPENDED_SNAPSHOT_COUNTS,
+    "sort_by_key_stamp": TRACK_LOG_BY_KEY_AND_STAMP,
+    "stage_store_sources": STAGED_STORE_INVOICES,
+    "ods_reload_store_snapshot": RELOADED_STORE_LINES,
 }

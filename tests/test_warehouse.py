@@ -107,3 +107,8 @@ def test_no_python_udf_or_cartesian_product_in_fact_plans(spark, smallest):
     plan = star.web_sales(SourceDir(spark, smallest))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
     assert model.SALES.fieldNames() == star.read("sales").columns
+
+
+def test_track_log_sorted_by_key_then_stamp(spark, smallest):
+    rows = [(r.track_id, r.date_integration) for r in transforms.sort_by_key_stamp(spark, smallest).collect()]
+    assert rows == sorted(rows) and len(rows) == SourceDir(spark, smallest).read("track").count()
