@@ -106,6 +106,18 @@ def store_staging_violations(invoices: DataFrame, lines: DataFrame) -> DataFrame
     return parts[0].unionByName(parts[1])
 
 
+class StagingRulesBroken(ValueError):
+    """Raised when store rows break a staging rule and the write must not happen."""
+
+
+def block_on_violations(violations: DataFrame, sample: int = 20) -> None:
+    """Refuse to go on when any staging rule is broken; the message lists a few violations."""
+    found = violations.limit(sample).collect()
+    if found:
+        listed = ", ".join(f"{r.table_name}:{r.rule}:{r.id}" for r in found)
+        raise StagingRulesBroken(f"store staging rules broken (first {len(found)}): {listed}")
+
+
 @dataclass
 class StoreStaging:
     invoices: DataFrame
@@ -139,9 +151,15 @@ def split_store_rows(invoices: DataFrame, lines: DataFrame) -> tuple[DataFrame,
 
 
 def stage_store_sources(
-    invoices: DataFrame, lines: DataFrame, spark: SparkSession, staging_root: str
+    invoices: DataFrame, lines: DataFrame, spark: SparkSession, staging_root: str, strict: bool = False
 ) -> StoreStaging:
-    """Validate both store tables, quarantine failing rows, then replace both staging tables."""
+    """Validate both store tables, quarantine failing rows, then replace both staging tables.
+
+    With ``strict`` any violation (repeated ids included) stops the load
+    before either staging table is touched.
+    """
+    if strict:
+        block_on_violations(store_staging_violations(invoices, lines))
     good_inv, good_ln, bad = split_store_rows(invoices, lines)
     staged_inv = good_inv.checkpoint(eager=True)
     staged_ln = good_ln.checkpoint(eager=True)

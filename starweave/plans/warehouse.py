@@ -48,6 +48,16 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 
+    def ensure_tables(self) -> list[str]:
+        """Create every missing warehouse table, empty, with its declared schema; returns those created."""
+        created = []
+        for name, schema in TABLE_SCHEMAS.items():
+            table = self.table(name)
+            if not table.exists():
+                table.create(schema)
+                created.append(name)
+        return created
+
     def read(self, name: str) -> DataFrame:
         """A warehouse table; an empty table of the declared schema when never written."""
         table = self.table(name)

@@ -1,9 +1,13 @@
 """Stored tables: replace, reload, append by name, added columns and interrupted swaps."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starweave.plans import layers
+from starweave.plans.warehouse import TABLE_SCHEMAS, Warehouse
 from starweave.sources.tables import Table
 
 
@@ -63,3 +67,30 @@ def test_swap_stopped_between_renames_is_finished_on_next_open(spark, workdir):
     table.fs.rename(table.path, f"{table.path}.__prev_test")
     reopened = Table(spark, f"{workdir}/t")
     assert [r.id for r in reopened.read().collect()] == [1]
+
+
+def test_warehouse_tables_are_created_empty_with_declared_schemas(spark, workdir):
+    warehouse = Warehouse(spark, workdir)
+    assert sorted(warehouse.ensure_tables()) == sorted(TABLE_SCHEMAS)
+    assert warehouse.ensure_tables() == []
+    for name, schema in TABLE_SCHEMAS.items():
+        table = warehouse.read(name)
+        assert table.schema.fieldNames() == schema.fieldNames() and table.count() == 0
+
+
+def test_strict_store_staging_refuses_to_write(spark, workdir):
+    # Made-up store rows: invoice 1 has no customer, so the strict load must stop.
+    invoices = spark.createDataFrame(
+        [(1, "store", None, "2024-01-05 10:00:00", "a", "b", None, "c", "123", Decimal("1.00"), None)],
+        "invoice_id bigint, source_system string, customer_id bigint, invoice_date string, billing_address string, "
+        "billing_city string, billing_state string, billing_country string, billing_postal_code string, "
+        "total decimal(10,2), date_integration timestamp_ntz",
+    )
+    lines = spark.createDataFrame(
+        [(1, "store", 1, 5, Decimal("1.00"), 1, None)],
+        "invoice_line_id bigint, source_system string, invoice_id bigint, track_id bigint, unit_price decimal(10,2), "
+        "quantity int, date_integration timestamp_ntz",
+    )
+    with pytest.raises(layers.StagingRulesBroken):
+        layers.stage_store_sources(invoices, lines, spark, f"{workdir}/staging", strict=True)
+    assert not Table(spark, f"{workdir}/staging/invoice").exists()
