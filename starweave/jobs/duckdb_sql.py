@@ -541,6 +541,26 @@ RELOADED_STORE_LINES = (
     "WHERE track_id IS NOT NULL AND unit_price IS NOT NULL AND quantity IS NOT NULL"
 )
 
+
+# The full build: web facts as in the refresh; store facts only from staged rows,
+# that is store lines and invoices that pass the staging rules.
+_STAGED_STORE_LINES = (
+    f"(SELECT * FROM {latest('invoice_line', 'invoice_line_id', "source_system = 'store'")} "
+    "WHERE track_id IS NOT NULL AND unit_price IS NOT NULL AND quantity IS NOT NULL)"
+)
+_STAGED_STORE_HEADS = f"({STAGED_STORE_INVOICES})"
+_FULL_BUILD_STORE = (
+    f"(SELECT (SELECT count(*) FROM {_WEB}) + row_number() OVER (ORDER BY nk_invoice_line_id) AS tk_sales, * FROM ("
+    "SELECT tk.tk_track, ck.tk_customer, CAST(i.invoice_date AS DATE) AS date_, l.invoice_id AS nk_invoice_id, "
+    "l.invoice_line_id AS nk_invoice_line_id, i.billing_address AS BillingAddress, i.billing_city AS BillingCity, "
+    "i.billing_country AS BillingCountry, i.billing_postal_code AS BillingPostalCode, "
+    "CAST(NULL AS DECIMAL(10,2)) AS UNIT_PRICE, CAST(l.unit_price * l.quantity AS DECIMAL(10,2)) AS AMOUNT, "
+    f"l.quantity AS QUANTITY, 'magasin' AS canal_vente FROM {_STAGED_STORE_LINES} l JOIN {_STAGED_STORE_HEADS} i "
+    f"ON l.invoice_id = i.invoice_id JOIN {_TRACK_KEYS} tk ON l.track_id = tk.track_id "
+    f"JOIN {_CUSTOMER_KEYS} ck ON i.customer_id = ck.customer_id))"
+)
+FULL_BUILD_SALES_FACTS = f"SELECT * FROM {_WEB} UNION ALL SELECT * FROM {_FULL_BUILD_STORE}"
+
 ORACLES = {
     "fact_sales_web_load": WEB_SALES_FACTS,
     "warehouse_refresh": WEB_SALES_FACTS,
@@ -607,4 +627,5 @@ ORACLES = {
     "sort_by_key_stamp": TRACK_LOG_BY_KEY_AND_STAMP,
     "stage_store_sources": STAGED_STORE_INVOICES,
     "ods_reload_store_snapshot": RELOADED_STORE_LINES,
+    "warehouse_full_build": FULL_BUILD_SALES_FACTS,
 }
