@@ -33,7 +33,6 @@ class OperationalStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
-        self._rewritten: set[str] = set()
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
@@ -63,5 +62,6 @@ class OperationalStore:
         """Replace a table's full contents (every snapshot) with ``rows``."""
         table = self.table(name)
         table.replace(rows)
-        table.fs.write_text(self._detached_marker(name), "rewritten\n")
+        if not table.fs.exists(self._detached_marker(name)):
+            table.fs.write_text(self._detached_marker(name), "rewritten\n")
         return self.read(name)

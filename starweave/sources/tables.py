@@ -1,8 +1,9 @@
 """Stored tables: Parquet directories with a declared schema.
 
 A table lives at one path.  Its rows are Parquet files inside ``batch=<id>``
-sub-directories and its declared schema is kept in ``_schema.json`` next to
-them (Spark's file listing skips names starting with ``_``).  Reading always
+sub-directories and its declared schema is kept in ``_schema-<n>.json``
+files next to them, the highest ``n`` being current (Spark's file listing
+skips names starting with ``_``).  Reading always
 applies the declared schema, so a column added to the schema reads as NULL
 in older files without rewriting them.
 
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SCHEMA_FILE = "_schema.json"
+SCHEMA_PREFIX = "_schema-"
 BATCH_COL = "batch"
 
 # Table paths whose current contents this process wrote itself.
@@ -69,14 +70,28 @@ class FileSystem:
         self._fs.mkdirs(self._p(path))
 
     def write_text(self, path: str, text: str) -> None:
+        """Write a new small file; it appears whole (written aside, then renamed)."""
+        if self.exists(path):
+            raise FileExistsError(path)
         tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-        out = self._fs.create(self._p(tmp), True)
+        out = self._fs.create(self._p(tmp), False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        if self.exists(path):
-            self.delete(path)
         self.rename(tmp, path)
 
+    def latest_versioned(self, folder: str, prefix: str) -> str | None:
+        """The highest-numbered ``<prefix><n>.json`` file in a folder, if any."""
+        names = sorted(n for n in self.list_names(folder) if n.startswith(prefix) and n.endswith(".json"))
+        return f"{folder}/{names[-1]}" if names else None
+
+    def write_next_version(self, folder: str, prefix: str, text: str) -> str:
+        """Add ``<prefix><n+1>.json``; earlier versions stay as they are."""
+        current = self.latest_versioned(folder, prefix)
+        number = int(current.rsplit("/", 1)[1][len(prefix):-5]) + 1 if current else 1
+        path = f"{folder}/{prefix}{number:05d}.json"
+        self.write_text(path, text)
+        return path
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._p(path))
         reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
@@ -158,19 +173,20 @@ class Table:
         for prefix in (f"{name}.__next_", f"{name}.__prev_"):
             for sib in sibs:
                 full = f"{parent}/{sib}"
-                if sib.startswith(prefix) and self.fs.exists(f"{full}/{SCHEMA_FILE}"):
+                if sib.startswith(prefix) and self.fs.latest_versioned(full, SCHEMA_PREFIX):
                     self.fs.rename(full, self.path)
                     return
 
     def exists(self) -> bool:
-        return self.fs.exists(f"{self.path}/{SCHEMA_FILE}")
+        return self.fs.latest_versioned(self.path, SCHEMA_PREFIX) is not None
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self.fs.read_text(f"{self.path}/{SCHEMA_FILE}")))
+        current = self.fs.latest_versioned(self.path, SCHEMA_PREFIX)
+        return T.StructType.fromJson(json.loads(self.fs.read_text(current)))
 
     def _write_schema(self, path: str, schema: T.StructType) -> None:
-        self.fs.write_text(f"{path}/{SCHEMA_FILE}", json.dumps(schema.jsonValue()))
+        self.fs.write_next_version(path, SCHEMA_PREFIX, json.dumps(schema.jsonValue()))
 
     # -- reading --------------------------------------------------------
     def read(self) -> DataFrame:

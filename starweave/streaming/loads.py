@@ -221,20 +221,22 @@ def daily_revenue(deltas: DataFrame) -> DataFrame:
 class TrackDimensionWriter:
     """``foreachBatch`` writer merging each arriving track load into the type-2 dimension.
 
-    The stamp of the last applied load is recorded beside the dimension, so
-    a batch replayed after a failure is recognised and skipped.
+    The stamp of each applied load is recorded beside the dimension (one new
+    small file per load), so a batch replayed after a failure is recognised
+    and skipped.
     """
 
     def __init__(self, spark: SparkSession, warehouse_root: str, read_lookup):
         self.spark = spark
         self.root = warehouse_root
         self.read_lookup = read_lookup
-        self.marker = f"{warehouse_root}/_applied_track_loads.json"
+        self.marker_prefix = "_applied_track_load-"
 
     def _applied(self, fs: FileSystem) -> str | None:
-        if not fs.exists(self.marker):
+        current = fs.latest_versioned(self.root, self.marker_prefix)
+        if current is None:
             return None
-        return json.loads(fs.read_text(self.marker))["last_stamp"]
+        return json.loads(fs.read_text(current))["last_stamp"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         fs = FileSystem(self.spark, self.root)
@@ -248,7 +250,8 @@ class TrackDimensionWriter:
             rows = batch.where(F.col(model.STAMP) == at).distinct()
             snapshot = dims.track_snapshot(rows, dims.latest_lookups(self.read_lookup, up_to=at))
             warehouse.merge_track_snapshot(snapshot, stamp.date() if isinstance(stamp, dt.datetime) else stamp)
-            fs.write_text(self.marker, json.dumps({"last_stamp": stamp.isoformat(sep=" "), "batch_id": batch_id}))
+            record = {"last_stamp": stamp.isoformat(sep=" "), "batch_id": batch_id}
+            fs.write_next_version(self.root, self.marker_prefix, json.dumps(record))
 
 
 def maintain_track_dimension(
