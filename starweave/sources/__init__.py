@@ -1,0 +1 @@
+"""Where data lives: stored Parquet tables, the layered operational store, JDBC databases."""

@@ -1,0 +1 @@
+"""Structured Streaming loads over landing folders of snapshot files."""
