@@ -1,8 +1,8 @@
 """Main text of web pages by the distribution of text over their lines.
 
-The markup is stripped to lines: each block of the page is one, and blocks
-that the page itself marks as something else than its article (navigation,
-forms, adverts, comments and the like) leave an empty line.  Over sliding
+The markup is stripped to lines: each block of the page with text is one, and
+an empty one if the page itself marks it as something else than its article
+(navigation, forms, adverts, comments and the like).  Over sliding
 windows of lines the lengths are summed.  The sum surges where the main text
 begins and falls to nothing where it ends; of these stretches the one with the
 most text is kept, and inside an article element every stretch is.
@@ -59,12 +59,13 @@ class _Lines(HTMLParser):
         self._parts: list[str] = []
         self._open: list[tuple[str, bool]] = []  # element, whether it starts a dropped part
         self._dropped = self._articles = 0
+        self._left_out = False  # whether the current line has text that was dropped
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
-        self._parts = []
-        if text or (self.lines and self.lines[-1][0]):
+        if text or self._left_out:
             self.lines.append((text, self._articles > 0))
+        self._parts, self._left_out = [], False
 
     def _marked_other(self, tag: str, attributes: dict[str, str | None]) -> bool:
         if tag in _DROPPED or (tag == "header" and not self._articles):
@@ -91,8 +92,6 @@ class _Lines(HTMLParser):
             # Whatever was left open before, the article is not part of it.
             self._open, self._dropped = [], 0
         other = self._marked_other(tag, dict(attrs))
-        if other and not self._dropped and tag not in _INLINE:
-            self.lines.append(("", self._articles > 0))
         self._open.append((tag, other))
         self._dropped += other
         self._articles += tag in _ARTICLE
@@ -119,6 +118,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._dropped:
             self._parts.append(data)
+        elif self._open[-1][0] not in ("script", "style") and not data.isspace():
+            self._left_out = True
 
     def close(self) -> None:
         super().close()
@@ -127,8 +128,10 @@ class _Lines(HTMLParser):
 
 def main_text(html: str | None) -> str:
     """The main text of one page, its blocks joined by line breaks."""
-    parser = _Lines()
-    parser.feed(html or "")
+    parser, html = _Lines(), html or ""
+    if html.rfind("<!--") > html.rfind("-->"):
+        html += "-->"  # a comment that is never closed reaches to the end
+    parser.feed(html)
     parser.close()
     lines = parser.lines
     if any(inside and text for text, inside in lines):

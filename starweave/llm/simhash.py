@@ -86,7 +86,7 @@ def link_tiles(one: np.ndarray, other: np.ndarray, radius: int) -> tuple[np.ndar
         if near.any():
             i, j = np.nonzero(near)
             _merge(roots, i + low, j + len(one))
-    linked = np.flatnonzero(roots != np.arange(len(both)))
+    linked = np.flatnonzero(both != both[roots])
     return both[linked], both[roots[linked]]
 
 

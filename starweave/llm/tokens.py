@@ -24,7 +24,8 @@ from tokenizers import Tokenizer
 # The split of byte-level vocabularies without a pattern of their own.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # White space as tokenizers see it: Python's, without the separators 1C to 1F.
-_WORDS = re.compile(r"[^\S\x1c-\x1f]*([\S\x1c-\x1f]+)")
+_SEPARATORS = re.compile(r"[\x1c-\x1f]")
+_WORDS = re.compile(r"[\S\x1c-\x1f]+")
 _WORD_END = "</w>"
 _LONGEST_KEPT = 48
 
@@ -93,7 +94,8 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers; none for NULL."""
-        words = _WORDS.findall(self._normal(text or ""))
+        text = self._normal(text or "")
+        words = _WORDS.findall(text) if _SEPARATORS.search(text) else text.split()
         ids = list(map(self._known.get, words))
         if None in ids:
             places = [i for i, known in enumerate(ids) if known is None]

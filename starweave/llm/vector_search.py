@@ -77,13 +77,15 @@ class Tile:
             if 2 * len(hopeful) < len(rest):
                 alive = hopeful if alive is None else alive[hopeful]
                 scores, columns = scores[hopeful], columns[:, hopeful]
+        if self.columns.dtype == object:
+            scores = np.clip(scores, _INT64.min, _INT64.max)
         ids = self.ids if alive is None else self.ids[alive]
         found = np.flatnonzero((scores >= least) & (ids != own))
         if len(found) > k:
             edge = np.partition(scores[found], len(found) - k)[len(found) - k]
             above = found[scores[found] > edge]
             found = np.concatenate([above, found[scores[found] == edge][: k - len(above)]])
-        return ids[found], np.array([min(max(int(s), _INT64.min), _INT64.max) for s in scores[found]], np.int64)
+        return ids[found], scores[found].astype(np.int64)
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
