@@ -147,7 +147,7 @@ def price_history(versions: DataFrame) -> DataFrame:
     per_track = versions.groupBy("nk_track_id").agg(
         F.count(F.lit(1)).cast("int").alias("versions"),
         F.sort_array(F.collect_list(entry)).alias("__hist"),
-        F.max_by(F.struct("TRACK_UNITPRICE", "start_date"), F.col("is_active") * F.lit(1 << 40) + F.col("tk_track")).alias("__active"),
+        F.max_by(F.struct("TRACK_UNITPRICE", "start_date"), F.struct("is_active", "tk_track")).alias("__active"),
     )
     return per_track.select(
         "nk_track_id",
@@ -189,24 +189,21 @@ def lookup_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def version_valid_on(facts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each fact with the version of its track valid on its date (``start <= date < end``).
+    """Facts with the version of their track valid on their date (``start <= date < end``).
 
-    A sale dated before every version takes the earliest one.  The join is an
-    equi-join on the track; the few versions of a track are then ranked per
-    fact, valid first, then by start date and key.
+    A sale that no version is valid for takes the earliest one.  A track's few
+    versions are put in one sorted list, so the facts are joined once, by track.
     """
-    cand = versions.select(
-        F.col("nk_track_id"),
-        F.col("tk_track").alias("valid_tk_track"),
-        F.col("TRACK_UNITPRICE").alias("list_price"),
-        F.col("start_date").alias("__start"),
-        F.col("end_date").alias("__end"),
+    version = F.struct("start_date", "tk_track", F.col("TRACK_UNITPRICE").alias("list_price"), "end_date")
+    lists = versions.groupBy("nk_track_id").agg(F.sort_array(F.collect_list(version)).alias("__versions"))
+    valid = F.filter("__versions", lambda v: (v["start_date"] <= F.col("date_")) & (F.col("date_") < v["end_date"]))
+    picked = F.coalesce(F.get(valid, F.lit(0)), F.get("__versions", F.lit(0)))
+    return (
+        facts.join(lists, "nk_track_id", "left")
+        .withColumn("__picked", picked)
+        .withColumns({"valid_tk_track": F.col("__picked.tk_track"), "list_price": F.col("__picked.list_price")})
+        .drop("__versions", "__picked")
     )
-    joined = facts.join(cand, "nk_track_id", "inner")
-    valid = (F.col("__start") <= F.col("date_")) & (F.col("date_") < F.col("__end"))
-    rank = F.struct((~valid).cast("int"), F.col("__start"), F.col("valid_tk_track"), F.col("list_price"))
-    picked = joined.groupBy("tk_sales").agg(F.min(rank).alias("__pick"))
-    return picked.select("tk_sales", F.col("__pick.valid_tk_track").alias("valid_tk_track"), F.col("__pick.list_price").alias("list_price"))
 
 
 def sales_at_valid_version(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,11 +211,10 @@ def sales_at_valid_version(spark: SparkSession, source_dir: str) -> DataFrame:
     star = two_channel_star(spark, source_dir)
     versions = replayed_history(spark, source_dir)
     sales = star.read("sales").join(star.read("dim_track").select("tk_track", "nk_track_id"), "tk_track", "left")
-    matched = version_valid_on(sales.select("tk_sales", "nk_track_id", "date_"), versions)
     paid = F.when(F.col("QUANTITY").isNull() | (F.col("QUANTITY") == 0), F.lit(None)).otherwise(
         F.col("AMOUNT") / F.col("QUANTITY")
     )
-    return sales.join(matched, "tk_sales", "left").select(
+    return version_valid_on(sales, versions).select(
         "tk_sales",
         "canal_vente",
         "nk_track_id",

@@ -185,7 +185,10 @@ def invoice_date_parts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parsed_invoice_dates(invoices: DataFrame, on_bad: str = "keep") -> DataFrame:
-    """Invoice rows with ``invoice_ts`` and ``status``; ``on_bad`` is 'keep', 'fail' or 'drop'."""
+    """Invoice rows with ``invoice_ts`` and ``status``; ``on_bad`` is 'keep' or 'fail'.
+
+    To quarantine unreadable dates, keep them and split the rows on ``status``.
+    """
     ts = parse_timestamp("invoice_date")
     rows = invoices.select(
         "source_system", "invoice_id", model.STAMP, "invoice_date", ts.alias("invoice_ts")
@@ -194,8 +197,6 @@ def parsed_invoice_dates(invoices: DataFrame, on_bad: str = "keep") -> DataFrame
         message = F.concat(F.lit("unreadable invoice_date: "), F.col("invoice_date"))
         check = F.when(F.col("status") == "bad", F.raise_error(message)).otherwise(F.col("status"))
         return rows.withColumn("status", check)
-    if on_bad == "drop":
-        return rows.where(F.col("status") != "bad")
     return rows
 
 

@@ -40,13 +40,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], stamp: str = "date_integr
 def earliest_per_key(df: DataFrame, keys: Sequence[str], stamp: str = "date_integration") -> DataFrame:
     """The row with the smallest stamp for every key (NULL stamps lose)."""
     return _pick(df, keys, stamp, F.min, F.col(stamp).isNull())
-
-
-def rows_at(df: DataFrame, stamp_value: Column, stamp: str = "date_integration") -> DataFrame:
-    """Rows of one load, exact repeats once."""
-    return df.where(F.col(stamp) == stamp_value).distinct()
-
-
-def rows_up_to(df: DataFrame, stamp_value: Column, stamp: str = "date_integration") -> DataFrame:
-    """Rows loaded at or before a stamp."""
-    return df.where(F.col(stamp) <= stamp_value)

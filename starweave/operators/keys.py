@@ -64,13 +64,3 @@ def max_key(df: DataFrame, key: str) -> int:
 def highest_key_per_natural_key(dim: DataFrame, natural_key: str, key: str) -> DataFrame:
     """One (natural key, highest surrogate key) row per member of a dimension."""
     return dim.groupBy(natural_key).agg(F.max(key).alias(key))
-
-
-def lookup_keys(df: DataFrame, key_map: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Attach surrogate keys by natural key; NULL natural keys never match."""
-    return df.join(key_map, df[on] == key_map[on], how).drop(key_map[on])
-
-
-def new_keys(df: DataFrame, target: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows whose key is not yet in the target."""
-    return df.join(target.select(*on).distinct(), list(on), "left_anti")

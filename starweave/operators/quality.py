@@ -117,17 +117,16 @@ def change_summary(
     )
 
 
+def _stamp_list(stamps: Sequence) -> Column:
+    return F.array(*[F.lit(s.isoformat(sep=" ")).cast("timestamp_ntz") for s in stamps]).cast("array<timestamp_ntz>")
+
+
 def stamp_number(stamps: Sequence, value: Column) -> Column:
     """Position (1..k) of a stamp among the ascending load stamps."""
-    out = F.lit(None).cast("int")
-    for i, s in reversed(list(enumerate(stamps, start=1))):
-        out = F.when(value == F.lit(s.isoformat(sep=" ")).cast("timestamp_ntz"), F.lit(i)).otherwise(out)
-    return out
+    return F.nullif(F.array_position(_stamp_list(stamps), value), F.lit(0)).cast("int")
 
 
 def first_stamp_after(stamps: Sequence, ts: Column) -> Column:
     """Position of the first load stamp strictly after ``ts`` (the last position if none)."""
-    out = F.lit(len(stamps))
-    for i, s in reversed(list(enumerate(stamps, start=1))):
-        out = F.when(ts < F.lit(s.isoformat(sep=" ")).cast("timestamp_ntz"), F.lit(i)).otherwise(out)
-    return out
+    earlier = F.size(F.filter(_stamp_list(stamps), lambda s: s <= ts))
+    return F.least(earlier + 1, F.lit(len(stamps)))

@@ -122,31 +122,27 @@ def block_on_violations(violations: DataFrame, sample: int = 20) -> None:
 class StoreStaging:
     invoices: DataFrame
     lines: DataFrame
-    quarantine: DataFrame
+    quarantined_invoices: DataFrame
+    quarantined_lines: DataFrame
     counts: dict[str, int]
 
 
-def split_store_rows(invoices: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Latest store rows split into staged invoices, staged lines and quarantined rows."""
+def split_store_rows(invoices: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Latest store rows split into staged invoices and lines, then quarantined invoices and lines.
+
+    A quarantined row keeps all its source columns and the list of rules it
+    breaks (``broken_rules``), so it can be repaired and staged again.
+    """
     inv = latest_per_key(invoices.where(F.col("source_system") == model.STORE), ["invoice_id"])
-    inv = inv.withColumn("__rules", broken_rules(inv, _rule_checks_invoice(inv)))
+    inv = inv.withColumn("broken_rules", broken_rules(inv, _rule_checks_invoice(inv)))
     ln = latest_per_key(lines.where(F.col("source_system") == model.STORE), ["invoice_line_id"])
-    ln = ln.withColumn("__rules", broken_rules(ln, _rule_checks_line(ln)))
-    good_inv = inv.where(F.size("__rules") == 0).withColumn("invoice_date", parse_timestamp("invoice_date"))
-    good_ln = ln.where(F.size("__rules") == 0)
-    bad = (
-        inv.where(F.size("__rules") > 0)
-        .select(F.lit("invoice").alias("table_name"), F.col("invoice_id").alias("id"), F.explode("__rules").alias("rule"))
-        .unionByName(
-            ln.where(F.size("__rules") > 0).select(
-                F.lit("invoice_line").alias("table_name"), F.col("invoice_line_id").alias("id"), F.explode("__rules").alias("rule")
-            )
-        )
-    )
+    ln = ln.withColumn("broken_rules", broken_rules(ln, _rule_checks_line(ln)))
+    good = F.size("broken_rules") == 0
     return (
-        good_inv.select(*model.STORE_INVOICE.fieldNames()),
-        good_ln.select(*model.STORE_INVOICE_LINE.fieldNames()),
-        bad,
+        inv.where(good).withColumn("invoice_date", parse_timestamp("invoice_date")).select(*model.STORE_INVOICE.fieldNames()),
+        ln.where(good).select(*model.STORE_INVOICE_LINE.fieldNames()),
+        inv.where(~good),
+        ln.where(~good),
     )
 
 
@@ -160,26 +156,29 @@ def stage_store_sources(
     """
     if strict:
         block_on_violations(store_staging_violations(invoices, lines))
-    good_inv, good_ln, bad = split_store_rows(invoices, lines)
+    good_inv, good_ln, bad_inv, bad_ln = split_store_rows(invoices, lines)
+    # Both are read before either staging table changes, as they may come from there.
     staged_inv = good_inv.checkpoint(eager=True)
     staged_ln = good_ln.checkpoint(eager=True)
-    quarantine = Table(spark, f"{staging_root}/quarantine").replace(bad)
-    inv_table = Table(spark, f"{staging_root}/invoice")
-    ln_table = Table(spark, f"{staging_root}/invoice_line")
-    written_inv = inv_table.reload(staged_inv, model.STORE_INVOICE)
-    written_ln = ln_table.reload(staged_ln, model.STORE_INVOICE_LINE)
-    extracted = {
-        "invoice": invoices.where(F.col("source_system") == model.STORE).count(),
-        "invoice_line": lines.where(F.col("source_system") == model.STORE).count(),
+    tables = {
+        name: Table(spark, f"{staging_root}/{name}")
+        for name in ("quarantine/invoice", "quarantine/invoice_line", "invoice", "invoice_line")
     }
+    written = [
+        tables["quarantine/invoice"].replace(bad_inv),
+        tables["quarantine/invoice_line"].replace(bad_ln),
+        tables["invoice"].reload(staged_inv, model.STORE_INVOICE),
+        tables["invoice_line"].reload(staged_ln, model.STORE_INVOICE_LINE),
+    ]
     counts = {
-        "extracted_invoices": extracted["invoice"],
-        "extracted_lines": extracted["invoice_line"],
-        "staged_invoices": written_inv.count(),
-        "staged_lines": written_ln.count(),
-        "quarantined_rows": quarantine.select("table_name", "id").distinct().count(),
+        "extracted_invoices": invoices.where(F.col("source_system") == model.STORE).count(),
+        "extracted_lines": lines.where(F.col("source_system") == model.STORE).count(),
+        "staged_invoices": tables["invoice"].last_write_rows,
+        "staged_lines": tables["invoice_line"].last_write_rows,
+        "quarantined_invoices": tables["quarantine/invoice"].last_write_rows,
+        "quarantined_lines": tables["quarantine/invoice_line"].last_write_rows,
     }
-    return StoreStaging(written_inv, written_ln, quarantine, counts)
+    return StoreStaging(written[2], written[3], written[0], written[1], counts)
 
 
 def ods_reload_store_snapshot(

@@ -62,13 +62,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's tables under the shared folder."""
     return f"{shared_dir(spark)}/starweave-runs/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def materialize(df):
-    """Write ``df`` once to the checkpoint folder and read it from there.
-
-    Used where a plan would otherwise be evaluated several times (counting
-    before numbering, comparing before both closing and inserting).  The
-    checkpoint is reliable storage, so a lost executor does not lose it.
-    """
-    return df.checkpoint(eager=True)

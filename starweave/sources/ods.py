@@ -37,16 +37,13 @@ class OperationalStore:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 
-    def _detached_marker(self, name: str) -> str:
-        return f"{self.root}/{name}/_rewritten"
-
     def read(self, name: str) -> DataFrame:
         own = self.table(name)
-        detached = own.exists() and own.fs.exists(self._detached_marker(name))
-        if self.base is None or detached:
+        commit = own.commit()
+        if self.base is None or (commit and commit["whole"]):
             return own.read()
         base = self.base.read(name)
-        if not own.exists():
+        if commit is None:
             return base
         return base.unionByName(own.read().select(*base.columns))
 
@@ -60,8 +57,4 @@ class OperationalStore:
 
     def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's full contents (every snapshot) with ``rows``."""
-        table = self.table(name)
-        table.replace(rows)
-        if not table.fs.exists(self._detached_marker(name)):
-            table.fs.write_text(self._detached_marker(name), "rewritten\n")
-        return self.read(name)
+        return self.table(name).replace(rows, whole=True)

@@ -1,24 +1,22 @@
 """Stored tables: Parquet directories with a declared schema.
 
-A table lives at one path.  Its rows are Parquet files inside ``batch=<id>``
-sub-directories and its declared schema is kept in ``_schema-<n>.json``
-files next to them, the highest ``n`` being current (Spark's file listing
-skips names starting with ``_``).  Reading always
-applies the declared schema, so a column added to the schema reads as NULL
-in older files without rewriting them.
+A table lives at one path.  Each complete set of rows, a state, has a
+sub-folder of its own with Parquet files inside ``batch=<id>`` folders.
+Numbered ``_commit-<n>.json`` files beside the states name the state and the
+schema that hold from then on; the highest ``n`` is current.  Reading always
+applies the declared schema, so a column added to it reads as NULL in older
+files without rewriting them.
 
 Writes never expose a half-written table:
 
-* ``replace`` / ``reload`` write the complete new state to a sibling
-  directory and swap it in with two renames; the previous state stays
-  readable until the new one is complete.
+* ``replace`` / ``reload`` write a new state and then make it current with
+  one commit file.  A write that stops before that leaves an unread folder.
 * ``append`` writes a new batch under a hidden ``_staging`` name inside the
-  table and renames it into place when the write has finished; an
-  interrupted append leaves only an ignored ``_staging`` directory.
+  current state and renames it into place when the write has finished.
 
-One writer per table is assumed.  The library only deletes what the same
-process wrote: a previous state that came from elsewhere is kept beside the
-table under a ``.__prev_`` name rather than removed.
+Readers never change anything.  One writer per table is assumed.  The state
+before the current one stays for readers that have it open; earlier ones are
+removed if this process wrote them, and kept otherwise.
 """
 
 from __future__ import annotations
@@ -32,11 +30,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SCHEMA_PREFIX = "_schema-"
+COMMIT_PREFIX = "_commit-"
 BATCH_COL = "batch"
 
-# Table paths whose current contents this process wrote itself.
-_WRITTEN_HERE: set[str] = set()
+# State folders that this process wrote, oldest first, per table path.
+_WRITTEN_HERE: dict[str, list[str]] = {}
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -81,8 +79,8 @@ class FileSystem:
 
     def latest_versioned(self, folder: str, prefix: str) -> str | None:
         """The highest-numbered ``<prefix><n>.json`` file in a folder, if any."""
-        names = sorted(n for n in self.list_names(folder) if n.startswith(prefix) and n.endswith(".json"))
-        return f"{folder}/{names[-1]}" if names else None
+        names = [n for n in self.list_names(folder) if n.startswith(prefix) and n.endswith(".json")]
+        return f"{folder}/{max(names, key=lambda n: int(n[len(prefix):-5]))}" if names else None
 
     def write_next_version(self, folder: str, prefix: str, text: str) -> str:
         """Add ``<prefix><n+1>.json``; earlier versions stay as they are."""
@@ -152,61 +150,39 @@ class Table:
         self.path = path.rstrip("/")
         self.fs = FileSystem(spark, self.path)
         self.last_write_rows: int | None = None
-        self.recover()
 
     # -- metadata -------------------------------------------------------
-    def _siblings(self) -> list[str]:
-        parent, name = self.path.rsplit("/", 1)
-        return [n for n in self.fs.list_names(parent) if n.startswith(f"{name}.__")]
+    def commit(self) -> dict | None:
+        """The current state's folder, schema and whether it stands for the whole store; None without a table."""
+        current = self.fs.latest_versioned(self.path, COMMIT_PREFIX)
+        return json.loads(self.fs.read_text(current)) if current else None
 
-    def recover(self) -> None:
-        """Finish a swap that stopped between its two renames.
-
-        When the table is missing, the newest complete ``.__next_`` state is
-        moved into place, else the ``.__prev_`` state is moved back.  Nothing
-        is deleted; leftovers of other runs stay beside the table, unread.
-        """
-        if self.fs.exists(self.path):
-            return
-        parent, name = self.path.rsplit("/", 1)
-        sibs = sorted(self._siblings(), reverse=True)
-        for prefix in (f"{name}.__next_", f"{name}.__prev_"):
-            for sib in sibs:
-                full = f"{parent}/{sib}"
-                if sib.startswith(prefix) and self.fs.latest_versioned(full, SCHEMA_PREFIX):
-                    self.fs.rename(full, self.path)
-                    return
+    def _make_current(self, state: str, schema: T.StructType, whole: bool) -> None:
+        record = {"state": state, "schema": schema.jsonValue(), "whole": whole}
+        self.fs.write_next_version(self.path, COMMIT_PREFIX, json.dumps(record))
 
     def exists(self) -> bool:
-        return self.fs.latest_versioned(self.path, SCHEMA_PREFIX) is not None
+        return self.fs.latest_versioned(self.path, COMMIT_PREFIX) is not None
 
     @property
     def schema(self) -> T.StructType:
-        current = self.fs.latest_versioned(self.path, SCHEMA_PREFIX)
-        return T.StructType.fromJson(json.loads(self.fs.read_text(current)))
-
-    def _write_schema(self, path: str, schema: T.StructType) -> None:
-        self.fs.write_next_version(path, SCHEMA_PREFIX, json.dumps(schema.jsonValue()))
+        return T.StructType.fromJson(self.commit()["schema"])
 
     # -- reading --------------------------------------------------------
     def read(self) -> DataFrame:
-        schema = self.schema
+        commit = self.commit()
+        schema, folder = T.StructType.fromJson(commit["schema"]), f"{self.path}/{commit['state']}"
         with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.StringType())])
-        names = [n for n in self.fs.list_names(self.path) if n.startswith(f"{BATCH_COL}=")]
+        names = [n for n in self.fs.list_names(folder) if n.startswith(f"{BATCH_COL}=")]
         if not names:
             return self.spark.createDataFrame([], schema)
         return (
             self.spark.read.schema(with_batch)
-            .option("basePath", self.path)
-            .parquet(*[f"{self.path}/{n}" for n in names])
+            .option("basePath", folder)
+            .parquet(*[f"{folder}/{n}" for n in names])
             .select(*[f.name for f in schema.fields])
         )
 
-    def batches(self) -> list[str]:
-        return sorted(
-            n.split("=", 1)[1] for n in self.fs.list_names(self.path) if n.startswith(f"{BATCH_COL}=")
-        )
-
     # -- writing --------------------------------------------------------
     def _write_counted(self, df: DataFrame, path: str) -> None:
         """Write Parquet files, counting the rows on the way (no second pass)."""
@@ -214,36 +190,33 @@ class Table:
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         self.last_write_rows = int(seen.get["rows"])
 
-    def _swap_in(self, df: DataFrame, schema: T.StructType) -> None:
-        token = uuid.uuid4().hex
-        nxt = f"{self.path}.__next_{token}"
-        self._write_counted(df, f"{nxt}/{BATCH_COL}={_batch_id()}")
-        self._write_schema(nxt, schema)
-        prev = f"{self.path}.__prev_{token}"
-        had_old = self.fs.exists(self.path)
-        if had_old:
-            self.fs.rename(self.path, prev)
-        self.fs.rename(nxt, self.path)
-        if had_old and self.path in _WRITTEN_HERE:
-            self.fs.delete(prev)
-        _WRITTEN_HERE.add(self.path)
-
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Drop and recreate the table with the incoming rows' schema."""
-        self._swap_in(df, df.schema)
+    def _write_state(self, df: DataFrame, schema: T.StructType, whole: bool) -> None:
+        batch = _batch_id()
+        state = f"state-{batch}"
+        self._write_counted(df, f"{self.path}/{state}/{BATCH_COL}={batch}")
+        self._make_current(state, schema, whole)
+        own = _WRITTEN_HERE.setdefault(self.path, [])
+        own.append(state)
+        while len(own) > 2:
+            self.fs.delete(f"{self.path}/{own.pop(0)}")
+
+    def replace(self, df: DataFrame, whole: bool = False) -> DataFrame:
+        """Recreate the table with the incoming rows' schema; ``whole`` rows replace an underlying store too."""
+        self._write_state(df, df.schema, whole)
         return self.read()
 
     def reload(self, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
         """Replace the rows, keeping the declared schema (cast by column name)."""
-        declared = schema or (self.schema if self.exists() else df.schema)
-        self._swap_in(conform(df, declared), declared)
+        commit = self.commit()
+        declared = schema or (T.StructType.fromJson(commit["schema"]) if commit else df.schema)
+        self._write_state(conform(df, declared), declared, bool(commit and commit["whole"]))
         return self.read()
 
     def create(self, schema: T.StructType) -> None:
-        """Create an empty table with a declared schema."""
-        self.fs.mkdirs(self.path)
-        self._write_schema(self.path, schema)
-        _WRITTEN_HERE.add(self.path)
+        """Make the table an empty one with a declared schema."""
+        state = f"state-{_batch_id()}"
+        self.fs.mkdirs(f"{self.path}/{state}")
+        self._make_current(state, schema, False)
 
     def append(self, df: DataFrame, defaults: dict | None = None) -> str:
         """Append rows by column name; a missing table is created. Returns the batch id.
@@ -255,23 +228,18 @@ class Table:
             self.create(df.schema)
         rows = conform(df, self.schema, defaults=defaults)
         batch = _batch_id()
-        staging = f"{self.path}/_staging_{batch}"
+        folder = f"{self.path}/{self.commit()['state']}"
+        staging = f"{folder}/_staging_{batch}"
         self._write_counted(rows, staging)
-        self.fs.rename(staging, f"{self.path}/{BATCH_COL}={batch}")
+        self.fs.rename(staging, f"{folder}/{BATCH_COL}={batch}")
         return batch
 
     def add_columns(self, fields: Iterable[T.StructField]) -> list[str]:
         """Add columns that are absent; rows already stored read NULL there."""
-        schema = self.schema
+        commit = self.commit()
+        schema = T.StructType.fromJson(commit["schema"])
         have = {f.name.lower() for f in schema.fields}
         added = [f for f in fields if f.name.lower() not in have]
         if added:
-            self._write_schema(self.path, T.StructType([*schema.fields, *added]))
+            self._make_current(commit["state"], T.StructType([*schema.fields, *added]), commit["whole"])
         return [f.name for f in added]
-
-    def drop(self) -> None:
-        """Remove the table, which must have been written by this process."""
-        if self.path not in _WRITTEN_HERE:
-            raise PermissionError(f"{self.path} was not written by this process")
-        self.fs.delete(self.path)
-        _WRITTEN_HERE.discard(self.path)

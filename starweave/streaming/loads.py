@@ -1,7 +1,7 @@
 """Continuous loads with Structured Streaming.
 
 Sources are streaming DataFrames over landing folders where each load of a
-snapshot log arrives as its own file.  Sinks are file sinks or
+snapshot log arrives whole, as a folder of any number of files (``land_load``).  Sinks are file sinks or
 ``foreachBatch`` writers with a checkpoint location, so a restarted query
 resumes from its last committed batch and emits nothing twice.
 """
@@ -26,13 +26,21 @@ from ..sources.tables import FileSystem
 from .revenue_state import DELTA_COLUMNS, INVOICE_BLOCK, revenue_state_step
 
 
-def read_landing(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over a landing folder of Parquet files, oldest first, a few files per batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def land_load(rows: DataFrame, landing: str, name: str) -> None:
+    """Add one load to a landing folder; it is written aside and appears whole, by one rename."""
+    aside = f"{landing}/_{name}"
+    rows.write.parquet(aside)
+    FileSystem(rows.sparkSession, landing).rename(aside, f"{landing}/{name}")
+
+
+def read_landing(
+    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream over a landing folder's loads, oldest first; a batch takes all that has landed by default."""
+    stream = spark.readStream.schema(schema)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(path)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -97,7 +105,8 @@ def store_sales_stream(
     """One sale per store line once its invoice is known; first arrivals win.
 
     Each id keeps the first row that arrives (later corrections are ignored)
-    by streaming de-duplication; lines and invoices meet in a stream-stream
+    by streaming de-duplication.  Which of two loads in one batch comes first
+    is not defined, so read both inputs one file per batch; lines and invoices meet in a stream-stream
     join that waits for whichever side comes later.  Known tracks and
     customers are static lookups.
     """
@@ -163,7 +172,8 @@ def revenue_events(lines: DataFrame, invoices: DataFrame) -> DataFrame:
         F.lit("invoice").alias("kind"),
         F.col(model.STAMP).alias("stamp"),
         F.to_date(parse_timestamp("invoice_date")).alias("sale_date"),
-        F.lit(None).cast("bigint").alias("invoice_line_id"),
+        # Never read, but a NULL would turn the state function's whole id column into floats.
+        F.lit(0).cast("bigint").alias("invoice_line_id"),
         F.lit(None).cast("int").alias("quantity"),
         F.lit(None).cast("decimal(38,2)").alias("amount"),
     )

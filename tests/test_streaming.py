@@ -3,6 +3,12 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from starweave.jobs.history import replayed_history
+from starweave.plans.warehouse import Warehouse
+from starweave.sources.ods import SourceDir
 from starweave.streaming import loads as streams
 
 L1, L2, L3 = dt.datetime(2024, 1, 15, 2), dt.datetime(2024, 4, 15, 2), dt.datetime(2024, 7, 15, 2)
@@ -30,8 +36,8 @@ INVOICES = {
 
 def test_daily_revenue_applies_corrections_and_late_rows(spark, workdir):
     for i, stamp in enumerate((L1, L2, L3), start=1):
-        spark.createDataFrame(LINES[stamp], LINE_SCHEMA).coalesce(1).write.parquet(f"{workdir}/lines/load-{i}")
-        spark.createDataFrame(INVOICES[stamp], INVOICE_SCHEMA).coalesce(1).write.parquet(f"{workdir}/invoices/load-{i}")
+        streams.land_load(spark.createDataFrame(LINES[stamp], LINE_SCHEMA), f"{workdir}/lines", f"load-{i}")
+        streams.land_load(spark.createDataFrame(INVOICES[stamp], INVOICE_SCHEMA), f"{workdir}/invoices", f"load-{i}")
     lines = streams.read_landing(spark, f"{workdir}/lines/*", spark.createDataFrame([], LINE_SCHEMA).schema)
     invoices = streams.read_landing(spark, f"{workdir}/invoices/*", spark.createDataFrame([], INVOICE_SCHEMA).schema)
     deltas = streams.revenue_deltas(streams.revenue_events(lines, invoices))
@@ -45,3 +51,37 @@ def test_daily_revenue_applies_corrections_and_late_rows(spark, workdir):
         ("web", dt.date(2024, 1, 6)): (1, 1, Decimal("0.99")),
         ("web", dt.date(2024, 1, 7)): (1, None, None),
     }
+
+
+def test_line_ids_above_two_to_the_53_stay_apart(spark, workdir):
+    big = 2**53
+    lines = [(big + i, "web", 10, 1, Decimal("1.00"), 1, L1) for i in range(3)]
+    streams.land_load(spark.createDataFrame(lines, LINE_SCHEMA), f"{workdir}/lines", "load-1")
+    streams.land_load(spark.createDataFrame(INVOICES[L1], INVOICE_SCHEMA), f"{workdir}/invoices", "load-1")
+    read = [
+        streams.read_landing(spark, f"{workdir}/{name}/*", spark.createDataFrame([], schema).schema)
+        for name, schema in (("lines", LINE_SCHEMA), ("invoices", INVOICE_SCHEMA))
+    ]
+    deltas = streams.revenue_deltas(streams.revenue_events(*read))
+    streams.run_to_end(streams.write_append(deltas, f"{workdir}/deltas", f"{workdir}/checkpoint"))
+    (row,) = streams.daily_revenue(spark.read.parquet(f"{workdir}/deltas")).collect()
+    assert (row.lines, row.revenue) == (3, Decimal("3.00"))
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_track_dimension_takes_every_file_of_a_load(spark, workdir, smallest, files):
+    source = SourceDir(spark, smallest)
+    tracks = source.read("track")
+    stamps = sorted(r[0] for r in tracks.select("date_integration").distinct().collect())
+    first, second = stamps[:2], stamps[2:]
+    for part in (first, second):  # the second part lands after the stream has stopped
+        for stamp in part:
+            rows = tracks.where(F.col("date_integration") == F.lit(str(stamp)).cast("timestamp_ntz")).repartition(files)
+            streams.land_load(rows, f"{workdir}/track", f"load-{stamps.index(stamp)}")
+        stream = streams.read_landing(spark, f"{workdir}/track/*", tracks.schema)
+        root, checkpoint = f"{workdir}/warehouse", f"{workdir}/checkpoint"
+        streams.run_to_end(streams.maintain_track_dimension(stream, spark, root, source.read, checkpoint))
+    versions = Warehouse(spark, f"{workdir}/warehouse").read("dim_track")
+    assert versions.select("nk_track_id").distinct().count() == tracks.select("track_id").distinct().count()
+    replayed = replayed_history(spark, smallest)
+    assert sorted(map(str, versions.collect())) == sorted(map(str, replayed.select(*versions.columns).collect()))

@@ -1,4 +1,4 @@
-"""Stored tables: replace, reload, append by name, added columns and interrupted swaps."""
+"""Stored tables: replace, reload, append by name, added columns and stopped writes."""
 
 from decimal import Decimal
 
@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from starweave.plans import layers
 from starweave.plans.warehouse import TABLE_SCHEMAS, Warehouse
+from starweave.sources.ods import OperationalStore, SourceDir
 from starweave.sources.tables import Table
 
 
@@ -60,13 +61,41 @@ def test_failed_write_leaves_old_rows_readable(spark, workdir):
     assert [r.id for r in Table(spark, f"{workdir}/t").read().collect()] == [1]
 
 
-def test_swap_stopped_between_renames_is_finished_on_next_open(spark, workdir):
+def test_stopped_writes_never_become_current(spark, workdir, monkeypatch):
     table = Table(spark, f"{workdir}/t")
     table.replace(spark.createDataFrame([(1,)], "id bigint"))
-    # Stop after the old state was moved aside, before the new one moved in.
-    table.fs.rename(table.path, f"{table.path}.__prev_test")
-    reopened = Table(spark, f"{workdir}/t")
-    assert [r.id for r in reopened.read().collect()] == [1]
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Table, "_make_current", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
+        for value in (2, 3):
+            with pytest.raises(KeyboardInterrupt):
+                table.replace(spark.createDataFrame([(value,)], "id bigint"))
+            assert [r.id for r in Table(spark, f"{workdir}/t").read().collect()] == [1]
+    assert [r.id for r in table.replace(spark.createDataFrame([(4,)], "id bigint")).collect()] == [4]
+
+
+def test_a_reader_keeps_its_state_while_the_table_is_replaced(spark, workdir):
+    table = Table(spark, f"{workdir}/t")
+    opened = table.replace(spark.createDataFrame([(1,)], "id bigint"))
+    table.replace(spark.createDataFrame([(2,)], "id bigint"))
+    assert [r.id for r in opened.collect()] == [1]
+    assert [r.id for r in table.read().collect()] == [2]
+
+
+def test_the_newest_commit_is_found_by_number(spark, workdir):
+    table = Table(spark, f"{workdir}/t")
+    table.fs.write_text(f"{workdir}/_c-99999.json", "old")
+    table.fs.write_next_version(workdir, "_c-", "new")
+    assert table.fs.read_text(table.fs.latest_versioned(workdir, "_c-")) == "new"
+
+
+def test_a_rewritten_log_replaces_the_store_below_it_at_once(spark, workdir):
+    spark.createDataFrame([(1, 5)], "id bigint, price int").write.parquet(f"{workdir}/base/track.parquet")
+    store = OperationalStore(spark, f"{workdir}/ods", base=SourceDir(spark, f"{workdir}/base"))
+    store.append("track", spark.createDataFrame([(2, 5)], "id bigint, price int"))
+    assert store.read("track").count() == 2
+    store.rewrite("track", store.read("track").withColumn("price", F.lit(4)))
+    store.append("track", spark.createDataFrame([(3, 4)], "id bigint, price int"))
+    assert sorted(map(tuple, store.read("track").collect())) == [(1, 4), (2, 4), (3, 4)]
 
 
 def test_warehouse_tables_are_created_empty_with_declared_schemas(spark, workdir):
@@ -94,3 +123,19 @@ def test_strict_store_staging_refuses_to_write(spark, workdir):
     with pytest.raises(layers.StagingRulesBroken):
         layers.stage_store_sources(invoices, lines, spark, f"{workdir}/staging", strict=True)
     assert not Table(spark, f"{workdir}/staging/invoice").exists()
+
+
+def test_quarantined_store_rows_are_whole_and_can_be_staged_after_repair(spark, workdir, smallest):
+    source = SourceDir(spark, smallest)
+    invoices, lines = source.read("invoice"), source.read("invoice_line")
+    staged = layers.stage_store_sources(invoices, lines, spark, f"{workdir}/staging")
+    latest = invoices.where("source_system = 'store'").select("invoice_id").distinct().count()
+    assert staged.counts["staged_invoices"] + staged.counts["quarantined_invoices"] == latest
+    bad = staged.quarantined_invoices
+    assert bad.count() > 0 and set(invoices.columns) < set(bad.columns)
+    repaired = bad.drop("broken_rules").withColumns(
+        {"invoice_date": F.lit("2024-01-05 10:00:00"), "customer_id": F.lit(1).cast("bigint"), "total": F.lit(1).cast("decimal(10,2)")}
+        | {c: F.lit("x") for c in invoices.columns if c.startswith("billing_")}
+    )
+    again = layers.stage_store_sources(repaired.select(*invoices.columns), lines, spark, f"{workdir}/repaired")
+    assert again.counts["staged_invoices"] == bad.count() and again.counts["quarantined_invoices"] == 0
