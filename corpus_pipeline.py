@@ -18,13 +18,14 @@ from starweave.llm.packing import pack_documents
 from starweave.llm.queries import END_ID, SEQUENCE_LENGTH, tokenizer_file
 from starweave.llm.secret_scan import redact_secrets
 from starweave.llm.simhash import drop_near_duplicates
+from starweave.llm.text import in_small_batches
 from starweave.session import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: those without text or without a letter."""
     model = spark.sparkContext.broadcast(fit_language_model(docs))
-    return docs.where(language_of(F.col("text"), model)["lang"] != UNDETERMINED)
+    return in_small_batches(docs).where(language_of(F.col("text"), model)["lang"] != UNDETERMINED)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of every secret; the documents stay."""
-    clean = docs.withColumn("text", redact_secrets(F.col("text")))
+    clean = in_small_batches(docs).withColumn("text", redact_secrets(F.col("text")))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

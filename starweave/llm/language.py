@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-MODEL_TEXTS = 20_000
+MODEL_TEXTS = 10_000
 MODEL_ENTRIES = 200_000
 LONGEST_GRAM = 5
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -68,38 +68,36 @@ def fit_language_model(labelled: DataFrame) -> dict[str, object]:
         for row in part.orderBy(F.desc("n"), "entry", "lang").limit(half).collect()
     ]
     languages = sorted({row["lang"] for row in rows})
-    counts: dict[str, np.ndarray] = {}
+    numbers = {entry: i for i, entry in enumerate(dict.fromkeys(row["entry"] for row in rows))}
+    counts = np.zeros((len(numbers), len(languages)))
     for row in rows:
-        counts.setdefault(row["entry"], np.zeros(len(languages)))[languages.index(row["lang"])] = row["n"]
-    sums: dict[str, np.ndarray] = {}
-    for entry, n in counts.items():
-        kind = entry[0] if entry[0].isdigit() else ""
-        sums[kind] = sums.get(kind, 0) + n
-    logs = {
-        entry: np.log((n + 0.5) / (sums[entry[0] if entry[0].isdigit() else ""] + 0.5 * len(counts)))
-        for entry, n in counts.items()
-    }
-    return {"languages": languages, "logs": logs}
+        counts[numbers[row["entry"]], languages.index(row["lang"])] = row["n"]
+    # Frequencies are relative to the entries of the same kind: words, or n-grams of one length.
+    kinds = np.array([int(entry[0]) if entry[0].isdigit() else 0 for entry in numbers], np.int64)
+    totals = np.zeros((LONGEST_GRAM + 1, len(languages)))
+    np.add.at(totals, kinds, counts)
+    logs = np.log((counts + 0.5) / (totals[kinds] + 0.5 * len(counts)))
+    return {"languages": languages, "numbers": numbers, "logs": logs.astype(np.float32)}
 
 
 class WordScores(dict):
     """Maps a word to its row in ``table``, the log frequencies per language; unseen words back off."""
 
-    def __init__(self, model: dict[str, object], kept: int = 300_000):
+    def __init__(self, model: dict[str, object], kept: int = 150_000):
         super().__init__()
-        self._logs, self._kept = model["logs"], kept
+        self._numbers, self._logs, self._kept = model["numbers"], model["logs"], kept
         self.table = np.zeros((1024, len(model["languages"])), np.float32)
         self._used = 0
 
     def _score(self, word: str) -> np.ndarray:
-        if (known := self._logs.get(word)) is not None:
-            return known
+        if (known := self._numbers.get(word)) is not None:
+            return self._logs[known]
         framed = f"<{word}>"
         for size in range(min(LONGEST_GRAM, len(framed)), 0, -1):
-            grams = (f"{size}{framed[i : i + size]}" for i in range(len(framed) - size + 1))
-            found = [x for gram in grams if (x := self._logs.get(gram)) is not None]
+            grams = [f"{size}{framed[i : i + size]}" for i in range(len(framed) - size + 1)]
+            found = [number for gram in grams if (number := self._numbers.get(gram)) is not None]
             if found:
-                return np.mean(found, axis=0)
+                return self._logs[found].sum(axis=0) / len(found)
         return np.zeros(self.table.shape[1])
 
     def __missing__(self, word: str) -> int:

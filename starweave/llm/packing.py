@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.llm.text import in_small_batches
 from starweave.llm.tokens import encoder_of, ship_tokenizer
 
 SHARD = 10_000
@@ -73,7 +74,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return documents.select("doc_id", "text").mapInArrow(cut, schema)
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, documents: int) -> DataFrame:

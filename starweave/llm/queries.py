@@ -20,6 +20,7 @@ from starweave.llm.page_text import extract_main_text
 from starweave.llm.perspectives import rotate_perspectives
 from starweave.llm.secret_scan import find_secrets
 from starweave.llm.simhash import near_duplicate_groups
+from starweave.llm.text import in_small_batches
 from starweave.llm.token_files import read_token_files, write_token_files
 from starweave.llm.vector_search import top_k
 from starweave.session import new_run_dir
@@ -34,7 +35,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{table}.parquet")
+    return in_small_batches(spark.read.parquet(f"{folder}/{table}.parquet"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

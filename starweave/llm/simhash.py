@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starweave.llm.components import connected_components
+from starweave.llm.text import in_small_batches
 
 TILE = 16_384
 _COMPARED_AT_ONCE = 1 << 16
@@ -138,7 +139,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int, radius: int) -> Da
 
     A group is named after its smallest doc_id; ``root`` is its smallest fingerprint.
     """
-    prints = documents.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
+    prints = in_small_batches(documents).select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     links = close_links(distinct.select("fingerprint"), radius)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"\x20\x09-\x0D"
@@ -21,3 +21,12 @@ def word_count(text: Column | str) -> Column:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, also where inner functions read it per element."""
     return F.transform(F.array(value), use)[0]
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows; the session hands at most 1000 at a time to Python from now on.
+
+    Texts can be long, and a worker holds a batch of them several times over.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return texts

@@ -23,6 +23,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starweave.llm.text import in_small_batches
 from starweave.llm.tokens import encoder_of, ship_tokenizer
 
 BLOCK = 256
@@ -134,7 +135,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """Encode every document's text and write the ids to a new folder, in ``doc_id`` order."""
     definition = ship_tokenizer(documents.sparkSession, tokenizer)
     (
-        documents.select("doc_id", "text")
+        in_small_batches(documents)
+        .select("doc_id", "text")
         .repartitionByRange(F.col("doc_id").asc_nulls_first())
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), F.col("text").asc_nulls_first())
         .mapInArrow(lambda batches: _pages(definition, end_id, batches), PAGE_SCHEMA)
