@@ -16,8 +16,8 @@ alphabetically first language.
 
 from __future__ import annotations
 
-import functools
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -127,18 +127,16 @@ def classify(text: str | None, languages: list[str], scores: WordScores) -> tupl
     return languages[int(mean.argmax())], float(1 / share.sum())
 
 
-@functools.lru_cache(maxsize=1)
-def _word_scores(model: Broadcast) -> tuple[list[str], WordScores]:
-    """The worker's scores for a model, kept between batches."""
-    return model.value["languages"], WordScores(model.value)
-
-
 def language_of(text: Column, model: Broadcast) -> Column:
-    """A struct (lang, score) for a text column; ``model`` holds what ``fit_language_model`` returns."""
+    """A struct (lang, score) for a text column; ``model`` holds what ``fit_language_model`` returns.
+
+    A worker holds the model and the scores of words only while a task runs.
+    """
 
     @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        languages, scores = _word_scores(model)
-        return pd.DataFrame([classify(t, languages, scores) for t in texts], columns=["lang", "score"])
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        languages, scores = model.value["languages"], WordScores(model.value)
+        for texts in batches:
+            yield pd.DataFrame([classify(t, languages, scores) for t in texts], columns=["lang", "score"])
 
     return predict(text)
