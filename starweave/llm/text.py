@@ -24,9 +24,10 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def in_small_batches(texts: DataFrame) -> DataFrame:
-    """The same rows; the session hands at most 1000 at a time to Python from now on.
+    """The same rows; from now on the session hands Python at most 1000 rows or about 16 MB at a time.
 
     Texts can be long, and a worker holds a batch of them several times over.
     """
     texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
     return texts
