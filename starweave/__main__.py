@@ -18,6 +18,7 @@ import datetime as dt
 import json
 
 from .jobs.loads import replay_track_history
+from .plans import model
 from .plans.warehouse import Warehouse, store_inputs_from_ods
 from .session import apply_runtime_settings, build_session, shared_dir
 from .sources.ods import SourceDir
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         reports = warehouse.refresh(source, args.run_date)
     elif args.command == "store":
-        invoices, sale_lines = store_inputs_from_ods(source)
+        invoices, sale_lines = store_inputs_from_ods(source, warehouse.loaded_lines(model.CHANNEL_NAMES[model.STORE]))
         reports = warehouse.integrate_store(invoices, sale_lines)
     else:
         reports = replay_track_history(spark, source.read, warehouse)

@@ -180,12 +180,20 @@ class Warehouse:
     def add_dates(self, timestamps: DataFrame, ts_col: str = "invoice_ts") -> LoadReport:
         """Append dates the dimension lacks; dates already present keep their row."""
         rows = dims.date_rows(timestamps, ts_col)
-        missing = rows.join(self.read("dim_date").select("InvoiceDate"), "InvoiceDate", "left_anti")
+        missing = rows.join(self.read("dim_date").select("InvoiceDate"), "InvoiceDate", "left_anti").checkpoint()
         added = missing.count()
         if added:
             self.table("dim_date").append(missing)
         return LoadReport("dim_date", {"added": added})
 
+    def loaded_lines(self, channel_name: str) -> DataFrame:
+        """The ids of a channel's lines that are facts already, as ``invoice_line_id``."""
+        sales = self.read("sales")
+        if "canal_vente" not in sales.columns:  # an older table, from before there were channels
+            return sales.limit(0).select(F.col("nk_invoice_line_id").alias("invoice_line_id"))
+        own = sales.where(F.col("canal_vente") == channel_name)
+        return own.select(F.col("nk_invoice_line_id").alias("invoice_line_id"))
+
     def append_channel_sales(self, sale_lines: DataFrame, channel_name: str) -> LoadReport:
         """Append lines not yet loaded for ``channel_name``; orphans are counted and dropped.
 
@@ -195,12 +203,9 @@ class Warehouse:
         """
         self.ensure_sales_columns()
         existing = self.read("sales")
-        loaded = existing.where(F.col("canal_vente") == channel_name).select(
-            F.col("nk_invoice_line_id").alias("invoice_line_id")
-        )
         candidates = sale_lines.where(
             F.col("invoice_ts").isNotNull() & F.col("quantity").isNotNull()
-        ).join(loaded, "invoice_line_id", "left_anti")
+        ).join(self.loaded_lines(channel_name), "invoice_line_id", "left_anti")
         checked = fx.attach_keys(
             candidates,
             fx.track_key_map(self.read("dim_track")),
@@ -240,8 +245,19 @@ class Warehouse:
         ]
 
 
-def store_inputs_from_ods(source) -> tuple[DataFrame, DataFrame]:
-    """Store invoices and sale lines read from the operational snapshot logs."""
+def store_inputs_from_ods(source, loaded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store invoices and sale lines read from the operational snapshot logs.
+
+    With ``loaded``, the line ids that are facts already, only other lines
+    are returned.  They are found from the id columns alone, so the whole
+    rows of the log's loaded lines and their invoices are never sorted or joined.
+    """
     invoices = fx.channel_rows(source.read("invoice"), model.STORE)
     lines = fx.channel_rows(source.read("invoice_line"), model.STORE)
-    return dims.with_invoice_ts(invoices), fx.parsed_sale_lines(lines, invoices)
+    dated = dims.with_invoice_ts(invoices)
+    if loaded is not None:
+        new = lines.select("invoice_line_id", "invoice_id").distinct().join(loaded, "invoice_line_id", "left_anti")
+        new = new.checkpoint()
+        lines = lines.join(new.select("invoice_line_id").distinct(), "invoice_line_id", "left_semi")
+        invoices = invoices.join(new.select("invoice_id").distinct(), "invoice_id", "left_semi")
+    return dated, fx.parsed_sale_lines(lines, invoices)

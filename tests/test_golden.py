@@ -141,6 +141,10 @@ def test_refresh_price_change_and_store_integration(spark, workdir, store):
 
     again = warehouse.integrate_store(invoices, sale_lines)[1].counts
     assert (again["candidates"], again["orphans"], again["inserted"]) == (1, 1, 0)
+    # Leaving out loaded lines before their rows are read changes nothing: the orphan is still retried.
+    fresh = store_inputs_from_ods(store, warehouse.loaded_lines("magasin"))
+    assert [r.invoice_line_id for r in fresh[1].collect()] == [2]
+    assert warehouse.integrate_store(*fresh)[1].counts == again
 
     warehouse.refresh(store, dt.date(2024, 3, 1))
     assert len(facts(warehouse)) == 3 and warehouse.read("dim_date").count() == 2
