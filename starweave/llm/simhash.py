@@ -135,11 +135,14 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int, radius: int) -> DataFrame:
-    """(doc_id, fingerprint, component_id, root) per document.
+    """(doc_id, text_hash, fingerprint, component_id, root) per document.
 
     A group is named after its smallest doc_id; ``root`` is its smallest fingerprint.
     """
-    prints = in_small_batches(documents).select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
+    prints = in_small_batches(documents).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle).alias("fingerprint")
+    )
+    prints = prints.checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     links = close_links(distinct.select("fingerprint"), radius)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
@@ -150,22 +153,24 @@ def near_duplicate_groups(documents: DataFrame, shingle: int, radius: int) -> Da
     )
     names = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     named = groups.join(names, "root").select("fingerprint", "component_id", "root")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+    return prints.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int, radius: int) -> DataFrame:
     """One whole document of each group: the one with its smallest doc_id (NULL last).
 
-    Of rows that repeat that doc_id and its fingerprint, the first in the order of their columns stays.
+    If several texts have that doc_id, the one with the smallest hash stays; of
+    rows that repeat both, the first in the order of their columns.
     """
     groups = near_duplicate_groups(documents, shingle, radius)
-    members = groups.groupBy("root", "doc_id", "fingerprint").agg(F.count(F.lit(1)).alias("copies"))
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "fingerprint", "copies"))
+    members = groups.groupBy("root", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", "copies"))
     kept = members.groupBy("root").agg(first.alias("first")).select("first.*").checkpoint()
-    rows = documents.withColumn("__print", fingerprint(F.col("text"), shingle))
-    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["__print"] == kept["fingerprint"])
-    single = rows.join(kept.where("copies = 1"), same, "left_semi").drop("__print")
+    # Rows are found again by a hash of their text, which costs less than a second fingerprint.
+    rows = documents.withColumn("__hash", F.xxhash64("text"))
+    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["__hash"] == kept["text_hash"])
+    single = rows.join(kept.where("copies = 1"), same, "left_semi").drop("__hash")
     if kept.where("copies > 1").isEmpty():
         return single
-    repeated = rows.join(kept.where("copies > 1"), same, "left_semi").groupBy("doc_id", "__print")
+    repeated = rows.join(kept.where("copies > 1"), same, "left_semi").groupBy("doc_id", "__hash")
     return single.unionByName(repeated.agg(F.min(F.struct(*documents.columns)).alias("row")).select("row.*"))
