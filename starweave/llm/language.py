@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,6 @@ MODEL_TEXTS = 10_000
 MODEL_ENTRIES = 200_000
 LONGEST_GRAM = 5
 _WORDS = re.compile(r"[^\W\d_]+")
-_LONGEST_KEPT = 40
 
 
 def fit_language_model(labelled: DataFrame) -> dict[str, object]:
@@ -80,41 +80,50 @@ def fit_language_model(labelled: DataFrame) -> dict[str, object]:
     return {"languages": languages, "numbers": numbers, "logs": logs.astype(np.float32)}
 
 
-class WordScores(dict):
-    """Maps a word to its row in ``table``, the log frequencies per language; unseen words back off."""
+class WordScores:
+    """The words met so far with their log frequencies per language; unseen words back off to n-grams."""
 
     def __init__(self, model: dict[str, object], kept: int = 150_000):
-        super().__init__()
-        self._numbers, self._logs, self._kept = model["numbers"], model["logs"], kept
-        self.table = np.zeros((1024, len(model["languages"])), np.float32)
-        self._used = 0
-
-    def _score(self, word: str) -> np.ndarray:
-        if (known := self._numbers.get(word)) is not None:
-            return self._logs[known]
+        languages = len(model["languages"])
+        self._numbers, self._kept = model["numbers"], kept
+        # The last row is for words of which no n-gram is known.
+        self._logs = np.concatenate([model["logs"], np.zeros((1, languages), np.float32)])
+        self._rows: dict[str, int] = {}
+        self._table = np.zeros((1024, languages), np.float32)
+
+    def _entries(self, word: str) -> list[int]:
+        """The word's own entry, or else those of its longest known n-grams."""
+        number = self._numbers.get
+        if (known := number(word)) is not None:
+            return [known]
         framed = f"<{word}>"
         for size in range(min(LONGEST_GRAM, len(framed)), 0, -1):
             grams = [f"{size}{framed[i : i + size]}" for i in range(len(framed) - size + 1)]
-            found = [number for gram in grams if (number := self._numbers.get(gram)) is not None]
-            if found:
-                return self._logs[found].sum(axis=0) / len(found)
-        return np.zeros(self.table.shape[1])
-
-    def __missing__(self, word: str) -> int:
-        if self._used == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        row, self._used = self._used, self._used + 1
-        self.table[row] = self._score(word)
-        self[word] = row
-        return row
+            if found := [entry for entry in map(number, grams) if entry is not None]:
+                return found
+        return [len(self._logs) - 1]
+
+    def _learn(self, words: list[str]) -> None:
+        """Score new words, all at once."""
+        entries = list(map(self._entries, words))
+        counts = np.fromiter(map(len, entries), np.int64, len(entries))
+        found = np.fromiter(chain.from_iterable(entries), np.int64, int(counts.sum()))
+        scores = np.add.reduceat(self._logs[found], np.cumsum(counts) - counts) / counts[:, None]
+        used = len(self._rows)
+        if used + len(words) > len(self._table):
+            more = np.zeros((used + len(words), self._table.shape[1]), np.float32)
+            self._table = np.concatenate([self._table, more])
+        self._table[used : used + len(words)] = scores
+        self._rows.update(zip(words, range(used, used + len(words))))
 
     def total(self, words: list[str]) -> np.ndarray:
         """Sum of the words' scores per language."""
-        if self._used > self._kept:
-            self.clear()
-            self._used = 0
-        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return self.table[rows].sum(axis=0, dtype=np.float64)
+        if len(self._rows) > self._kept:
+            self._rows.clear()
+        if new := [word for word in dict.fromkeys(words) if word not in self._rows]:
+            self._learn(new)
+        rows = np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words))
+        return self._table[rows].sum(axis=0, dtype=np.float64)
 
 
 def classify(text: str | None, languages: list[str], scores: WordScores) -> tuple[str, float]:
