@@ -6,7 +6,9 @@ transition table is indexed by state and byte, so one pass over a text tells
 which rules match in it.  Bytes after which the automaton is always back at its
 start, such as a line break, cut the texts into stretches that no match
 crosses; the stretches are read side by side.  Only where a rule was seen does
-its expression run, to tell the exact span.
+its expression run, to tell the exact span.  A private key is seen by its first
+line; its span goes on through the END line or, if that is missing, through the
+lines of base64 that follow.
 
 Spans count code points, the end excluded.  Matches of one rule never overlap,
 the leftmost is taken; different rules may overlap.  A NULL text is an empty
@@ -37,11 +39,25 @@ RULES = {
     "jwt": (r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.", r"[A-Za-z0-9_-]", 10),
     "private_key": (r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY----", r"-", 1),
 }
+# What ends a private key or begins the next one, and the base64 of a key without an end: long runs, whatever
+# stands between them, and shorter ones that fill a line.
+_KEY_MARK = re.compile(rb"-----(BEGIN|END) (?:[A-Z]+ )*PRIVATE KEY-----+")
+_KEY_LINES = re.compile(
+    rb"(?:\s*(?:Proc-Type|DEK-Info):[^\n]*)*"
+    rb"(?:(?:[\s\"'>#*|,]|\\[nr])*+[A-Za-z0-9+/=]{20,}+"
+    rb"|(?:\s*\n|\\n)[\x20\t>#*|\"']*+[A-Za-z0-9+/=]++(?=[\x20\t\r\"',]*(?:\n|\\n|\Z)))*"
+)
 STRETCH = 2048
 # After a beginning this many characters are enough to look closer, which keeps the automaton small.
 _ENOUGH = 4
 
 
+def _key_end(data: bytes, start: int, end: int) -> int:
+    """Where the private key ends whose first line ends at ``start``, in a text up to ``end``."""
+    mark = _KEY_MARK.search(data, start, end)
+    return (mark if mark and mark[1] == b"END" else _KEY_LINES.match(data, start, end)).end()
+
+
 def _bytes_of(items: list, any_case: bool) -> frozenset[int]:
     """The bytes that a character or a set of an expression stands for."""
     found: set[int] = set()
@@ -194,8 +210,10 @@ class Scanner:
                 if seen[stretch] >> kind & 1:
                     for match in exact.finditer(joined, edges[stretch], edges[stretch + 1]):
                         if match.end() - match.start(1) >= least:
-                            text = int(np.searchsorted(ends, match.start(), side="right"))
-                            found[text].append((match.start() - begins[text], kind, match.end() - begins[text]))
+                            text, end = int(np.searchsorted(ends, match.start(), side="right")), match.end()
+                            if self.kinds[kind] == "private_key":
+                                end = _key_end(joined, end, int(ends[text]) - 1)
+                            found[text].append((match.start() - begins[text], kind, end - begins[text]))
         for text, spans in enumerate(found):
             if spans:
                 # Places in bytes become places in characters.

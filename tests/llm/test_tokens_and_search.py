@@ -171,3 +171,24 @@ def test_secrets_in_long_and_missing_texts(spark):
         [], [], [("access", 10_000, 10_024)], [("hex", 0, 30_000)], [("access", 2, 26)]
     ]
     assert frame.select(redact_secrets(F.col("text"))).collect()[-1][0] == "x [SECRET] y"
+
+
+# Keys made up for the test: their lines are no encoded key.
+def test_no_line_of_a_private_key_stays(spark):
+    lines = ["MadeUp+Key/" * 5 + "012345678", "x7" * 32, "Zz9/Short=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    key = "\n".join([begin, *lines])
+    texts = {
+        f"é before\n{key}\n{end}\nafter it": "é before\n[SECRET]\nafter it",
+        f"{key}\nno end line here": "[SECRET]\nno end line here",
+        key: "[SECRET]",
+        f"{key}\n\nnext\n{key}\n{end}.": "[SECRET]\n[SECRET].",
+        f"{key}\nand text\n{key}\n{end}.": "[SECRET]\nand text\n[SECRET].",
+        f'"{key}\n{end}\n"'.replace("\n", "\\n"): '"[SECRET]\\n"',
+        f'"{key}"'.replace("\n", "\\n"): '"[SECRET]"',
+        f"{begin}\r\nProc-Type: 4,ENCRYPTED\r\n\r\n" + "\r\n".join(lines) + "\r\nend of it": "[SECRET]\r\nend of it",
+        f"A file with {begin} in its first line": "A file with [SECRET] in its first line",
+    }
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert [r[0] for r in frame.select(redact_secrets(F.col("text"))).collect()] == list(texts.values())
+    assert SCANNER.scan([key + "\n" + end, "next text"]) == [[("private_key", 0, len(key) + 1 + len(end))], []]
