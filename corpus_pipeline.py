@@ -23,8 +23,14 @@ from starweave.session import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without text or without a letter."""
-    model = spark.sparkContext.broadcast(fit_language_model(docs))
+    """Drop documents in which no language can be told: those without text or without a letter.
+
+    Without labelled documents there is no language to compare with, and the letters alone decide.
+    """
+    model = fit_language_model(docs)
+    if not model["languages"]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    model = spark.sparkContext.broadcast(model)
     return in_small_batches(docs).where(language_of(F.col("text"), model)["lang"] != UNDETERMINED)
 
 

@@ -55,3 +55,11 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
 def test_no_documents_give_no_sequences(spark, workdir):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{workdir}/documents.parquet")
     assert run(spark, workdir).count() == 0
+
+
+def test_documents_without_any_label_stay(spark, workdir):
+    unlabelled = spark.createDataFrame(rows(), SCHEMA).withColumn("lang", F.lit(None).cast("string"))
+    unlabelled.write.parquet(f"{workdir}/documents.parquet")
+    kept = dict(STAGES)["language"](spark, spark.read.parquet(f"{workdir}/documents.parquet"), workdir)
+    assert sorted(row["doc_id"] for row in kept.collect()) == [1, 2, 3, 3, 4, 5]
+    assert run(spark, workdir).count() > 0
