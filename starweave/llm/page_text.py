@@ -1,8 +1,10 @@
 """Main text of web pages by the distribution of text over their lines.
 
 The markup is stripped to lines: each block of the page with text is one, and
-an empty one if the page itself marks it as something else than its article
-(navigation, forms, adverts, comments and the like).  Over sliding
+an empty one if the page itself marks it as something else than its article.
+Navigation, sidebars and comments are if there is other text; forms, adverts and the like only
+if they do not hold most of the page's text, and widgets if they are short or
+mostly links.  Over sliding
 windows of lines the lengths are summed.  The sum surges where the main text
 begins and falls to nothing where it ends; of these stretches the one with the
 most text is kept, and inside an article element every stretch is.
@@ -23,11 +25,14 @@ from pyspark.sql import functions as F
 
 WINDOW = 3
 
-# Elements that are never part of an article's text.
+# Elements without running text.
 _DROPPED = frozenset(
-    "head title script style noscript template nav footer aside form fieldset button select option datalist "
-    "textarea label iframe object svg canvas audio video map dialog menu".split()
+    "head title script style noscript template button select option datalist textarea label iframe object svg canvas "
+    "audio video map".split()
 )
+# Elements beside the article; those that come before it may have been left open.
+_BEFORE = frozenset("nav header menu".split())
+_BESIDE = _BEFORE | frozenset("footer aside dialog".split())
 # Elements that run on within a line.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark meter nobr output progress q "
@@ -35,66 +40,102 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
-# Words in class or id names that mark a block as something else than the article.
-_OTHER = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|sidebar|side-bar|footer|masthead|site-header|page-header"
-    r"|ads?|adverts?|advertisement|advertising|banner|promo|promotion|sponsor|sponsored|cookies?|consent|gdpr|notice"
-    r"|newsletter|subscribe|subscription|signup|sign-up|login|search|share|sharing|social|related|recommended"
-    r"|comments?|comment-list|replies|respond|disqus|popup|modal|overlay|toolbar|pagination|pager|widget|skip-link)"
-    r"(?:$|[\s_-])",
-    re.IGNORECASE,
+
+
+def _with_word(words: str) -> re.Pattern:
+    """Class or id names with one of the words, but not "no-sidebar" or "has-sidebar"."""
+    return re.compile(rf"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?:{words})(?:$|[\s_-])", re.IGNORECASE)
+
+
+# Names of blocks that stand beside the article, however long they are.
+_BESIDE_NAMES = _with_word(
+    "nav|navbar|navigation|menu|breadcrumbs?|sidebar|side-bar|footer|related|recommended|comments?|comment-list|replies"
+    "|respond|disqus|pagination|pager|skip-link"
 )
-_OTHER_ROLES = frozenset(
-    "navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar form".split()
+# Names that only hint at something else than the article: whole pages are wrapped in such blocks, too.
+_HINT_NAMES = _with_word(
+    "masthead|site-header|page-header|ads?|adverts?|advertisement|advertising|banner|promo|promotion|sponsor|sponsored"
+    "|cookies?|consent|gdpr|notice|newsletter|subscribe|subscription|signup|sign-up|login|search|share|sharing|social"
+    "|popup|modal|overlay|toolbar"
 )
+_WIDGET_NAMES = _with_word("widget")
+_BESIDE_ROLES = frozenset("navigation contentinfo complementary dialog alertdialog alert menu menubar toolbar".split())
+_HINT_ROLES = frozenset("banner search form".split())
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_PLAIN, _HINT, _WIDGET, _NAMED, _OUT = range(5)
+# A widget with fewer characters outside links is short.
+SHORT = 100
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines as (text, within an article element)."""
+    """Collects a page's lines as pieces of text with the block each stands in.
+
+    A block is an element that starts a line or has a mark.  Its number is higher than its parent's.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
-        self._parts: list[str] = []
-        self._open: list[tuple[str, bool]] = []  # element, whether it starts a dropped part
-        self._dropped = self._articles = 0
-        self._left_out = False  # whether the current line has text that was dropped
+        self.lines: list[list[tuple[int, str]]] = []
+        self.parents, self.marks, self.tags = [0], [_PLAIN], [""]
+        self.plain, self.linked = [0], [0]  # characters outside and inside links
+        self._parts: list[tuple[int, str]] = []
+        self._open: list[tuple[str, int, bool]] = []  # element, its block, whether its name sets it beside the article
+        self._articles = self._links = 0
 
     def _end_line(self) -> None:
-        text = " ".join("".join(self._parts).split())
-        if text or self._left_out:
-            self.lines.append((text, self._articles > 0))
-        self._parts, self._left_out = [], False
-
-    def _marked_other(self, tag: str, attributes: dict[str, str | None]) -> bool:
-        if tag in _DROPPED or (tag == "header" and not self._articles):
-            return True
+        if self._parts:
+            self.lines.append(self._parts)
+            self._parts = []
+
+    def _mark(self, tag: str, attributes: dict[str, str | None]) -> int:
+        if tag in _DROPPED or (tag in _BESIDE and not (tag == "header" and self._articles)):
+            return _OUT
         if tag in _ARTICLE or tag in ("html", "body"):
-            return False
+            return _PLAIN
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        return bool(
-            (attributes.get("role") or "").lower() in _OTHER_ROLES
+        role = (attributes.get("role") or "").lower()
+        if (
+            role in _BESIDE_ROLES
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             or _HIDDEN.search(attributes.get("style") or "")
-            or (names != " " and _OTHER.search(names))
-        )
+        ):
+            return _OUT
+        if names != " " and _BESIDE_NAMES.search(names):
+            return _NAMED
+        if tag in ("form", "fieldset") or role in _HINT_ROLES or (names != " " and _HINT_NAMES.search(names)):
+            return _HINT
+        return _WIDGET if names != " " and _WIDGET_NAMES.search(names) else _PLAIN
+
+    def _close(self, depth: int) -> None:
+        """Close the open elements from a depth on."""
+        for name, _, _ in self._open[depth:]:
+            self._articles -= name in _ARTICLE
+            self._links -= name == "a"
+        del self._open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self._parts.append(" ")
+            self._parts.append((self._open[-1][1] if self._open else 0, " "))
         if tag not in _INLINE:
             self._end_line()
         if tag in _VOID:
             return
-        if tag in _ARTICLE and not self._articles:
-            # Whatever was left open before, the article is not part of it.
-            self._open, self._dropped = [], 0
-        other = self._marked_other(tag, dict(attrs))
-        self._open.append((tag, other))
-        self._dropped += other
+        if tag in _ARTICLE and not self._articles and not any(beside for _, _, beside in self._open):
+            # A menu or header that was left open before the article does not hold it.
+            left = (i for i, (name, _, _) in enumerate(self._open) if name in _BEFORE or name in _DROPPED)
+            self._close(next(left, len(self._open)))
+        mark, block = self._mark(tag, dict(attrs)), self._open[-1][1] if self._open else 0
+        if mark or tag not in _INLINE:
+            self.parents.append(block)
+            self.marks.append(mark)
+            self.tags.append(tag)
+            self.plain.append(0)
+            self.linked.append(0)
+            block = len(self.parents) - 1
+        self._open.append((tag, block, mark >= _NAMED and tag not in _BEFORE and tag not in _DROPPED))
         self._articles += tag in _ARTICLE
+        self._links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -107,24 +148,49 @@ class _Lines(HTMLParser):
         # Elements left open inside the closed one end with it; a stray end tag is ignored.
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth][0] == tag:
-                for name, other in self._open[depth:]:
-                    self._dropped -= other
-                    self._articles -= name in _ARTICLE
-                del self._open[depth:]
+                self._close(depth)
                 return
             if self._open[depth][0] in _ARTICLE:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._dropped:
-            self._parts.append(data)
-        elif self._open[-1][0] not in ("script", "style") and not data.isspace():
-            self._left_out = True
+        name, block, _ = self._open[-1] if self._open else ("", 0, False)
+        if name not in ("script", "style"):
+            self._parts.append((block, data))
+            if not data.isspace():
+                (self.linked if self._links else self.plain)[block] += len(data)
 
     def close(self) -> None:
         super().close()
         self._end_line()
 
+    def left_out(self) -> list[bool]:
+        """Per block whether it is something else than the article, by its mark and by the text in it."""
+        blocks = range(1, len(self.parents))
+        out, in_widget = [False] * len(self.parents), [False] * len(self.parents)
+        for i in blocks:
+            out[i] = out[self.parents[i]] or self.marks[i] >= _NAMED
+            in_widget[i] = in_widget[self.parents[i]] or self.marks[i] == _WIDGET
+        plain = [0 if o else n for n, o in zip(self.plain, out)]
+        linked = [0 if o else n for n, o in zip(self.linked, out)]
+        if not any(plain) and _NAMED in self.marks:
+            # Nothing stands beside these blocks, so their names are hints only.
+            self.marks = [_HINT if mark == _NAMED else mark for mark in self.marks]
+            return self.left_out()
+        in_widgets = sum(n for n, inside in zip(plain, in_widget) if inside)
+        for i in reversed(blocks):
+            plain[self.parents[i]] += plain[i]
+            linked[self.parents[i]] += linked[i]
+        # Where most of the text stands in widgets, headings and short paragraphs do, too.
+        shortest = 0 if 2 * in_widgets > plain[0] else SHORT
+        for i in blocks:
+            if self.marks[i] == _HINT:
+                out[i] = 2 * plain[i] <= plain[0]
+            elif self.marks[i] == _WIDGET:
+                out[i] = plain[i] < shortest or linked[i] > plain[i]
+            out[i] = out[i] or out[self.parents[i]]
+        return out
+
 
 def main_text(html: str | None) -> str:
     """The main text of one page, its blocks joined by line breaks."""
@@ -133,7 +199,14 @@ def main_text(html: str | None) -> str:
         html += "-->"  # a comment that is never closed reaches to the end
     parser.feed(html)
     parser.close()
-    lines = parser.lines
+    out, articles = parser.left_out(), [False]
+    for parent, tag in zip(parser.parents[1:], parser.tags[1:]):
+        articles.append(articles[parent] or tag in _ARTICLE)
+    lines = []
+    for parts in parser.lines:
+        text = " ".join("".join(part for block, part in parts if not out[block]).split())
+        if text or any(out[block] and not part.isspace() for block, part in parts):
+            lines.append((text, articles[parts[0][0]]))
     if any(inside and text for text, inside in lines):
         return "\n".join(text for text, inside in lines if inside and text)
     lengths = np.array([len(text) for text, _ in lines], np.int64)

@@ -119,6 +119,22 @@ def test_main_text_of_pages():
     assert main_text("<p>" + "<b>long " * 20_000).count("long") == 20_000
 
 
+# Pages made up for the test.
+def test_marked_blocks_that_hold_the_story_stay():
+    story = [f"Paragraph {i} tells of the river and the old town, and of all who live there." for i in range(6)]
+    text, side = "".join(f"<p>{p}</p>" for p in story), "<div class=widget><a href=/>All labels</a></div>"
+    for start, end in [
+        ('<form id="aspnetForm"><div class="search">Find <input></div>', "</form>"),
+        ('<div class="widget Blog">', f"</div>{side}<div id=comments><p>{'I agree with it. ' * 60}</p></div>"),
+        ('<article><div class="elementor-widget-container">', "</div></article>"),
+        ('<div class="related">', "</div><nav>Home</nav>"),
+        ('<div class="share-page has-sidebar">', "<div class=share>Share it</div></div>"),
+    ]:
+        assert main_text(f"<body>{start}{text}{end}</body>") == "\n".join(story)
+    widgets = "".join(f"<div class='elementor-widget'><div>{p}</div></div>" for p in ["A title", *story])
+    assert main_text(f"<body>{widgets}{side}</body>") == "\n".join(["A title", *story])
+
+
 # Chat turns made up for the test.
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [
