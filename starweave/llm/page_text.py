@@ -5,9 +5,10 @@ an empty one if the page itself marks it as something else than its article.
 Navigation, sidebars and comments are if there is other text; forms, adverts and the like only
 if they do not hold most of the page's text, and widgets if they are short or
 mostly links.  Over sliding
-windows of lines the lengths are summed.  The sum surges where the main text
-begins and falls to nothing where it ends; of these stretches the one with the
-most text is kept, and inside an article element every stretch is.
+windows of lines the lengths are summed, those within article elements with
+more weight.  The sum surges where the main text begins and falls to nothing
+where it ends; of these stretches the one with the most text is kept.  If it
+lies in an article element, the whole element is, with the articles next to it.
 
 A NULL, empty or text-free page gives an empty text.  Unclosed and crossed
 tags are tolerated; nothing is shortened, whatever the length of the page.
@@ -24,6 +25,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 3
+# How much more a character counts within an article element.
+ARTICLE_WEIGHT = 2
 
 # Elements without running text.
 _DROPPED = frozenset(
@@ -63,7 +66,7 @@ _BESIDE_ROLES = frozenset("navigation contentinfo complementary dialog alertdial
 _HINT_ROLES = frozenset("banner search form".split())
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PLAIN, _HINT, _WIDGET, _NAMED, _OUT = range(5)
-# A widget with fewer characters outside links is short.
+# A block with fewer characters outside links is short.
 SHORT = 100
 
 
@@ -185,7 +188,8 @@ class _Lines(HTMLParser):
         shortest = 0 if 2 * in_widgets > plain[0] else SHORT
         for i in blocks:
             if self.marks[i] == _HINT:
-                out[i] = 2 * plain[i] <= plain[0]
+                # A line of advert may be longer than a very short article.
+                out[i] = 2 * plain[i] <= plain[0] or plain[i] < min(SHORT, plain[0])
             elif self.marks[i] == _WIDGET:
                 out[i] = plain[i] < shortest or linked[i] > plain[i]
             out[i] = out[i] or out[self.parents[i]]
@@ -199,17 +203,16 @@ def main_text(html: str | None) -> str:
         html += "-->"  # a comment that is never closed reaches to the end
     parser.feed(html)
     parser.close()
-    out, articles = parser.left_out(), [False]
-    for parent, tag in zip(parser.parents[1:], parser.tags[1:]):
-        articles.append(articles[parent] or tag in _ARTICLE)
+    out, articles = parser.left_out(), [0]  # the outermost article element around each block
+    for block, tag in enumerate(parser.tags[1:], 1):
+        articles.append(articles[parser.parents[block]] or (block if tag in _ARTICLE else 0))
     lines = []
     for parts in parser.lines:
         text = " ".join("".join(part for block, part in parts if not out[block]).split())
         if text or any(out[block] and not part.isspace() for block, part in parts):
-            lines.append((text, articles[parts[0][0]]))
-    if any(inside and text for text, inside in lines):
-        return "\n".join(text for text, inside in lines if inside and text)
-    lengths = np.array([len(text) for text, _ in lines], np.int64)
+            lines.append((text, parts[0][0]))
+    inside = np.array([articles[block] > 0 for _, block in lines], bool)
+    lengths = np.array([len(text) for text, _ in lines], np.int64) * np.where(inside, ARTICLE_WEIGHT, 1)
     if not lengths.any():
         return ""
     sums = np.convolve(lengths, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # of each line and those after it
@@ -218,7 +221,13 @@ def main_text(html: str | None) -> str:
     surges, dives = np.flatnonzero(np.diff(filled) > 0), np.flatnonzero(np.diff(filled) < 0)
     total = np.concatenate([[0], np.cumsum(lengths)])
     best = int(np.argmax(total[dives] - total[surges]))
-    return "\n".join(text for text, _ in lines[surges[best] : dives[best]] if text)
+    first, last = int(surges[best]), int(dives[best])
+    if 2 * lengths[first:last][inside[first:last]].sum() > lengths[first:last].sum():
+        # The text is that of an article element: all of it belongs, and so do articles next to it.
+        longest = max(range(first, last), key=lambda i: lengths[i] * inside[i])
+        home = parser.parents[articles[lines[longest][1]]]
+        return "\n".join(t for t, block in lines if t and articles[block] and parser.parents[articles[block]] == home)
+    return "\n".join(text for text, _ in lines[first:last] if text)
 
 
 def extract_main_text(html: Column) -> Column:

@@ -135,6 +135,17 @@ def test_marked_blocks_that_hold_the_story_stay():
     assert main_text(f"<body>{widgets}{side}</body>") == "\n".join(["A title", *story])
 
 
+# Pages made up for the test.
+def test_article_elements_do_not_decide_alone():
+    story = [f"Paragraph {i} tells of the river and the old town, and of all who live there." for i in range(6)]
+    post = "<div class=post>" + "".join(f"<p>{p}</p>" for p in story) + "</div>"
+    comment = f"<article class=comment-body><p>{'I agree with it. ' * 60}</p></article>"
+    assert main_text(f"<body>{post}<div id=comments>{comment * 3}</div></body>") == "\n".join(story)
+    far = "<nav>a<p>b<p>c<p>d</nav>"
+    assert main_text(f"<body><article><p>A teaser.</p></article>{far}{post}</body>") == "\n".join(story)
+    assert main_text(f"<body><nav><ul><li>Home<article>{post}</article></body>") == "\n".join(story)
+
+
 # Chat turns made up for the test.
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [
