@@ -7,8 +7,9 @@ if they do not hold most of the page's text, and widgets if they are short or
 mostly links.  Over sliding
 windows of lines the lengths are summed, those within article elements with
 more weight.  The sum surges where the main text begins and falls to nothing
-where it ends; of these stretches the one with the most text is kept.  If it
-lies in an article element, the whole element is, with the articles next to it.
+where it ends; of these stretches the one with the most text is kept, with all
+others in the same block of the page, since a box may part a story.  If it lies
+in an article element, the whole element is kept, with the articles next to it.
 
 A NULL, empty or text-free page gives an empty text.  Unclosed and crossed
 tags are tolerated; nothing is shortened, whatever the length of the page.
@@ -43,6 +44,11 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
+# Elements that are parts of a text.
+_PARTS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption table thead tbody tfoot tr td th "
+    "section details summary".split()
+)
 
 
 def _with_word(words: str) -> re.Pattern:
@@ -196,6 +202,30 @@ class _Lines(HTMLParser):
         return out
 
 
+def _same_story(parser: _Lines, stretch: list[tuple[str, int]]) -> list[bool]:
+    """Per block whether it belongs to the block that holds a stretch of lines."""
+    blocks, parents = range(len(parser.parents)), parser.parents
+    held = [0] * len(parents)
+    for text, block in stretch:
+        held[block] += len(text)
+    # Lists, sections, widgets and blocks with text of their own are parts of the block around them.
+    part = [
+        i > 0 and (parser.tags[i] in _PARTS or parser.marks[i] == _WIDGET or parser.plain[i] > 0) for i in blocks
+    ]
+    whole = sum(held)
+    for i in reversed(blocks[1:]):
+        held[parents[i]] += held[i]
+    home = max(i for i in blocks if 10 * held[i] >= 9 * whole)
+    while part[home]:
+        home = parents[home]
+    # The page itself also holds blocks that are no part of the story.
+    whole_page = parser.tags[home] in ("", "html", "body")
+    within = [home == 0]
+    for i in blocks[1:]:
+        within.append(i == home or (within[parents[i]] and (part[i] or not whole_page)))
+    return within
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page, its blocks joined by line breaks."""
     parser, html = _Lines(), html or ""
@@ -227,7 +257,8 @@ def main_text(html: str | None) -> str:
         longest = max(range(first, last), key=lambda i: lengths[i] * inside[i])
         home = parser.parents[articles[lines[longest][1]]]
         return "\n".join(t for t, block in lines if t and articles[block] and parser.parents[articles[block]] == home)
-    return "\n".join(text for text, _ in lines[first:last] if text)
+    within = _same_story(parser, lines[first:last])
+    return "\n".join(t for i, (t, block) in enumerate(lines) if t and (first <= i < last or within[block]))
 
 
 def extract_main_text(html: Column) -> Column:

@@ -146,6 +146,23 @@ def test_article_elements_do_not_decide_alone():
     assert main_text(f"<body><nav><ul><li>Home<article>{post}</article></body>") == "\n".join(story)
 
 
+# Pages made up for the test.
+def test_a_box_within_a_story_does_not_end_it():
+    story = [f"Paragraph {i} tells of the river and the old town, and of all who live there." for i in range(7)]
+    box = "<div class=newsletter><h3>News</h3><p>Get our letter.</p><p>Every week.</p><p>For free.</p></div>"
+    for tag, start, end in [
+        ("p", "<div class=story>", "</div>"),
+        ("p", "", ""),
+        ("div", "<div>", "</div>"),
+        ("section", "<form><div>", "</div></form>"),
+        ("p", "<article>", "</article>"),
+    ]:
+        parts = [f"<{tag}>{p}</{tag}>" for p in story]
+        page = f"<body>{start}{''.join(parts[:2])}{box}{''.join(parts[2:6])}{box}{parts[6]}{end}"
+        other = f"{box}<div><div><p>Written by us.</p></div></div></body>"
+        assert main_text(page + other) == "\n".join(story)
+
+
 # Chat turns made up for the test.
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [
