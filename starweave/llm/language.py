@@ -5,9 +5,11 @@ learned is scored by its longest n-grams that were, from five characters down
 to one.  A text gets the language with the highest sum over all its words; the
 score is that language's share when the average per word decides, from 0 to 1.
 
-The model is fitted on at most ``MODEL_TEXTS`` labelled texts, chosen by a hash
-of their id, and holds at most ``MODEL_ENTRIES`` words and n-grams: it does not
-grow with the corpus.  Every text is classified, by all of it.
+The model is fitted on about ``LANGUAGE_TEXTS`` labelled texts of each language,
+chosen by a hash of their id, or on all if there are no more.  It holds at most
+``MODEL_ENTRIES`` words and n-grams, of which each language has an equal share:
+it does not grow with the corpus, and a rare language is learned like others.
+Every text is classified, by all of it.
 
 A NULL text or one without a letter is undetermined (``und``, score 0), as is
 every text if there is nothing to learn from.  Equal scores go to the
@@ -23,11 +25,11 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-MODEL_TEXTS = 10_000
+LANGUAGE_TEXTS = 2_500
 MODEL_ENTRIES = 200_000
 LONGEST_GRAM = 5
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -36,8 +38,12 @@ _WORDS = re.compile(r"[^\W\d_]+")
 def fit_language_model(labelled: DataFrame) -> dict[str, object]:
     """Log frequencies per language from rows of (doc_id, text, lang) with a known language."""
     known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    share = MODEL_TEXTS / max(1, known.count())
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
+    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    limits = [F.lit(x) for lang, n in sizes.items() if n > LANGUAGE_TEXTS for x in (lang, int(LANGUAGE_TEXTS / n * (1 << 30)))]
+    chosen = known
+    if limits:
+        limit = F.coalesce(F.create_map(*limits)[F.col("lang")], F.lit(1 << 30))
+        chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < limit)
     words = (
         chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("entry"))
         .where("entry <> ''")
@@ -60,13 +66,15 @@ def fit_language_model(labelled: DataFrame) -> dict[str, object]:
         )
     )
     grams = words.select("lang", grams.alias("entry"), "n").groupBy("lang", "entry").agg(F.sum("n").alias("n"))
-    # Words and n-grams share the room; digits mark the n-grams' lengths.
-    half = MODEL_ENTRIES // 2
+    # Words and n-grams share the room of a language; digits mark the n-grams' lengths.
+    room = max(1, MODEL_ENTRIES // 2 // max(1, len(sizes)))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "entry"))
     rows = [
         row
         for part in (words.where("n > 1"), grams)
-        for row in part.orderBy(F.desc("n"), "entry", "lang").limit(half).collect()
+        for row in part.withColumn("rank", rank).where(F.col("rank") <= room).drop("rank").collect()
     ]
+    rows.sort(key=lambda row: (row["entry"], row["lang"]))
     languages = sorted({row["lang"] for row in rows})
     numbers = {entry: i for i, entry in enumerate(dict.fromkeys(row["entry"] for row in rows))}
     counts = np.zeros((len(numbers), len(languages)))
@@ -76,7 +84,9 @@ def fit_language_model(labelled: DataFrame) -> dict[str, object]:
     kinds = np.array([int(entry[0]) if entry[0].isdigit() else 0 for entry in numbers], np.int64)
     totals = np.zeros((LONGEST_GRAM + 1, len(languages)))
     np.add.at(totals, kinds, counts)
-    logs = np.log((counts + 0.5) / (totals[kinds] + 0.5 * len(counts)))
+    # What a language lacks is equally rare in all, however few texts it was learned from.
+    least = 0.5 / np.maximum(totals.max(axis=1, initial=1), 1)
+    logs = np.log(counts / np.maximum(totals[kinds], 1) + least[kinds][:, None])
     return {"languages": languages, "numbers": numbers, "logs": logs.astype(np.float32)}
 
 

@@ -161,3 +161,17 @@ def test_held_out_languages(spark, data_root, nothing):
     assert langs[:3] == ["und"] * 3 and langs[3] in ("de", "en", "es", "fr")
     untaught = spark.sparkContext.broadcast(fit_language_model(nothing))
     assert {r[0] for r in odd.select(language_of(F.col("text"), untaught)["lang"]).collect()} == {"und"}
+
+
+def test_a_rare_language_is_learned(spark):
+    common = spark.range(200_000).select(
+        F.col("id").alias("doc_id"),
+        F.concat(F.lit("the old town by the river "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"),
+        F.lit("en").alias("lang"),
+    )
+    rare = [(-i, "gamli bærinn við ána er fallegur og gamli bærinn er stór", "is") for i in range(1, 4)]
+    model = fit_language_model(common.unionByName(spark.createDataFrame(rare, common.schema)))
+    assert model["languages"] == ["en", "is"]
+    texts = spark.createDataFrame([("bærinn er gamli",), ("the town by a river",), ("the old abcde",)], "text string")
+    found = texts.select(language_of(F.col("text"), spark.sparkContext.broadcast(model))["lang"]).collect()
+    assert [r[0] for r in found] == ["is", "en", "en"]
