@@ -132,7 +132,8 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     judged = judged.withColumn("own", F.to_json(F.struct("lang", "source"))).join(
         large.withColumn("large", F.lit(True)), "own", "left"
     )
-    group = F.when(F.col("large"), F.col("own")).otherwise(F.to_json(F.struct("lang")))
+    # The flag tells the small sources of a language from its documents without a source.
+    group = F.when(F.col("large"), F.col("own")).otherwise(F.to_json(F.struct("lang", F.lit(True).alias("pooled"))))
     judged = judged.withColumn("group", group).drop("own", "large").checkpoint()
 
     # The first fit is to the rows that are nearest to the medians, each statistic in units of its floor.

@@ -175,3 +175,10 @@ def test_a_rare_language_is_learned(spark):
     texts = spark.createDataFrame([("bærinn er gamli",), ("the town by a river",), ("the old abcde",)], "text string")
     found = texts.select(language_of(F.col("text"), spark.sparkContext.broadcast(model))["lang"]).collect()
     assert [r[0] for r in found] == ["is", "en", "en"]
+
+
+def test_documents_without_a_source_do_not_judge_small_sources(spark):
+    long_words = [(i, prose(i, 60, "abcdefghij").replace(" ", "abcdefgh "), "en", None, 1) for i in range(300)]
+    small = [(1000 + i, prose(1000 + i, 60), "en", "small", 1) for i in range(40)]
+    judged = judge_documents(spark.createDataFrame(long_words + small, SCHEMA))
+    assert judged.where("doc_id >= 1000 and kept").count() == 40
