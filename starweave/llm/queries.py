@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starweave.llm.alignment import align_documents
+from starweave.llm.histogram_packing import pack_by_histogram
 from starweave.llm.language import fit_language_model, language_of
 from starweave.llm.mixing import mix
 from starweave.llm.outliers import judge_documents
@@ -118,3 +120,22 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined(of_kinds(*plain)), 256).alias("base_sha256"),
         joined(F.col("found")).alias("spans"),
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are in the corpus."""
+    aligned = align_documents(
+        _read(spark, folder, "documents"),
+        tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+        digests=True,
+    )
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def full_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in full training sequences of 2048 tokens."""
+    pieces = pack_by_histogram(_read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), 1, 2048)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -1,10 +1,10 @@
 """Token ids of texts, by the definition file of a ``tokenizers`` tokenizer.
 
-The ids are those that the ``tokenizers`` library gives for the whole text, the
-strings of special tokens being ordinary text, so no document can forge one.
+The ids are those that the ``tokenizers`` library gives for the whole text.
 Two encoders reach them faster than a call per text does: byte-level
 vocabularies run on tiktoken's core; those with word ends are encoded word by
-word, and words met before are looked up.
+word, and words met before are looked up.  The rare text that holds the string
+of a special token goes to the library itself, which gives it the token's id.
 """
 
 from __future__ import annotations
@@ -40,22 +40,49 @@ def _byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class _Library:
+    """The ``tokenizers`` library, for texts with strings of special tokens; loaded when the first one comes."""
+
+    def __init__(self, settings: dict):
+        self._settings = settings
+        self.strings = [token["content"] for token in settings["added_tokens"]]
+
+    @functools.cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(json.dumps(self._settings))
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 class ByteEncoder:
-    """Encodes texts with a byte-level vocabulary whose ids rank its merges."""
+    """Encodes texts with a byte-level vocabulary whose ids rank its merges.
+
+    ``ids`` takes the strings of special tokens as ordinary text.
+    """
 
     def __init__(self, settings: dict):
         values = _byte_values()
-        special = {token["content"] for token in settings["added_tokens"]}
+        self._library = _Library(settings)
+        special = set(self._library.strings)
         ranks = {
             bytes(map(values.__getitem__, token)): i
             for token, i in settings["model"]["vocab"].items()
             if token not in special
         }
         self._core = tiktoken.Encoding("texts", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.ids = self._core.encode_ordinary
+
+    def vocabulary(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        return [self._core.decode_single_token_bytes(i) for i in range(self._core.max_token_value + 1)]
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers; none for NULL."""
-        return np.array(self._core.encode_ordinary(text or ""), "<u4").tobytes()
+        text = text or ""
+        if any(string in text for string in self._library.strings):
+            return self._library.encode(text)
+        return np.array(self.ids(text), "<u4").tobytes()
 
 
 class WordEncoder:
@@ -65,6 +92,7 @@ class WordEncoder:
     """
 
     def __init__(self, settings: dict, kept: int = 400_000):
+        self._library = _Library(settings)
         steps = [step["type"] for step in (settings["normalizer"] or {}).get("normalizers", [])]
         self._lowers, self._composes = "Lowercase" in steps, "NFC" in steps
         self._tokenizer = Tokenizer.from_str(json.dumps(settings | {"normalizer": None}))
@@ -94,7 +122,10 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers; none for NULL."""
-        text = self._normal(text or "")
+        text = text or ""
+        if any(string in text for string in self._library.strings):
+            return self._library.encode(text)
+        text = self._normal(text)
         words = _WORDS.findall(text) if _SEPARATORS.search(text) else text.split()
         ids = list(map(self._known.get, words))
         if None in ids:
