@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import timestamp_literal
 from ..operators.dedupe import latest_per_key
+from ..operators.stretches import compact_copies
 from ..plans import dimensions as dims
 from ..plans import layers
 from ..plans import model
+from ..plans.layered import STAR_TABLES, LayeredWarehouse
 from ..plans.warehouse import Warehouse, store_inputs_from_ods
 from ..session import new_run_dir
-from ..sources.ods import OperationalStore, SourceDir
+from ..sources.ods import AsOf, OperationalStore, SourceDir
 from ..sources.tables import Table
 from .common import RUN_DATE, RUN_TS, prepare, two_channel_star, web_star
 
@@ -186,20 +188,71 @@ def warehouse_full_build(
 ) -> DataFrame:
     """Stage and snapshot the web channel, refresh the star, then stage and integrate the store."""
     prepare(spark)
-    root = new_run_dir(spark, "full-build")
     source = SourceDir(spark, source_dir)
-    layers.stage_web_sources(source.read, spark, f"{root}/staging/web")
-    ods = OperationalStore(spark, f"{root}/ods/web", base=source)
-    layers.ods_append_snapshot(lambda name: _staged_table(spark, f"{root}/staging/web", name), ods, run_ts)
-    warehouse = Warehouse(spark, f"{root}/warehouse")
-    warehouse.refresh(ods, run_date)
-    staging = layers.stage_store_sources(source.read("invoice"), source.read("invoice_line"), spark, f"{root}/staging/store")
-    inv, ln = layers.ods_reload_store_snapshot(staging.invoices, staging.lines, spark, f"{root}/ods/store", run_ts)
-    invoices, sale_lines = layers.store_inputs_from_staged(inv, ln)
-    warehouse.integrate_store(invoices, sale_lines)
+    build = LayeredWarehouse(spark, new_run_dir(spark, "full-build"), base=source)
+    build.load(source, run_ts, run_date)
+    return build.warehouse.read("sales")
+
+
+def warehouse_replay_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every source load taken through all layers in turn; returns the rows of each table after each load."""
+    prepare(spark)
+    build = LayeredWarehouse(spark, new_run_dir(spark, "replay"))
+    build.replay(SourceDir(spark, source_dir))
+    return build.counts()
+
+
+def warehouse_reset(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """A two-channel warehouse with track history, reset to empty tables and built anew; returns the table sizes."""
+    star, source = two_channel_star(spark, source_dir, run_date), SourceDir(spark, source_dir)
+    star.table("dim_track").drop()
+    replay_track_history(spark, source.read, star)
+    star.load_bridge(source)
+
+    def sizes() -> dict[str, int]:
+        return {name: star.read(table).count() for name, table in STAR_TABLES.items()}
+
+    before = sizes()
+    star.reset()
+    emptied = sizes()
+    star.refresh(source, run_date)
+    after = sizes()
+    keys = {"Dim_TRACK": "tk_track", "Dim_CUSTOMER": "tk_customer", "SALES": "tk_sales"}
+    greatest = {name: star.read(STAR_TABLES[name]).agg(F.max(key)).first()[0] for name, key in keys.items()}
+    rows = [(name, before[name], emptied[name], after[name], greatest.get(name)) for name in STAR_TABLES]
+    return spark.createDataFrame(
+        rows, "table_name string, rows_before bigint, rows_reset bigint, rows_after bigint, max_key bigint"
+    )
+
+
+def fact_sales_web_upsert(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The web facts of all loads but the last, brought up to date with the last one."""
+    warehouse, source = _fresh(spark, source_dir)
+    warehouse.load_dim_track(source, run_date)
+    warehouse.load_dim_customer(source)
+    web = F.col("source_system") == model.WEB
+    stamps = [source.read(name).where(web).agg(F.max(model.STAMP)).first()[0] for name in ("invoice", "invoice_line")]
+    last = max(filter(None, stamps), default=dt.datetime.max)
+    warehouse.load_fact_sales_web(AsOf(source, last, included=False))
+    warehouse.upsert_fact_sales_web(source, after=last - dt.timedelta(microseconds=1))
     return warehouse.read("sales")
 
 
+def bridge_after_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The playlist-track bridge over every version of the replayed track history."""
+    warehouse, source = _fresh(spark, source_dir, "track-history")
+    replay_track_history(spark, source.read, warehouse)
+    warehouse.load_bridge(source)
+    return warehouse.read("bridge_playlist_track")
+
+
+def ods_compact_track_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The track log with one row per unchanged stretch of loads, written and read back."""
+    prepare(spark)
+    compacted = Table(spark, f"{new_run_dir(spark, 'compact')}/track")
+    return compacted.replace(compact_copies(SourceDir(spark, source_dir).read("track")))
+
+
 def latest_tracks_before_last_load(read) -> tuple[DataFrame, DataFrame]:
     """Latest track rows before the last load, and the rows of the last load."""
     tracks = read("track")

@@ -33,7 +33,7 @@ def source_image(read, name: str) -> DataFrame:
         rows = rows.where(F.col("source_system") == model.WEB)
     if name == "track":
         last = rows.agg(F.max(model.STAMP)).first()[0]
-        return rows.where(F.col(model.STAMP) == timestamp_literal(last)).distinct()
+        return rows.where(F.col(model.STAMP) == timestamp_literal(last)).distinct() if last else rows
     return latest_per_key(rows, list(model.SOURCE_KEYS[name]))
 
 

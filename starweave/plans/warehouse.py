@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import timestamp_literal
+from ..functions.schemas import schema
 from ..operators.keys import assign_dense_keys, max_key
 from ..operators.scd2 import merge
 from ..sources.tables import Table
@@ -30,6 +32,9 @@ TABLE_SCHEMAS = {
     "bridge_playlist_track": model.BRIDGE_PLAYLIST_TRACK,
     "sales": model.SALES,
 }
+# The order in which tables may be dropped: none goes before those that refer to it.
+DROP_ORDER = ("sales", "bridge_playlist_track", "dim_track", "dim_customer", "dim_playlist", "dim_date")
+FINISHED_LOADS = schema("step string, load_stamp timestamp_ntz")
 
 
 @dataclass
@@ -51,13 +56,29 @@ class Warehouse:
     def ensure_tables(self) -> list[str]:
         """Create every missing warehouse table, empty, with its declared schema; returns those created."""
         created = []
-        for name, schema in TABLE_SCHEMAS.items():
+        for name, declared in TABLE_SCHEMAS.items():
             table = self.table(name)
             if not table.exists():
-                table.create(schema)
+                table.create(declared)
                 created.append(name)
         return created
 
+    def reset(self) -> None:
+        """Make all tables empty ones with their declared columns, whatever run wrote them; facts go first."""
+        for name in (*DROP_ORDER, "finished_loads"):
+            self.table(name).drop()
+        self.ensure_tables()
+
+    def last_load(self, step: str) -> dt.datetime | None:
+        """The stamp of the last source load that a step has applied."""
+        table = self.table("finished_loads")
+        return table.read().where(F.col("step") == step).agg(F.max("load_stamp")).first()[0] if table.exists() else None
+
+    def finish_load(self, step: str, stamp: dt.datetime) -> None:
+        """Record that a step has applied a source load."""
+        table = self.table("finished_loads")
+        table.append(self.spark.createDataFrame([(step, stamp)], FINISHED_LOADS))
+
     def read(self, name: str) -> DataFrame:
         """A warehouse table; an empty table of the declared schema when never written."""
         table = self.table(name)
@@ -127,7 +148,9 @@ class Warehouse:
     def checked_web_lines(self, source) -> DataFrame:
         """Latest web lines with their invoice, time and keys where known, computed once."""
         lines = fx.channel_rows(source.read("invoice_line"), model.WEB)
-        invoices = fx.channel_rows(source.read("invoice"), model.WEB)
+        return self._checked_lines(lines, fx.channel_rows(source.read("invoice"), model.WEB))
+
+    def _checked_lines(self, lines: DataFrame, invoices: DataFrame) -> DataFrame:
         sale_lines = fx.parsed_sale_lines(lines, invoices, how="left")
         keyed = fx.attach_keys(
             sale_lines,
@@ -165,6 +188,70 @@ class Warehouse:
         counts["dropped"] = counts["candidates"] - counts["loaded"]
         return LoadReport("sales", counts)
 
+    def upsert_fact_sales_web(self, source, after: dt.datetime) -> LoadReport:
+        """Apply the source rows stamped later than ``after`` to the stored web facts, which keep their keys.
+
+        A load can change a fact through its line or its invoice, and through
+        a track or customer that was unknown before or a newer version of the
+        track.  Only the lines concerned are joined again; all other facts are
+        copied as they are.  The customer dimension must have kept its keys.
+        Facts that no longer qualify are removed, and new ones get keys after
+        the greatest one.  Applying a load again changes nothing.
+        """
+        newer, channel = F.col(model.STAMP) > timestamp_literal(after), model.CHANNEL_NAMES[model.WEB]
+        lines = fx.channel_rows(source.read("invoice_line"), model.WEB)
+        invoices = fx.channel_rows(source.read("invoice"), model.WEB)
+
+        def first_seen(name: str, key: str) -> DataFrame:
+            return source.read(name).groupBy(key).agg(F.min(model.STAMP).alias(model.STAMP)).where(newer).select(key)
+
+        changed_invoices = invoices.where(newer).select("invoice_id").unionByName(
+            invoices.join(first_seen("buyer", "customer_id"), "customer_id", "left_semi").select("invoice_id")
+        )
+        versions = self.read("dim_track").select("nk_track_id", "tk_track")
+        superseded = versions.join(fx.track_key_map(versions), ["nk_track_id", "tk_track"], "left_anti")
+        sales = self.read("sales")
+        web = sales.where(F.col("canal_vente") == channel)
+        concerned = (
+            lines.where(newer)
+            .select("invoice_line_id")
+            .unionByName(lines.join(changed_invoices.distinct(), "invoice_id", "left_semi").select("invoice_line_id"))
+            .unionByName(
+                lines.join(first_seen("track", "track_id"), "track_id", "left_semi").select("invoice_line_id")
+            )
+            .unionByName(
+                web.join(superseded, "tk_track", "left_semi").select(F.col("nk_invoice_line_id").alias("invoice_line_id"))
+            )
+            .distinct()
+            .checkpoint()
+        )
+        own_lines = lines.join(concerned, "invoice_line_id", "left_semi")
+        own_invoices = invoices.join(own_lines.select("invoice_id").distinct(), "invoice_id", "left_semi")
+        checked = self._checked_lines(own_lines, own_invoices)
+
+        line = "nk_invoice_line_id"
+        values = [c for c in model.SALES.fieldNames() if c not in ("tk_sales", line)]
+        now = fx.fact_columns(checked.where(self._loadable(checked)), channel).select(line, F.struct(*values).alias("now"))
+        ids = concerned.withColumnRenamed("invoice_line_id", line)
+        before = web.join(ids, line, "left_semi").select(line, "tk_sales", F.struct(*values).alias("before"))
+        merged = before.join(now, line, "full").checkpoint()
+        stored, kept = F.col("before").isNotNull(), F.col("now").isNotNull()
+        counts = merged.agg(
+            F.count_if(~stored).alias("added"),
+            F.count_if(stored & kept & ~F.col("now").eqNullSafe(F.col("before"))).alias("updated"),
+            F.count_if(~kept).alias("removed"),
+        ).first()
+        counts = counts.asDict()
+        if any(counts.values()):
+            untouched = sales.where(~F.col("canal_vente").eqNullSafe(channel)).unionByName(web.join(ids, line, "left_anti"))
+            added = assign_dense_keys(
+                merged.where(~stored).select(line, "now"), [line], "tk_sales", max_key(sales, "tk_sales")
+            )
+            facts = merged.where(stored & kept).select("tk_sales", line, "now.*")
+            facts = facts.unionByName(added.select("tk_sales", line, "now.*"))
+            self.table("sales").reload(untouched.unionByName(facts), model.SALES)
+        return LoadReport("sales", counts)
+
     def refresh(self, source, run_date: dt.date) -> list[LoadReport]:
         """The whole web refresh: dimensions first, then bridge and facts."""
         return [

@@ -2,7 +2,7 @@
 
 ``SourceDir`` reads the operational store as Parquet files named after the
 tables.  ``OperationalStore`` is a writable store on top of one: snapshots
-appended by later runs are kept as batches of a ``Table`` and read together
+appended by later runs are kept in a ``Table`` and read together
 with the rows of the underlying store, so the existing history is never
 copied.  A table rewritten as a whole (for example by a price correction)
 is read from its rewritten copy alone.
@@ -10,8 +10,12 @@ is read from its rewritten copy alone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.dates import timestamp_literal
 from .tables import Table, read_source
 
 
@@ -26,6 +30,17 @@ class SourceDir:
         return read_source(self.spark, self.path, name)
 
 
+class AsOf:
+    """A source as it was at a load: the rows stamped up to then, or only those before it."""
+
+    def __init__(self, source: SourceDir, load: dt.datetime, included: bool = True):
+        self.source, self.load, self.included = source, load, included
+
+    def read(self, name: str) -> DataFrame:
+        rows, at = self.source.read(name), timestamp_literal(self.load)
+        return rows.where(F.col("date_integration") <= at if self.included else F.col("date_integration") < at)
+
+
 class OperationalStore:
     """An append-only store of stamped snapshots layered over a base store."""
 
@@ -35,17 +50,16 @@ class OperationalStore:
         self.base = base
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}")
+        """The store's own rows: a rewritten copy, or else what was appended."""
+        rewritten = Table(self.spark, f"{self.root}/rewritten/{name}")
+        return rewritten if rewritten.exists() else Table(self.spark, f"{self.root}/{name}")
 
     def read(self, name: str) -> DataFrame:
         own = self.table(name)
-        commit = own.commit()
-        if self.base is None or (commit and commit["whole"]):
+        if self.base is None or own.path.endswith(f"/rewritten/{name}"):
             return own.read()
         base = self.base.read(name)
-        if commit is None:
-            return base
-        return base.unionByName(own.read().select(*base.columns))
+        return base.unionByName(own.read().select(*base.columns)) if own.exists() else base
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Append rows to a table; returns the number appended."""
@@ -57,4 +71,4 @@ class OperationalStore:
 
     def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's full contents (every snapshot) with ``rows``."""
-        return self.table(name).replace(rows, whole=True)
+        return Table(self.spark, f"{self.root}/rewritten/{name}").replace(rows)

@@ -1,39 +1,28 @@
-"""Stored tables: Parquet directories with a declared schema.
+"""Stored tables: catalog tables over Parquet files, addressed by their folder.
 
-A table lives at one path.  Each complete set of rows, a state, has a
-sub-folder of its own with Parquet files inside ``batch=<id>`` folders.
-Numbered ``_commit-<n>.json`` files beside the states name the state and the
-schema that hold from then on; the highest ``n`` is current.  Reading always
-applies the declared schema, so a column added to it reads as NULL in older
-files without rewriting them.
+A table is an external table of Spark's catalog, so its schema, its columns'
+changes and its current files are the catalog's business.  Replacing its rows
+writes a folder of its own first and then points the table there, so a write
+that stops leaves the old rows in place and readers that have them open keep
+them.  Appending is an ``INSERT INTO``, which commits its files together.
 
-Writes never expose a half-written table:
-
-* ``replace`` / ``reload`` write a new state and then make it current with
-  one commit file.  A write that stops before that leaves an unread folder.
-* ``append`` writes a new batch under a hidden ``_staging`` name inside the
-  current state and renames it into place when the write has finished.
-
-Readers never change anything.  One writer per table is assumed.  The state
-before the current one stays for readers that have it open; earlier ones are
-removed if this process wrote them, and kept otherwise.
+The catalog must outlive the session for a table to be found by the next one:
+that takes a metastore, as clusters have; a local session's catalog ends with it.
+One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
+import re
 import uuid
 from collections.abc import Iterable
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_PREFIX = "_commit-"
-BATCH_COL = "batch"
-
-# State folders that this process wrote, oldest first, per table path.
+# Folders that this process wrote, oldest first, per table.
 _WRITTEN_HERE: dict[str, list[str]] = {}
 
 
@@ -42,74 +31,10 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-class FileSystem:
-    """The few Hadoop file-system calls the tables need."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(self._conf)
-
-    def _p(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
-
-    def exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._p(path)))
-
-    def rename(self, src: str, dst: str) -> None:
-        if not self._fs.rename(self._p(src), self._p(dst)):
-            raise OSError(f"rename failed: {src} -> {dst}")
-
-    def delete(self, path: str) -> None:
-        self._fs.delete(self._p(path), True)
-
-    def mkdirs(self, path: str) -> None:
-        self._fs.mkdirs(self._p(path))
-
-    def write_text(self, path: str, text: str) -> None:
-        """Write a new small file; it appears whole (written aside, then renamed)."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-        out = self._fs.create(self._p(tmp), False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        self.rename(tmp, path)
-
-    def latest_versioned(self, folder: str, prefix: str) -> str | None:
-        """The highest-numbered ``<prefix><n>.json`` file in a folder, if any."""
-        names = [n for n in self.list_names(folder) if n.startswith(prefix) and n.endswith(".json")]
-        return f"{folder}/{max(names, key=lambda n: int(n[len(prefix):-5]))}" if names else None
-
-    def write_next_version(self, folder: str, prefix: str, text: str) -> str:
-        """Add ``<prefix><n+1>.json``; earlier versions stay as they are."""
-        current = self.latest_versioned(folder, prefix)
-        number = int(current.rsplit("/", 1)[1][len(prefix):-5]) + 1 if current else 1
-        path = f"{folder}/{prefix}{number:05d}.json"
-        self.write_text(path, text)
-        return path
-
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._p(path))
-        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
-
-    def list_names(self, path: str) -> list[str]:
-        if not self.exists(path):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(self._p(path))]
-
-
-def _batch_id() -> str:
-    now = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
+def hadoop_path(spark: SparkSession, path: str):
+    """A path of any store that Spark can reach, and its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def conform(
@@ -143,103 +68,81 @@ def conform(
 
 
 class Table:
-    """A Parquet table at ``path`` with a declared schema."""
+    """The table whose files lie under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.fs = FileSystem(spark, self.path)
+        label = re.sub(r"\W+", "_", self.path.rsplit("/", 1)[-1])
+        self.name = f"{label}_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
         self.last_write_rows: int | None = None
 
-    # -- metadata -------------------------------------------------------
-    def commit(self) -> dict | None:
-        """The current state's folder, schema and whether it stands for the whole store; None without a table."""
-        current = self.fs.latest_versioned(self.path, COMMIT_PREFIX)
-        return json.loads(self.fs.read_text(current)) if current else None
-
-    def _make_current(self, state: str, schema: T.StructType, whole: bool) -> None:
-        record = {"state": state, "schema": schema.jsonValue(), "whole": whole}
-        self.fs.write_next_version(self.path, COMMIT_PREFIX, json.dumps(record))
-
     def exists(self) -> bool:
-        return self.fs.latest_versioned(self.path, COMMIT_PREFIX) is not None
+        return self.spark.catalog.tableExists(self.name)
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType.fromJson(self.commit()["schema"])
+        return self.read().schema
 
-    # -- reading --------------------------------------------------------
     def read(self) -> DataFrame:
-        commit = self.commit()
-        schema, folder = T.StructType.fromJson(commit["schema"]), f"{self.path}/{commit['state']}"
-        with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.StringType())])
-        names = [n for n in self.fs.list_names(folder) if n.startswith(f"{BATCH_COL}=")]
-        if not names:
-            return self.spark.createDataFrame([], schema)
-        return (
-            self.spark.read.schema(with_batch)
-            .option("basePath", folder)
-            .parquet(*[f"{folder}/{n}" for n in names])
-            .select(*[f.name for f in schema.fields])
-        )
-
-    # -- writing --------------------------------------------------------
-    def _write_counted(self, df: DataFrame, path: str) -> None:
-        """Write Parquet files, counting the rows on the way (no second pass)."""
+        return self.spark.table(self.name)
+
+    def _make_current(self, folder: str, schema: T.StructType) -> None:
+        """Point the table at a folder."""
+        kinds = lambda fields: [(f.name, f.dataType) for f in fields]
+        if self.exists() and kinds(self.schema) == kinds(schema):
+            quoted = folder.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{quoted}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self.spark.catalog.createTable(self.name, path=folder, source="parquet", schema=schema)
+        own = _WRITTEN_HERE.setdefault(self.name, [])
+        own.append(folder)
+        # The state before the current one stays for readers that have it open.
+        while len(own) > 2:
+            path, file_system = hadoop_path(self.spark, own.pop(0))
+            file_system.delete(path, True)
+
+    def _counted(self, rows: DataFrame, write) -> None:
+        """Write rows, counting them on the way (no second pass)."""
         seen = Observation(f"written_{uuid.uuid4().hex}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        write(rows.observe(seen, F.count(F.lit(1)).alias("rows")).write)
         self.last_write_rows = int(seen.get["rows"])
 
-    def _write_state(self, df: DataFrame, schema: T.StructType, whole: bool) -> None:
-        batch = _batch_id()
-        state = f"state-{batch}"
-        self._write_counted(df, f"{self.path}/{state}/{BATCH_COL}={batch}")
-        self._make_current(state, schema, whole)
-        own = _WRITTEN_HERE.setdefault(self.path, [])
-        own.append(state)
-        while len(own) > 2:
-            self.fs.delete(f"{self.path}/{own.pop(0)}")
-
-    def replace(self, df: DataFrame, whole: bool = False) -> DataFrame:
-        """Recreate the table with the incoming rows' schema; ``whole`` rows replace an underlying store too."""
-        self._write_state(df, df.schema, whole)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Recreate the table with the incoming rows' schema."""
+        folder = f"{self.path}/{uuid.uuid4().hex}"
+        self._counted(rows, lambda writer: writer.parquet(folder))
+        self._make_current(folder, rows.schema)
         return self.read()
 
-    def reload(self, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
+    def reload(self, rows: DataFrame, schema: T.StructType | None = None) -> DataFrame:
         """Replace the rows, keeping the declared schema (cast by column name)."""
-        commit = self.commit()
-        declared = schema or (T.StructType.fromJson(commit["schema"]) if commit else df.schema)
-        self._write_state(conform(df, declared), declared, bool(commit and commit["whole"]))
-        return self.read()
+        return self.replace(conform(rows, schema or (self.schema if self.exists() else rows.schema)))
 
     def create(self, schema: T.StructType) -> None:
         """Make the table an empty one with a declared schema."""
-        state = f"state-{_batch_id()}"
-        self.fs.mkdirs(f"{self.path}/{state}")
-        self._make_current(state, schema, False)
+        self._make_current(f"{self.path}/{uuid.uuid4().hex}", schema)
+
+    def drop(self) -> None:
+        """Take the table out of the catalog; files that another run wrote stay in their folder, unread."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-    def append(self, df: DataFrame, defaults: dict | None = None) -> str:
-        """Append rows by column name; a missing table is created. Returns the batch id.
+    def append(self, rows: DataFrame, defaults: dict | None = None) -> None:
+        """Append rows by column name; a missing table is created.
 
         Columns of the table that the rows omit get their entry of
         ``defaults`` (a column expression) or NULL.
         """
         if not self.exists():
-            self.create(df.schema)
-        rows = conform(df, self.schema, defaults=defaults)
-        batch = _batch_id()
-        folder = f"{self.path}/{self.commit()['state']}"
-        staging = f"{folder}/_staging_{batch}"
-        self._write_counted(rows, staging)
-        self.fs.rename(staging, f"{folder}/{BATCH_COL}={batch}")
-        return batch
+            self.create(rows.schema)
+        self._counted(conform(rows, self.schema, defaults=defaults), lambda writer: writer.insertInto(self.name))
 
     def add_columns(self, fields: Iterable[T.StructField]) -> list[str]:
         """Add columns that are absent; rows already stored read NULL there."""
-        commit = self.commit()
-        schema = T.StructType.fromJson(commit["schema"])
-        have = {f.name.lower() for f in schema.fields}
+        have = {name.lower() for name in self.schema.fieldNames()}
         added = [f for f in fields if f.name.lower() not in have]
         if added:
-            self._make_current(commit["state"], T.StructType([*schema.fields, *added]), commit["whole"])
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({columns})")
         return [f.name for f in added]

@@ -9,7 +9,7 @@ resumes from its last committed batch and emits nothing twice.
 from __future__ import annotations
 
 import datetime as dt
-import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +22,7 @@ from ..functions.schemas import schema
 from ..plans import dimensions as dims
 from ..plans import model
 from ..plans.warehouse import Warehouse
-from ..sources.tables import FileSystem
+from ..sources.tables import hadoop_path
 from .revenue_state import DELTA_COLUMNS, INVOICE_BLOCK, revenue_state_step
 
 
@@ -30,7 +30,9 @@ def land_load(rows: DataFrame, landing: str, name: str) -> None:
     """Add one load to a landing folder; it is written aside and appears whole, by one rename."""
     aside = f"{landing}/_{name}"
     rows.write.parquet(aside)
-    FileSystem(rows.sparkSession, landing).rename(aside, f"{landing}/{name}")
+    source, file_system = hadoop_path(rows.sparkSession, aside)
+    if not file_system.rename(source, hadoop_path(rows.sparkSession, f"{landing}/{name}")[0]):
+        raise OSError(f"cannot move {aside} to {landing}/{name}")
 
 
 def read_landing(
@@ -231,37 +233,27 @@ def daily_revenue(deltas: DataFrame) -> DataFrame:
 class TrackDimensionWriter:
     """``foreachBatch`` writer merging each arriving track load into the type-2 dimension.
 
-    The stamp of each applied load is recorded beside the dimension (one new
-    small file per load), so a batch replayed after a failure is recognised
-    and skipped.
+    The warehouse records the stamp of each applied load, so a batch replayed
+    after a failure is recognised and skipped.
     """
 
     def __init__(self, spark: SparkSession, warehouse_root: str, read_lookup):
         self.spark = spark
         self.root = warehouse_root
         self.read_lookup = read_lookup
-        self.marker_prefix = "_applied_track_load-"
-
-    def _applied(self, fs: FileSystem) -> str | None:
-        current = fs.latest_versioned(self.root, self.marker_prefix)
-        if current is None:
-            return None
-        return json.loads(fs.read_text(current))["last_stamp"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fs = FileSystem(self.spark, self.root)
         warehouse = Warehouse(self.spark, self.root)
         stamps = [r[0] for r in batch.select(model.STAMP).distinct().orderBy(model.STAMP).collect()]
         for stamp in stamps:
-            applied = self._applied(fs)
-            if applied is not None and stamp.isoformat(sep=" ") <= applied:
+            applied = warehouse.last_load("dim_track")
+            if applied is not None and stamp <= applied:
                 continue
             at = timestamp_literal(stamp)
             rows = batch.where(F.col(model.STAMP) == at).distinct()
             snapshot = dims.track_snapshot(rows, dims.latest_lookups(self.read_lookup, up_to=at))
-            warehouse.merge_track_snapshot(snapshot, stamp.date() if isinstance(stamp, dt.datetime) else stamp)
-            record = {"last_stamp": stamp.isoformat(sep=" "), "batch_id": batch_id}
-            fs.write_next_version(self.root, self.marker_prefix, json.dumps(record))
+            warehouse.merge_track_snapshot(snapshot, stamp.date())
+            warehouse.finish_load("dim_track", stamp)
 
 
 def maintain_track_dimension(

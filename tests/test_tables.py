@@ -81,13 +81,6 @@ def test_a_reader_keeps_its_state_while_the_table_is_replaced(spark, workdir):
     assert [r.id for r in table.read().collect()] == [2]
 
 
-def test_the_newest_commit_is_found_by_number(spark, workdir):
-    table = Table(spark, f"{workdir}/t")
-    table.fs.write_text(f"{workdir}/_c-99999.json", "old")
-    table.fs.write_next_version(workdir, "_c-", "new")
-    assert table.fs.read_text(table.fs.latest_versioned(workdir, "_c-")) == "new"
-
-
 def test_a_rewritten_log_replaces_the_store_below_it_at_once(spark, workdir):
     spark.createDataFrame([(1, 5)], "id bigint, price int").write.parquet(f"{workdir}/base/track.parquet")
     store = OperationalStore(spark, f"{workdir}/ods", base=SourceDir(spark, f"{workdir}/base"))
