@@ -50,8 +50,8 @@ from starweave.session import new_run_dir
 
 RANGE = 1 << 16
 LONGEST_WORD = 1 << 12
-BLOCK_WORDS = 1 << 20
-_KEPT_WORDS = 300_000
+BLOCK_WORDS = 1 << 19
+_KEPT_WORDS = 100_000
 _LEARNED_AT_ONCE = 4096
 _COMPOSED_AT_ONCE = 16
 _NEXT_WORD = re.compile(r"(?<=\S) ")
@@ -141,7 +141,7 @@ class Aligner:
             self.listings: list[str] = []
             self.n_a: list[int] = []
             self.n_b: list[int] = []
-            self.links: list[list[int]] = []  # a pair of ids each, as one number
+            self.links: list[bytes] = []  # of 64 bits each, a pair of ids as one number
             self.changed: set[int] = set()  # words that a tokenizer does not keep as they are
         for column in (self.listings, self.n_a, self.n_b, self.links):
             del column[kept:]
@@ -191,9 +191,9 @@ class Aligner:
         edges, n_a, n_b = np.append(0, last), np.append(0, n_a), np.append(0, n_b)
         self.n_a += np.diff(n_a[edges]).tolist()
         self.n_b += np.diff(n_b[edges]).tolist()
-        places, links, edges = (n_a + n_b)[edges].tolist(), links.tolist(), edges.tolist()
+        places, links, edges = (n_a + n_b)[edges].tolist(), links.astype("<i8").tobytes(), edges.tolist()
         self.listings += ["".join(shown[i:j]) for i, j in zip(places, places[1:])]
-        self.links += [links[i:j] for i, j in zip(edges, edges[1:])]
+        self.links += [links[8 * i : 8 * j] for i, j in zip(edges, edges[1:])]
 
     def words(self, words: list[str]) -> list[int]:
         """The numbers of words, under which all else is found."""
@@ -258,14 +258,16 @@ def _blocks(
     doc_ids, groups, words = [], [], []
 
     def block() -> pa.RecordBatch:
-        edges, joined = np.cumsum([0, *map(len, words)]), list(chain.from_iterable(words))
+        edges, joined = np.cumsum([0, *map(len, words)]), np.concatenate(words).tolist()
         links = list(map(aligner.links.__getitem__, joined))
-        columns = {"n_a": aligner.n_a, "n_b": aligner.n_b, "n_links": None}
-        for name, values in columns.items():
-            sizes = map(values.__getitem__, joined) if values else map(len, links)
-            columns[name] = np.diff(np.append(0, np.cumsum(np.fromiter(sizes, np.int64, len(joined))))[edges])
+        sizes = {name: map(getattr(aligner, name).__getitem__, joined) for name in ("n_a", "n_b")}
+        sizes["n_links"] = (len(own) // 8 for own in links)
+        columns = {
+            name: np.diff(np.append(0, np.cumsum(np.fromiter(own, np.int64, len(joined))))[edges])
+            for name, own in sizes.items()
+        }
         pairs, places, counts = np.unique(
-            np.fromiter(chain.from_iterable(links), np.int64), return_inverse=True, return_counts=True
+            np.frombuffer(b"".join(links), "<i8"), return_inverse=True, return_counts=True
         )
         row = {"block": number, "doc_ids": doc_ids, "groups": groups, **columns, "pairs": pairs, "counts": counts}
         return _block_row(row | {"links": places.astype("<u4").tobytes()})
@@ -281,7 +283,7 @@ def _blocks(
                 numbers = []
             doc_ids.append(doc_id)
             groups.append(_shown("".join(map(aligner.listings.__getitem__, numbers)), digests))
-            words.append(numbers)
+            words.append(np.array(numbers, np.int32))
             waiting += len(numbers)
         if waiting >= BLOCK_WORDS or len(aligner.numbers) > 2 * _KEPT_WORDS:
             yield block()
