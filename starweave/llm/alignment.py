@@ -226,7 +226,7 @@ class Aligner:
 
 @functools.lru_cache(maxsize=1)
 def _aligner(definition: str, model: bytes) -> Aligner:
-    """The worker's aligner, kept between its tasks."""
+    """The worker's aligner; its tables stay between tasks, its words do not."""
     return Aligner(definition, model)
 
 
@@ -291,7 +291,8 @@ def _blocks(
             number, doc_ids, groups, words, waiting = number + 1, [], [], [], 0
     if doc_ids:
         yield block()
-    aligner.forget(_KEPT_WORDS)
+    # The worker may wait long for its next task.
+    aligner.forget()
 
 
 def cut_ranges(text: str, size: int = RANGE, longest: int = LONGEST_WORD) -> list[tuple[str, int, int]]:
