@@ -28,7 +28,6 @@ their own, and their links count each time.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 import re
@@ -50,9 +49,9 @@ from starweave.session import new_run_dir
 
 RANGE = 1 << 16
 LONGEST_WORD = 1 << 12
-BLOCK_WORDS = 1 << 19
+BLOCK_WORDS = 1 << 18
 _KEPT_WORDS = 100_000
-_LEARNED_AT_ONCE = 4096
+_READ_AT_ONCE, _LEARNED_AT_ONCE = 250, 4096
 _COMPOSED_AT_ONCE = 16
 _NEXT_WORD = re.compile(r"(?<=\S) ")
 _SPACE_MARK = "▁"
@@ -224,12 +223,6 @@ class Aligner:
         return Fragment(True, ids((0, 0), head), groups, tuple(links[1:].tolist()), *sizes, ids(tail, (None, None)))
 
 
-@functools.lru_cache(maxsize=1)
-def _aligner(definition: str, model: bytes) -> Aligner:
-    """The worker's aligner; its tables stay between tasks, its words do not."""
-    return Aligner(definition, model)
-
-
 _BLOCK = pa.schema(
     [("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("groups", pa.list_(pa.string()))]
     + [(c, pa.list_(pa.int64())) for c in ("n_a", "n_b", "n_links", "pairs", "counts")]
@@ -254,7 +247,7 @@ def _blocks(
     tokenizers: Broadcast, digests: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Blocks of aligned documents: what each has, and its links as places in the block's list of distinct pairs."""
-    aligner, number = _aligner(*tokenizers.value), TaskContext.get().partitionId() << 32
+    aligner, number = Aligner(*tokenizers.value), TaskContext.get().partitionId() << 32
     doc_ids, groups, words = [], [], []
 
     def block() -> pa.RecordBatch:
@@ -273,7 +266,7 @@ def _blocks(
         return _block_row(row | {"links": places.astype("<u4").tobytes()})
 
     waiting = 0
-    for batch in batches:
+    for batch in (batch.slice(i, _READ_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, _READ_AT_ONCE)):
         texts = [text.as_py() or "" for text in batch.column("text")]
         split = [_NEXT_WORD.split(text) if text else [] for text in texts]
         found = iter(aligner.words(list(chain.from_iterable(split))))
@@ -291,8 +284,6 @@ def _blocks(
             number, doc_ids, groups, words, waiting = number + 1, [], [], [], 0
     if doc_ids:
         yield block()
-    # The worker may wait long for its next task.
-    aligner.forget()
 
 
 def cut_ranges(text: str, size: int = RANGE, longest: int = LONGEST_WORD) -> list[tuple[str, int, int]]:
@@ -359,7 +350,7 @@ def _fragment_of(row: dict) -> Fragment | None:
 
 
 def _align_ranges(tokenizers: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    aligner = _aligner(*tokenizers.value)
+    aligner = Aligner(*tokenizers.value)
     for batch in batches:
         for row in batch.to_pylist():
             fragment = aligner.range(row["text"], row["low"], row["high"])
@@ -403,7 +394,8 @@ def _long_documents(documents: DataFrame, tokenizers: Broadcast, digests: bool)
         together = F.floor(F.col("place") / _COMPOSED_AT_ONCE).alias("together")
         fragments = fragments.groupBy("document", together).applyInArrow(_compose_ranges, _FRAGMENT_COLUMNS)
         last //= _COMPOSED_AT_ONCE
-    return fragments.mapInArrow(lambda batches: _blocks_of_fragments(digests, batches), _BLOCK_COLUMNS)
+    # In a stage of its own, so that a task needs one Python worker at a time.
+    return fragments.checkpoint().mapInArrow(lambda batches: _blocks_of_fragments(digests, batches), _BLOCK_COLUMNS)
 
 
 def _with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
