@@ -3,11 +3,13 @@
     python -m starweave refresh  --source DIR --warehouse DIR [--run-date YYYY-MM-DD]
     python -m starweave store    --source DIR --warehouse DIR
     python -m starweave history  --source DIR --warehouse DIR
+    python -m starweave layers   --source DIR --warehouse DIR
 
 ``refresh`` rebuilds the web star, ``store`` adds the store channel's new
 dates and facts (safe to rerun), ``history`` replays every track load into
-the type-2 track dimension.  Each prints the counts its loads report.  The
-session comes from ``spark-submit``/the environment; a local session is
+the type-2 track dimension, ``layers`` takes every load not yet finished through
+all layers.  Each prints the counts its loads report.  Later runs find the
+tables through the cluster's metastore.  The session comes from ``spark-submit``/the environment; a local session is
 started when none is configured.
 """
 
@@ -19,6 +21,7 @@ import json
 
 from .jobs.loads import replay_track_history
 from .plans import model
+from .plans.layered import LayeredWarehouse
 from .plans.warehouse import Warehouse, store_inputs_from_ods
 from .session import apply_runtime_settings, build_session, shared_dir
 from .sources.ods import SourceDir
@@ -26,7 +29,7 @@ from .sources.ods import SourceDir
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="starweave", description=__doc__.splitlines()[0])
-    parser.add_argument("command", choices=("refresh", "store", "history"))
+    parser.add_argument("command", choices=("refresh", "store", "history", "layers"))
     parser.add_argument("--source", required=True, help="folder of the operational tables (<name>.parquet)")
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse tables")
     parser.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today())
@@ -35,6 +38,12 @@ def main(argv: list[str] | None = None) -> None:
     apply_runtime_settings(spark)
     shared_dir(spark)
     source = SourceDir(spark, args.source)
+    if args.command == "layers":
+        layered = LayeredWarehouse(spark, args.warehouse)
+        layered.replay(source)
+        for row in layered.counts().orderBy("load_stamp", "layer", "table_name").toLocalIterator():
+            print(json.dumps(row.asDict(), default=str))
+        return
     warehouse = Warehouse(spark, args.warehouse)
     if args.command == "refresh":
         reports = warehouse.refresh(source, args.run_date)
