@@ -6,7 +6,7 @@
     python -m starweave layers   --source DIR --warehouse DIR
 
 ``refresh`` rebuilds the web star, ``store`` adds the store channel's new
-dates and facts (safe to rerun), ``history`` replays every track load into
+dates and facts since its last run (safe to rerun), ``history`` replays every track load into
 the type-2 track dimension, ``layers`` takes every load not yet finished through
 all layers.  Each prints the counts its loads report.  Later runs find the
 tables through the cluster's metastore.  The session comes from ``spark-submit``/the environment; a local session is
@@ -20,9 +20,9 @@ import datetime as dt
 import json
 
 from .jobs.loads import replay_track_history
-from .plans import model
 from .plans.layered import LayeredWarehouse
-from .plans.warehouse import Warehouse, store_inputs_from_ods
+from .plans.store_queue import load_store_sales, source_loads
+from .plans.warehouse import Warehouse
 from .session import apply_runtime_settings, build_session, shared_dir
 from .sources.ods import SourceDir
 
@@ -48,8 +48,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         reports = warehouse.refresh(source, args.run_date)
     elif args.command == "store":
-        invoices, sale_lines = store_inputs_from_ods(source, warehouse.loaded_lines(model.CHANNEL_NAMES[model.STORE]))
-        reports = warehouse.integrate_store(invoices, sale_lines)
+        loads = source_loads(source)
+        reports = load_store_sales(warehouse, source, loads[-1]) if loads else []
     else:
         reports = replay_track_history(spark, source.read, warehouse)
     for report in reports:

@@ -75,6 +75,35 @@ WEB_SALES_FACTS = f"SELECT * FROM {_WEB}"
 STORE_SALES_FACTS = f"SELECT * FROM {_STORE}"
 TWO_CHANNEL_SALES_FACTS = f"SELECT * FROM {_TWO_CHANNEL}"
 
+_KNOWN_AT_LOAD = (
+    "(SELECT * EXCLUDE (__rn) FROM (SELECT load, r.*, row_number() OVER (PARTITION BY load, {key} "
+    "ORDER BY date_integration DESC) AS __rn FROM loads JOIN {table} r ON date_integration <= load "
+    "WHERE source_system = 'store') WHERE __rn = 1)"
+)
+STORE_LINES_THAT_WAITED = f"""
+WITH loads AS (
+    SELECT date_integration AS load FROM invoice UNION SELECT date_integration FROM invoice_line
+    UNION SELECT date_integration FROM buyer UNION SELECT date_integration FROM track
+), tracks AS (SELECT track_id, min(date_integration) AS since FROM track GROUP BY track_id),
+customers AS (SELECT customer_id, min(date_integration) AS since FROM buyer GROUP BY customer_id),
+tried AS (
+    SELECT l.load, l.invoice_line_id, coalesce(t.since <= l.load, false) AS has_track,
+        coalesce(c.since <= l.load, false) AS has_customer
+    FROM {_KNOWN_AT_LOAD.format(key="invoice_line_id", table="invoice_line")} l
+    JOIN {_KNOWN_AT_LOAD.format(key="invoice_id", table="invoice")} i ON l.load = i.load AND l.invoice_id = i.invoice_id
+    LEFT JOIN tracks t ON l.track_id = t.track_id LEFT JOIN customers c ON i.customer_id = c.customer_id
+    WHERE {parse_ts("i.invoice_date")} IS NOT NULL AND l.quantity IS NOT NULL
+), loaded AS (
+    SELECT invoice_line_id, min(load) FILTER (has_track AND has_customer) AS loaded_at FROM tried GROUP BY invoice_line_id
+)
+SELECT invoice_line_id AS nk_invoice_line_id, min(load) AS waiting_since,
+    arg_min(CASE WHEN has_track THEN 'customer' WHEN has_customer THEN 'track' ELSE 'both' END, load) AS missing,
+    any_value(loaded_at) AS loaded_at
+FROM tried JOIN loaded USING (invoice_line_id)
+WHERE loaded_at IS NULL OR load < loaded_at
+GROUP BY invoice_line_id
+"""
+
 _LATEST_TRACK = latest("track", "track_id")
 _FLAT_TRACKS = (
     f"(SELECT t.track_id, t.album_id, al.artist_id, t.media_type_id, t.genre_id, t.name AS track_name, "
@@ -567,6 +596,7 @@ ORACLES = {
     "refresh_after_repeat_snapshot": WEB_SALES_FACTS,
     "fact_sales_store_increment": STORE_SALES_FACTS,
     "warehouse_integrate_store": TWO_CHANNEL_SALES_FACTS,
+    "store_orphan_queue": STORE_LINES_THAT_WAITED,
     "dim_track_scd2_load": FIRST_TRACK_DIMENSION,
     "dim_customer_load": CUSTOMER_DIMENSION,
     "dim_date_load": WEB_DATE_DIMENSION,

@@ -18,6 +18,7 @@ from ..operators.stretches import compact_copies
 from ..plans import dimensions as dims
 from ..plans import layers
 from ..plans import model
+from ..plans import store_queue
 from ..plans.layered import STAR_TABLES, LayeredWarehouse
 from ..plans.warehouse import Warehouse, store_inputs_from_ods
 from ..session import new_run_dir
@@ -238,6 +239,18 @@ def fact_sales_web_upsert(spark: SparkSession, source_dir: str, run_date: dt.dat
     return warehouse.read("sales")
 
 
+def store_orphan_queue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store sales loaded one source load at a time; returns the lines that had to wait for a track or customer."""
+    warehouse, source = _fresh(spark, source_dir, "store-queue")
+    warehouse.ensure_tables()
+    for load in store_queue.source_loads(source):
+        known = AsOf(source, load)
+        warehouse.load_dim_track(known, load.date())
+        warehouse.add_customers(known)
+        store_queue.load_store_sales(warehouse, source, load)
+    return store_queue.waiting_lines(warehouse)
+
+
 def bridge_after_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """The playlist-track bridge over every version of the replayed track history."""
     warehouse, source = _fresh(spark, source_dir, "track-history")

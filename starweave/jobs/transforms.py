@@ -15,6 +15,7 @@ from ..plans import dimensions as dims
 from ..plans import facts as fx
 from ..plans import model
 from ..sources.ods import SourceDir
+from ..sources.tables import Table
 from .common import RUN_TS, prepare
 
 
@@ -184,11 +185,16 @@ def invoice_date_parts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def parsed_invoice_dates(invoices: DataFrame, on_bad: str = "keep") -> DataFrame:
-    """Invoice rows with ``invoice_ts`` and ``status``; ``on_bad`` is 'keep' or 'fail'.
+def parsed_invoice_dates(invoices: DataFrame, on_bad: str = "keep", quarantine: Table | None = None) -> DataFrame:
+    """Invoice rows with ``invoice_ts`` and ``status``; ``on_bad`` says what happens to unreadable dates.
 
-    To quarantine unreadable dates, keep them and split the rows on ``status``.
+    'keep' flags them, 'fail' stops the job at the first, and 'quarantine'
+    moves them to the ``quarantine`` table and returns the other rows.
     """
+    if on_bad not in ("keep", "fail", "quarantine"):
+        raise ValueError(f"on_bad is 'keep', 'fail' or 'quarantine', not {on_bad!r}")
+    if (on_bad == "quarantine") != (quarantine is not None):
+        raise ValueError("a quarantine table belongs to on_bad='quarantine'")
     ts = parse_timestamp("invoice_date")
     rows = invoices.select(
         "source_system", "invoice_id", model.STAMP, "invoice_date", ts.alias("invoice_ts")
@@ -197,12 +203,17 @@ def parsed_invoice_dates(invoices: DataFrame, on_bad: str = "keep") -> DataFrame
         message = F.concat(F.lit("unreadable invoice_date: "), F.col("invoice_date"))
         check = F.when(F.col("status") == "bad", F.raise_error(message)).otherwise(F.col("status"))
         return rows.withColumn("status", check)
+    if on_bad == "quarantine":
+        quarantine.append(rows.where(F.col("status") == "bad"))
+        return rows.where(F.col("status") != "bad")
     return rows
 
 
-def parse_invoice_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every invoice row with its parsed time and a parse status."""
-    return parsed_invoice_dates(_src(spark, source_dir).read("invoice"))
+def parse_invoice_dates(
+    spark: SparkSession, source_dir: str, on_bad: str = "keep", quarantine: Table | None = None
+) -> DataFrame:
+    """Every invoice row with its parsed time and a parse status; see ``parsed_invoice_dates`` for the choices."""
+    return parsed_invoice_dates(_src(spark, source_dir).read("invoice"), on_bad, quarantine)
 
 
 # Declared store line schema (32-bit ids) used when conforming lines.

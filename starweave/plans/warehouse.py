@@ -35,6 +35,7 @@ TABLE_SCHEMAS = {
 # The order in which tables may be dropped: none goes before those that refer to it.
 DROP_ORDER = ("sales", "bridge_playlist_track", "dim_track", "dim_customer", "dim_playlist", "dim_date")
 FINISHED_LOADS = schema("step string, load_stamp timestamp_ntz")
+STORE_STEP = "store sales"  # how the store's loads are recorded as finished
 
 
 @dataclass
@@ -65,7 +66,7 @@ class Warehouse:
 
     def reset(self) -> None:
         """Make all tables empty ones with their declared columns, whatever run wrote them; facts go first."""
-        for name in (*DROP_ORDER, "finished_loads"):
+        for name in (*DROP_ORDER, "store_queue", "finished_loads"):
             self.table(name).drop()
         self.ensure_tables()
 
@@ -79,6 +80,12 @@ class Warehouse:
         table = self.table("finished_loads")
         table.append(self.spark.createDataFrame([(step, stamp)], FINISHED_LOADS))
 
+    def forget_loads(self, step: str) -> None:
+        """Let a step apply all source loads again."""
+        if self.last_load(step) is not None:
+            table = self.table("finished_loads")
+            table.reload(table.read().where(F.col("step") != step))
+
     def read(self, name: str) -> DataFrame:
         """A warehouse table; an empty table of the declared schema when never written."""
         table = self.table(name)
@@ -178,6 +185,7 @@ class Warehouse:
 
     def load_fact_sales_web(self, source) -> LoadReport:
         """Replace every fact (store ones included) with the web facts."""
+        self.forget_loads(STORE_STEP)
         self.ensure_sales_columns()
         checked = self.checked_web_lines(source)
         tally = checked.agg(
@@ -273,6 +281,16 @@ class Warehouse:
             self.table("dim_date").append(missing)
         return LoadReport("dim_date", {"added": added})
 
+    def add_customers(self, source) -> LoadReport:
+        """Append customers the dimension lacks; those present keep their row and key, so that facts stay right."""
+        stored = self.read("dim_customer")
+        rows = dims.dim_customer_rows(source.read("buyer"), source.read("employee")).where("nk_customer_id is not null")
+        missing = rows.join(stored.select("nk_customer_id"), "nk_customer_id", "left_anti")
+        keyed = assign_dense_keys(missing, ["nk_customer_id"], "tk_customer", max_key(stored, "tk_customer"))
+        table = self.table("dim_customer")
+        table.append(keyed.select(*model.DIM_CUSTOMER.fieldNames()))
+        return LoadReport("dim_customer", {"added": table.last_write_rows})
+
     def loaded_lines(self, channel_name: str) -> DataFrame:
         """The ids of a channel's lines that are facts already, as ``invoice_line_id``."""
         sales = self.read("sales")
