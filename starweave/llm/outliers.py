@@ -7,9 +7,10 @@ medians, it is fitted again and again to the three quarters of the documents
 nearest to it, so that bad documents, even many, do not shift it.  Documents
 too far from the centre (Mahalanobis distance) are rejected.
 
-Sources with fewer than ``FEWEST`` documents in a language share one estimate
-with that language's other small sources.  Every spread has a floor, since most
-documents have no symbols or repeats at all and a few are no fault.
+Every language and source has an estimate of its own, so a verdict does not
+depend on what other sources hold.  Every spread has a floor, since most
+documents have no symbols or repeats at all and a few are no fault; the floors
+also keep groups of a few documents regular.
 
 A NULL text has no words and fails the base rules, like every text under 50
 words.  NULL languages and sources are groups like others.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starweave.llm.text import SPACE, let
 
-FEWEST = 200
+_PARTS = 64  # tasks that the documents of one group are spread over
 NEAREST = 0.75
 STEPS = 4
 # 0.9999 and 0.5 quantiles of the chi-squared distribution with four degrees of freedom.
@@ -85,6 +86,11 @@ def _statistics() -> dict[str, Column]:
     }
 
 
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join documents to the one row of their group, which every part of the group gets a copy of."""
+    return rows.join(groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1)))), ["group", "part"])
+
+
 def _estimate(rows: DataFrame, names: list[str]) -> DataFrame:
     """Per group the centre and the whitening matrix (inverse Cholesky factor) of its rows."""
     p = range(len(names))
@@ -101,7 +107,7 @@ def _estimate(rows: DataFrame, names: list[str]) -> DataFrame:
 
 def _with_distance(rows: DataFrame, estimate: DataFrame, names: list[str]) -> DataFrame:
     """Add ``distance``, the squared Mahalanobis distance from the group's centre."""
-    rows = rows.join(estimate, "group")
+    rows = _with_group(rows, estimate)
     for i, name in enumerate(names):
         rest = F.col(name) - F.col(f"m{i}")
         for k in range(i):
@@ -126,30 +132,27 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     counted = counted.withColumns({"base_failed": failed, **_statistics()}).checkpoint()
     names = list(FLOORS)
 
-    judged = counted.where(~F.col("base_failed"))
-    sizes = judged.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    large = sizes.where(F.col("n") >= FEWEST).select(F.to_json(F.struct("lang", "source")).alias("own"))
-    judged = judged.withColumn("own", F.to_json(F.struct("lang", "source"))).join(
-        large.withColumn("large", F.lit(True)), "own", "left"
+    judged = counted.where(~F.col("base_failed")).withColumns(
+        {
+            "group": F.to_json(F.struct("lang", "source")),
+            "part": F.pmod(F.xxhash64("doc_id", "n_words", "word_chars"), F.lit(_PARTS)).cast("int"),
+        }
     )
-    # The flag tells the small sources of a language from its documents without a source.
-    group = F.when(F.col("large"), F.col("own")).otherwise(F.to_json(F.struct("lang", F.lit(True).alias("pooled"))))
-    judged = judged.withColumn("group", group).drop("own", "large").checkpoint()
 
     # The first fit is to the rows that are nearest to the medians, each statistic in units of its floor.
     medians = judged.groupBy("group").agg(
         *[F.percentile(F.round(n, 2), F.lit(0.5)).alias(f"median_{n}") for n in names]
     )
     offsets = [F.abs(F.col(n) - F.col(f"median_{n}")) / FLOORS[n] for n in names]
-    near = judged.join(medians, "group").withColumn("distance", F.greatest(*offsets)).select(*judged.columns, "distance")
+    near = _with_group(judged, medians).withColumn("distance", F.greatest(*offsets)).select(*judged.columns, "distance")
     for _ in range(STEPS):
         inside = near.withColumn("rank", F.log1p("distance"))
         limits = _quantiles(inside, "rank", NEAREST)
-        inside = inside.join(limits, "group").where(F.round("rank", 2) <= F.col("limit"))
+        inside = _with_group(inside, limits).where(F.round("rank", 2) <= F.col("limit"))
         near = _with_distance(judged, _estimate(inside, names), names)
     # The nearest rows alone understate the spread; the median distance sets it right.
     middle = _quantiles(near, "distance", 0.5).withColumn("scale", F.greatest(F.lit(1.0), F.col("limit") / MIDDLE))
-    near = near.join(middle.select("group", "scale"), "group").withColumn("distance", F.col("distance") / F.col("scale"))
+    near = _with_group(near, middle.select("group", "scale")).withColumn("distance", F.col("distance") / F.col("scale"))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     unjudged = counted.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"))
     rows = near.select(*columns, "distance").unionByName(unjudged)
