@@ -13,7 +13,8 @@ within a slot are sorted.
 
 A NULL text has no words, and neither it nor an empty one is ever counted
 against a budget.  NULL is a source of its own, the last.  Repeated rows are
-documents of their own and are taken equally often.
+documents of their own that stand next to each other in the queue, so the
+budget may end between them.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats
     ``copies`` says how often the mix takes the document; ``taken`` is that times its size.
     """
     keys = ["doc_id", "source", "text_hash", "size"]
-    # Rows that repeat each other are queued together.
+    # Rows that repeat each other are sorted as one.
     items = (
         documents.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count("text").alias("size"))
         .groupBy(*keys)
@@ -69,7 +70,7 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats
         .withColumns({"words": F.col("size") * F.col("rows"), "shuffled": F.xxhash64("doc_id", "text_hash")})
         .checkpoint()
     )
-    bits = max(0, math.ceil(math.log2(max(1, items.count()) / _SLOT_ROWS)))
+    bits = max(0, math.ceil(math.log2(max(1, items.agg(F.sum("rows")).first()[0] or 0) / _SLOT_ROWS)))
     targets = source_targets(items.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_repeats)
     targets = targets.checkpoint()
     slot = F.shiftrightunsigned("shuffled", 64 - bits) if bits else F.lit(0).cast("bigint")
@@ -86,6 +87,8 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats
         queued.join(slots, ["number", "slot"])
         .withColumn("sent", F.col("before") + F.sum("words").over(within))
         .checkpoint()
+        .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+        .withColumn("sent", F.col("sent") - (F.col("rows") - F.col("row")) * F.col("size"))
     )
 
     def finish(copy: Column | int) -> Column:
@@ -96,23 +99,22 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats
     for copy in range(1, most_repeats + 1):
         on_time = F.lit(True) if cut is None else F.struct(finish(F.lit(copy)), "shuffled") <= F.struct(*map(F.lit, cut))
         taken += F.when((F.col("size") > 0) & on_time, 1).otherwise(0)
-    return queued.select(
-        *keys, "source_size", "target", taken.alias("copies"), F.explode(F.sequence(F.lit(1), "rows")).alias("row")
-    ).select(*keys, "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    taken = queued.select(*keys, "source_size", "target", taken.alias("copies"))
+    return taken.withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def _budget_end(queued: DataFrame, finish, most_repeats: int, slots: int) -> tuple[float, int] | None:
     """Finish time and shuffled place of the last copy within the budget, None if all are within it."""
     copies = (
-        queued.where("words > 0")
+        queued.where("size > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(most_repeats))))
-        .select(finish(F.col("copy")).alias("finish"), "shuffled", "words")
+        .select(finish(F.col("copy")).alias("finish"), "shuffled", "size")
         .withColumn("slot", F.floor(F.col("finish") * slots))
     )
     budget = queued.select("number", "target").distinct().agg(F.sum("target")).first()[0] or 0.0
     # Copies finish at an even pace, so every slot of time holds a few thousand.
     so_far = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-    sums = copies.groupBy("slot").agg(F.sum("words").alias("n")).withColumn("total", F.sum("n").over(so_far))
+    sums = copies.groupBy("slot").agg(F.sum("size").alias("n")).withColumn("total", F.sum("n").over(so_far))
     # Rounding of the targets must not cost the last copy.
     over = sums.where(F.col("total") > budget + 0.5).orderBy("slot").first()
     if over is None:
@@ -120,7 +122,7 @@ def _budget_end(queued: DataFrame, finish, most_repeats: int, slots: int) -> tup
     running = Window.orderBy("finish", "shuffled").rowsBetween(Window.unboundedPreceding, 0)
     last = (
         copies.where(F.col("slot") == over["slot"])
-        .withColumn("total", over["total"] - over["n"] + F.sum("words").over(running))
+        .withColumn("total", over["total"] - over["n"] + F.sum("size").over(running))
         .where(F.col("total") <= budget + 0.5)
         .orderBy(F.desc("finish"), F.desc("shuffled"))
         .first()
@@ -130,13 +132,29 @@ def _budget_end(queued: DataFrame, finish, most_repeats: int, slots: int) -> tup
 
 def take_mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with its own columns."""
-    keys = {"doc_id": "__id", "source": "__source", "text_hash": "__text", "copies": "__copies"}
-    taken = mix(documents, weights, most_repeats).where("copies > 0")
-    taken = taken.select(*[F.col(c).alias(name) for c, name in keys.items()]).distinct()
+    keys = {"doc_id": "__id", "source": "__source", "text_hash": "__text"}
+    taken = (
+        mix(documents, weights, most_repeats)
+        .groupBy(*[F.col(c).alias(name) for c, name in keys.items()])
+        .agg(F.sum("copies").alias("__all"), F.count(F.lit(1)).alias("__rows"))
+        .selectExpr(*keys.values(), "__all div __rows as __copies", "__all % __rows as __more")
+        .checkpoint()
+    )
     same = (
         F.col("doc_id").eqNullSafe(F.col("__id"))
         & F.col("source").eqNullSafe(F.col("__source"))
         & (F.col("__hash") == F.col("__text"))
     )
-    rows = documents.withColumn("__hash", F.xxhash64("text")).join(taken, same)
-    return rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*documents.columns)
+    hashed = documents.withColumn("__hash", F.xxhash64("text"))
+
+    def repeated(rows: DataFrame, times: str) -> DataFrame:
+        return rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), times))).select(*documents.columns)
+
+    mixed = repeated(hashed.join(taken.where("__copies > 0"), same), "__copies")
+    # Where the budget ends between rows that repeat each other, one of them stands for those before its end.
+    more = taken.where("__more > 0")
+    if more.isEmpty():
+        return mixed
+    row = F.first(F.struct(*documents.columns)).alias("__row")
+    ends = hashed.join(more, same).groupBy(*keys.values(), "__more").agg(row)
+    return mixed.unionByName(repeated(ends.select("__row.*", "__more"), "__more"))

@@ -36,8 +36,11 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     rotated = turns.join(speakers.distinct(), F.col("conv_id").eqNullSafe(F.col("own_conv")))
     own = F.col("by") == F.col("speaker")
     role = F.when(own, "assistant").when(F.col("by") == SYSTEM, SYSTEM).otherwise("user")
-    # Line breaks or markers in a name could end the header.
-    name = F.when(role == "user", F.regexp_replace("by", r"[^\p{L}\p{N}_.-]+", "_"))
+    # Spaces, line breaks or markers in a name could end it or the header; their codes keep all names distinct.
+    plain = F.transform(
+        F.split("by", ""), lambda c: F.when(c.rlike(r"[\p{L}\p{N}_.-]"), c).otherwise(F.concat(F.lit("%"), F.hex(c)))
+    )
+    name = F.when(role == "user", F.array_join(plain, ""))
     header = F.concat(role, F.coalesce(F.concat(F.lit(" name="), name), F.lit("")))
     text = F.concat(F.lit(BEGIN), header, F.lit("\n"), "said", F.lit(f"{END}\n"))
     return rotated.select(
