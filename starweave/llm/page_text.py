@@ -9,15 +9,18 @@ windows of lines the lengths are summed, those within article elements with
 more weight.  The sum surges where the main text begins and falls to nothing
 where it ends; of these stretches the one with the most text is kept, with all
 others in the same block of the page, since a box may part a story.  If it lies
-in an article element, the whole element is kept, with the articles next to it.
+in an article element, the whole element is kept, with the articles next to it
+that run on like it; teasers of other stories do not.
 
-A NULL, empty or text-free page gives an empty text.  Unclosed and crossed
-tags are tolerated; nothing is shortened, whatever the length of the page.
+A NULL, empty or text-free page gives an empty text.  Paragraphs, list items
+and table cells end where HTML ends them without a tag; other unclosed and
+crossed tags are tolerated.  Nothing is shortened, whatever the length of the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -43,12 +46,27 @@ _INLINE = frozenset(
     "ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ARTICLE = frozenset(("article", "main"))
+_ARTICLE = ("article", "main")
 # Elements that are parts of a text.
 _PARTS = frozenset(
     "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption table thead tbody tfoot tr td th "
     "section details summary".split()
 )
+# What the start of an element ends without a tag, unless one of the last elements stands between them.
+_ENDED_BY = {
+    **dict.fromkeys(
+        "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 "
+        "h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section table ul".split(),
+        (("p",), ("table", "td", "th", "caption", "button", "object", "template")),
+    ),
+    "li": (("li",), ("ul", "ol", "menu", "table")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", "table"))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
+    "tr": (("tr",), ("table",)),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot"), ("table",))),
+}
+# Where a name like "commentList" has its second word.
+_SECOND_WORD = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 
 
 def _with_word(words: str) -> re.Pattern:
@@ -59,7 +77,7 @@ def _with_word(words: str) -> re.Pattern:
 # Names of blocks that stand beside the article, however long they are.
 _BESIDE_NAMES = _with_word(
     "nav|navbar|navigation|menu|breadcrumbs?|sidebar|side-bar|footer|related|recommended|comments?|comment-list|replies"
-    "|respond|disqus|pagination|pager|skip-link"
+    "|discussions?|respond|disqus|pagination|pager|skip-link"
 )
 # Names that only hint at something else than the article: whole pages are wrapped in such blocks, too.
 _HINT_NAMES = _with_word(
@@ -89,7 +107,8 @@ class _Lines(HTMLParser):
         self.plain, self.linked = [0], [0]  # characters outside and inside links
         self._parts: list[tuple[int, str]] = []
         self._open: list[tuple[str, int, bool]] = []  # element, its block, whether its name sets it beside the article
-        self._articles = self._links = 0
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements, by name
+        self._articles = self._links = self._besides = 0
 
     def _end_line(self) -> None:
         if self._parts:
@@ -101,7 +120,7 @@ class _Lines(HTMLParser):
             return _OUT
         if tag in _ARTICLE or tag in ("html", "body"):
             return _PLAIN
-        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+        names = _SECOND_WORD.sub("-", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
         role = (attributes.get("role") or "").lower()
         if (
             role in _BESIDE_ROLES
@@ -118,19 +137,30 @@ class _Lines(HTMLParser):
 
     def _close(self, depth: int) -> None:
         """Close the open elements from a depth on."""
-        for name, _, _ in self._open[depth:]:
+        for name, _, beside in reversed(self._open[depth:]):
+            self._depths[name].pop()
             self._articles -= name in _ARTICLE
             self._links -= name == "a"
+            self._besides -= beside
         del self._open[depth:]
 
+    def _innermost(self, names: tuple[str, ...]) -> int:
+        """Depth of the last open element with one of the names, -1 if there is none."""
+        return max(self._depths[name][-1] if self._depths[name] else -1 for name in names)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self._parts.append((self._open[-1][1] if self._open else 0, " "))
         if tag not in _INLINE:
             self._end_line()
+        if tag in _ENDED_BY:
+            ended, around = _ENDED_BY[tag]
+            depth = self._innermost(ended)
+            if depth > self._innermost(around + _ARTICLE):
+                self._close(depth)
         if tag in _VOID:
             return
-        if tag in _ARTICLE and not self._articles and not any(beside for _, _, beside in self._open):
+        if tag in _ARTICLE and not self._articles and not self._besides:
             # A menu or header that was left open before the article does not hold it.
             left = (i for i, (name, _, _) in enumerate(self._open) if name in _BEFORE or name in _DROPPED)
             self._close(next(left, len(self._open)))
@@ -142,9 +172,12 @@ class _Lines(HTMLParser):
             self.plain.append(0)
             self.linked.append(0)
             block = len(self.parents) - 1
-        self._open.append((tag, block, mark >= _NAMED and tag not in _BEFORE and tag not in _DROPPED))
+        beside = mark >= _NAMED and tag not in _BEFORE and tag not in _DROPPED
+        self._depths[tag].append(len(self._open))
+        self._open.append((tag, block, beside))
         self._articles += tag in _ARTICLE
         self._links += tag == "a"
+        self._besides += beside
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -155,12 +188,9 @@ class _Lines(HTMLParser):
         if tag not in _INLINE:
             self._end_line()
         # Elements left open inside the closed one end with it; a stray end tag is ignored.
-        for depth in range(len(self._open) - 1, -1, -1):
-            if self._open[depth][0] == tag:
-                self._close(depth)
-                return
-            if self._open[depth][0] in _ARTICLE:
-                return
+        depth = self._innermost((tag,))
+        if depth >= 0 and depth >= self._innermost(_ARTICLE):
+            self._close(depth)
 
     def handle_data(self, data: str) -> None:
         name, block, _ = self._open[-1] if self._open else ("", 0, False)
@@ -226,6 +256,25 @@ def _same_story(parser: _Lines, stretch: list[tuple[str, int]]) -> list[bool]:
     return within
 
 
+def _teasers(parser: _Lines, articles: list[int], lines: list[tuple[str, int]], story: int) -> set[int]:
+    """The articles that only lead to another story than the one in article ``story``.
+
+    They hold a link, less than half as much text, and at most one line that runs on like the story's.
+    """
+    lengths: dict[int, list[int]] = {}
+    for text, block in lines:
+        if text:
+            lengths.setdefault(articles[block], []).append(len(text))
+    linked = {articles[block] for block, n in enumerate(parser.linked) if n}
+    whole = sum(lengths[story])
+    usual = sum(n * n for n in lengths[story]) / whole  # the line that a character of the story is in
+    return {
+        article
+        for article, own in lengths.items()
+        if article != story and article in linked and 2 * sum(own) < whole and sum(2 * n >= usual for n in own) < 2
+    }
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page, its blocks joined by line breaks."""
     parser, html = _Lines(), html or ""
@@ -255,8 +304,12 @@ def main_text(html: str | None) -> str:
     if 2 * lengths[first:last][inside[first:last]].sum() > lengths[first:last].sum():
         # The text is that of an article element: all of it belongs, and so do articles next to it.
         longest = max(range(first, last), key=lambda i: lengths[i] * inside[i])
-        home = parser.parents[articles[lines[longest][1]]]
-        return "\n".join(t for t, block in lines if t and articles[block] and parser.parents[articles[block]] == home)
+        story = articles[lines[longest][1]]
+        other = _teasers(parser, articles, lines, story) | {0}
+        home = parser.parents[story]
+        return "\n".join(
+            t for t, block in lines if t and articles[block] not in other and parser.parents[articles[block]] == home
+        )
     within = _same_story(parser, lines[first:last])
     return "\n".join(t for i, (t, block) in enumerate(lines) if t and (first <= i < last or within[block]))
 
