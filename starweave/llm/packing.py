@@ -9,7 +9,8 @@ first.
 A document longer than a sequence is cut into full pieces after a shorter
 first one.  The pieces are dealt evenly over shards of about ``SHARD``
 documents, each packed by one task, so no task grows with the corpus; a shard
-leaves only a few sequences unfilled.
+leaves only a few sequences unfilled.  Full pieces are sequences of their own and
+pass through without waiting for others, so long documents need no more memory.
 """
 
 from __future__ import annotations
@@ -88,6 +89,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, documents: int) -> DataFrame:
     def packed(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(parts)
         bins, offsets = place(table.column("length").to_numpy(), capacity)
+        yield from placed(table, bins, offsets)
+
+    def placed(table: pa.Table, bins: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids = (table.column("__shard").to_numpy() << 32) + bins
         table = table.select(given).append_column("sequence_id", pa.array(ids, pa.int64()))
         yield from table.append_column("offset", pa.array(offsets, pa.int64())).to_batches()
@@ -95,7 +99,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, documents: int) -> DataFrame:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A partition holds whole shards, one after the other.
         waiting: list[pa.RecordBatch] = []
-        last = None
+        last, full = None, 0
         for batch in batches:
             shard = batch.column("__shard").to_numpy()
             edges = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(shard)]
@@ -103,15 +107,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, documents: int) -> DataFrame:
                 if high > low and waiting and last != shard[low]:
                     yield from packed(waiting)
                     waiting = []
-                if high > low:
+                if high > low and shard[low] < 0:
+                    full = full if last == shard[low] else 0
+                    pieces = pa.Table.from_batches([batch.slice(low, high - low)])
+                    yield from placed(pieces, np.arange(full, full + high - low), np.zeros(high - low, np.int64))
+                    full += high - low
+                elif high > low:
                     waiting.append(batch.slice(low, high - low))
-                    last = shard[low]
+                last = shard[low] if high > low else last
         if waiting:
             yield from packed(waiting)
 
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint")}).schema
+    shard = F.pmod(F.xxhash64(*given), F.lit(shards).cast("bigint"))
     return (
-        pieces.withColumn("__shard", F.pmod(F.xxhash64(*given), F.lit(shards).cast("bigint")))
+        # Full pieces have shards of their own, with numbers below zero.
+        pieces.withColumn("__shard", F.when(F.col("length") == capacity, -1 - shard).otherwise(shard))
         .repartition("__shard")
         .sortWithinPartitions("__shard", *given)
         .mapInArrow(fill, schema)
