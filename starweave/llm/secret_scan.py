@@ -5,7 +5,10 @@ deterministic automaton (subset construction, then minimisation) whose
 transition table is indexed by state and byte, so one pass over a text tells
 which rules match in it.  Bytes after which the automaton is always back at its
 start, such as a line break, cut the texts into stretches that no match
-crosses; the stretches are read side by side.  Only where a rule was seen does
+crosses; the stretches are read side by side.  Longer stretches are read in
+pieces: first it is worked out where each piece leads from every state, which
+few bytes narrow down to a few, then all pieces are read from the state that the
+ones before them lead to.  Only where a rule was seen does
 its expression run, to tell the exact span.  A private key is seen by its first
 line; its span goes on through the END line or, if that is missing, through the
 lines of base64 that follow.
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 
 # What a rule's matches begin with, the characters that follow, and how many
 # of those there must be; fewer make no secret but are still passed over.  The
-# last four are published formats of access tokens and private keys.
+# others are published formats of access tokens and private keys.
 RULES = {
     "assign": (r"(?i:(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?)", r"[A-Za-z0-9+/_.=-]", 6),
     "access": (r"AKIA", r"[A-Z0-9]", 16),
@@ -37,6 +40,15 @@ RULES = {
     "github": (r"gh[pousr]_", r"[A-Za-z0-9]", 36),
     "slack": (r"xox[abprs]-", r"[A-Za-z0-9-]", 15),
     "jwt": (r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.", r"[A-Za-z0-9_-]", 10),
+    "github_fine": (r"github_pat_", r"[A-Za-z0-9_]", 82),
+    "gitlab": (r"glpat-", r"[A-Za-z0-9_-]", 20),
+    "google": (r"AIza", r"[A-Za-z0-9_-]", 35),
+    "stripe": (r"[rs]k_live_", r"[A-Za-z0-9]", 24),
+    "sendgrid": (r"SG\.", r"[A-Za-z0-9_.-]", 66),
+    "npm": (r"npm_", r"[A-Za-z0-9]", 36),
+    "pypi": (r"pypi-AgE", r"[A-Za-z0-9_-]", 50),
+    "digitalocean": (r"do[opr]_v1_", r"[0-9a-f]", 64),
+    "shopify": (r"shp(?:at|ca|pa|ss)_", r"[0-9a-fA-F]", 32),
     "private_key": (r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY----", r"-", 1),
 }
 # What ends a private key or begins the next one, and the base64 of a key without an end: long runs, whatever
@@ -48,8 +60,8 @@ _KEY_LINES = re.compile(
     rb"|(?:\s*\n|\\n)[\x20\t>#*|\"']*+[A-Za-z0-9+/=]++(?=[\x20\t\r\"',]*(?:\n|\\n|\Z)))*"
 )
 STRETCH = 2048
-# After a beginning this many characters are enough to look closer, which keeps the automaton small.
-_ENOUGH = 4
+# Pieces of long stretches whose ways through the automaton are worked out together.
+PIECES = 256
 
 
 def _key_end(data: bytes, start: int, end: int) -> int:
@@ -175,16 +187,52 @@ class Scanner:
     def __init__(self, rules: dict[str, tuple[str, str, int]] = RULES):
         self.kinds = list(rules)
         self._exact = [(re.compile(f"{a}({tail}+)".encode()), least) for a, tail, least in rules.values()]
-        enough = [f"{a}{tail}{{{min(least, _ENOUGH) if a else least}}}" for a, tail, least in rules.values()]
+        # After a beginning one character is enough to look closer, which keeps the automaton small.
+        enough = [f"{a}{tail}{{{1 if a else least}}}" for a, tail, least in rules.values()]
         table, self._marks = build_automaton(enough)
         self._reset = (table == 0).all(axis=0)
         self._table = (table * 256).astype(np.int32).ravel()
 
+    def _ends(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The state after each of some adjoining pieces of ``STRETCH`` bytes, of which the first starts anew."""
+        count, ends = len(self._marks), [0]
+        for low in range(0, len(starts), PIECES):
+            own = starts[low : low + PIECES]
+            place, state = np.repeat(own, count), np.tile(np.arange(count, dtype=np.int32) * 256, len(own))
+            way = np.arange(len(state))  # where each piece and first state is found in ``state``
+            for step in range(STRETCH):
+                state = self._table[state + data[place + step]]
+                if step + 1 in (2, 4, 8, 16, 64, 256):
+                    # Ways that meet go on as one.
+                    _, kept, back = np.unique(place * (count * 256) + state, return_index=True, return_inverse=True)
+                    place, state, way = place[kept], state[kept], back.ravel()[way]
+            for piece in range(len(own)):
+                ends.append(int(state[way[piece * count + (ends[-1] >> 8)]]))
+        return np.array(ends[1:], np.int32)
+
     def _seen(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Bit set of the rules seen in each stretch; all stretches advance together."""
+        entries, stretch = np.zeros(len(starts), np.int32), np.arange(len(starts))
+        if (lengths > 2 * STRETCH).any():
+            pieces = np.where(lengths > 2 * STRETCH, -(-lengths // STRETCH), 1)
+            stretch = np.repeat(stretch, pieces)
+            number = np.arange(len(stretch)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            starts, rest = starts[stretch] + number * STRETCH, lengths[stretch] - number * STRETCH
+            entries = np.zeros(len(starts), np.int32)
+            for long in np.flatnonzero(pieces > 1):
+                own = slice(*np.searchsorted(stretch, [long, long + 1]))
+                # The last piece may be shorter; nobody needs to know where it leads.
+                entries[own][1:] = self._ends(data, starts[own][:-1])
+            lengths = np.where(pieces[stretch] > 1, np.minimum(rest, STRETCH), rest)
+        seen = np.zeros(stretch[-1] + 1 if len(stretch) else 0, np.int64)
+        np.bitwise_or.at(seen, stretch, self._read(data, starts, lengths, entries))
+        return seen
+
+    def _read(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Bit set of the rules seen in each piece, read from its entry state."""
         order = np.argsort(-lengths, kind="stable")
-        starts, lengths = starts[order], lengths[order]
-        state, seen = np.zeros(len(starts), np.int32), np.zeros(len(starts), np.int64)
+        starts, lengths, state = starts[order], lengths[order], entries[order]
+        seen = np.zeros(len(starts), np.int64)
         active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left") if len(lengths) else []
         for step, n in enumerate(active):
             state[:n] = self._table[state[:n] + data[starts[:n] + step]]
