@@ -4,8 +4,9 @@ Each task lays its candidates out by dimension, in tiles.  For a query it adds
 up the scores one block of dimensions after the other.  What the remaining
 dimensions can still add is at most the product of the two remaining lengths;
 candidates that cannot reach the query's k-th best score so far are dropped and
-the survivors are moved together before the next block.  Nothing is
-approximate.
+the survivors are moved together before the next block.  A tile finishes the
+scores of its most promising candidates after the first block, so even the first
+tile has such a score to compare with.  Nothing is approximate.
 
 The queries are sent to the tasks in batches of at most ``QUERY_BYTES``,
 whatever their number; each task returns k candidates per query at most.
@@ -14,11 +15,13 @@ Components are floor(256 * x).  Rows without an id or a vector, and vectors
 with a component that is NULL or not finite, take no part, neither do vectors
 of another length than the query's, nor a query's own row.  Repeated rows are
 candidates, and queries, of their own.  Equal scores go to the smaller id.
-Scores beyond 64 bits count as the largest or smallest such number.
+Scores beyond 64 bits count as the largest or smallest such number.  Vectors with
+components beyond ``LARGE`` are scored in whole Python integers, without bounds.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 TILE = 16_384
 DIMENSIONS = 16
 QUERY_BYTES = 32 << 20
+LARGE = 1 << 20
 _INT64 = np.iinfo(np.int64)
 
 
@@ -48,44 +52,66 @@ def quantised(vectors: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return out
 
 
+def _integers(matrix: np.ndarray) -> np.ndarray:
+    """The same numbers as Python integers, which have no largest."""
+    return np.vectorize(int, otypes=[object])(matrix)
+
+
 class Tile:
     """Candidates of one vector length, by dimension."""
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray, largest_query: float):
         order = np.argsort(ids, kind="stable")
         self.ids = ids[order]
-        # The smallest type in which every sum is exact.
+        # The smallest type in which every sum is exact, if there is one.
         most = max(1.0, np.abs(matrix).max()) * max(1.0, largest_query) * matrix.shape[1]
-        kind = np.float32 if most < 2**24 else np.float64 if most < 2**53 else object
-        columns = matrix[order].T
-        self.columns = np.vectorize(int, otypes=[object])(columns) if kind is object else columns.astype(kind, order="C")
-        squares = np.square(columns[::-1], dtype=np.float64).cumsum(axis=0)[::-1]
-        self.rest = np.sqrt(squares[DIMENSIONS::DIMENSIONS])  # length left after each block
+        self.bounded = most < 2**53
+        self.columns = matrix[order].T.astype(np.float32 if most < 2**24 else np.float64, order="C")
+        if self.bounded:
+            squares = np.square(self.columns[::-1], dtype=np.float64).cumsum(axis=0)[::-1]
+            self.rest = np.sqrt(squares[DIMENSIONS::DIMENSIONS])  # length left after each block
+        self.scored = 0  # components that searches multiplied
+
+    @functools.cached_property
+    def _exact(self) -> np.ndarray:
+        return _integers(self.columns)
 
     def best(self, query: np.ndarray, own: int, k: int, least: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best candidates that reach ``least``; the first ids of equal scores."""
-        query = query.astype(self.columns.dtype) if self.columns.dtype != object else np.array([*map(int, query)], object)
+        if self.bounded and np.abs(query).max() <= LARGE:
+            ids, scores = self._survivors(query.astype(self.columns.dtype), own, k, least)
+        else:
+            ids, scores = self.ids, np.clip(_integers(query) @ self._exact, _INT64.min, _INT64.max)
+        found = np.flatnonzero((scores >= least) & (ids != own))
+        if len(found) > k:
+            edge = np.partition(scores[found], len(found) - k)[len(found) - k]
+            above = found[scores[found] > edge]
+            found = np.concatenate([above, found[scores[found] == edge][: k - len(above)]])
+        return ids[found], scores[found].astype(np.int64)
+
+    def _survivors(self, query: np.ndarray, own: int, k: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of all candidates that may be among the k best."""
         lengths = np.sqrt(np.square(query.astype(np.float64))[::-1].cumsum()[::-1])
-        alive, columns, scores = None, self.columns, 0
+        ids, columns, alive, scores = self.ids, self.columns, None, 0
         for block, start in enumerate(range(0, len(query), DIMENSIONS)):
-            scores = scores + query[start : start + DIMENSIONS] @ columns[start : start + DIMENSIONS]
-            if start + DIMENSIONS >= len(query):
+            end = start + DIMENSIONS
+            scores = scores + query[start:end] @ columns[start:end]
+            self.scored += columns[start:end].size
+            if end >= len(query):
                 break
+            if start == 0:
+                others = np.flatnonzero(ids != own)
+                if len(others) >= k:
+                    # Any k whole scores are a limit; those that lead so far make a high one.
+                    leading = others[np.argpartition(scores[others], len(others) - k)[len(others) - k :]]
+                    least = max(least, (scores[leading] + query[end:] @ columns[end:, leading]).min())
             rest = self.rest[block] if alive is None else self.rest[block][alive]
             # A little more than the bound, for the rounding of the lengths.
-            hopeful = np.flatnonzero(scores + (rest * lengths[start + DIMENSIONS] * (1 + 1e-6) + 1) >= least)
+            hopeful = np.flatnonzero(scores + (rest * lengths[end] * (1 + 1e-6) + 1) >= least)
             if 2 * len(hopeful) < len(rest):
                 alive = hopeful if alive is None else alive[hopeful]
-                scores, columns = scores[hopeful], columns[:, hopeful]
-        if self.columns.dtype == object:
-            scores = np.clip(scores, _INT64.min, _INT64.max)
-        ids = self.ids if alive is None else self.ids[alive]
-        found = np.flatnonzero((scores >= least) & (ids != own))
-        if len(found) > k:
-            edge = np.partition(scores[found], len(found) - k)[len(found) - k]
-            above = found[scores[found] > edge]
-            found = np.concatenate([above, found[scores[found] == edge][: k - len(above)]])
-        return ids[found], scores[found].astype(np.int64)
+                ids, scores, columns = ids[hopeful], scores[hopeful], columns[:, hopeful]
+        return ids, scores
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -112,7 +138,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
 def _search(queries: dict, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     best = {n: [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(ids) for n, (ids, _) in queries.items()}
-    largest = {n: np.abs(matrix).max() for n, (_, matrix) in queries.items()}
+    largest = {n: min(np.abs(matrix).max(), LARGE) for n, (_, matrix) in queries.items()}
 
     def search(waiting: list[pa.RecordBatch]) -> None:
         table = pa.Table.from_batches(waiting)
@@ -120,14 +146,19 @@ def _search(queries: dict, k: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         for n, (rows, matrix) in quantised(table.column("embedding")).items():
             if n not in queries:
                 continue
-            tile = Tile(candidates[rows], matrix, largest[n])
-            for i, (own, query) in enumerate(zip(*queries[n])):
-                ids, scores = best[n][i]
-                more_ids, more = tile.best(query, own, k, scores[-1] if len(scores) == k else _INT64.min)
-                if len(more):
-                    ids, scores = np.concatenate([ids, more_ids]), np.concatenate([scores, more])
-                    order = np.lexsort((ids, ~scores))[:k]
-                    best[n][i] = ids[order], scores[order]
+            large = np.abs(matrix).max(axis=1) > LARGE
+            for part in (~large, large):
+                if part.any():
+                    search_tile(Tile(candidates[rows[part]], matrix[part], largest[n]), n)
+
+    def search_tile(tile: Tile, n: int) -> None:
+        for i, (own, query) in enumerate(zip(*queries[n])):
+            ids, scores = best[n][i]
+            more_ids, more = tile.best(query, own, k, scores[-1] if len(scores) == k else _INT64.min)
+            if len(more):
+                ids, scores = np.concatenate([ids, more_ids]), np.concatenate([scores, more])
+                order = np.lexsort((ids, ~scores))[:k]
+                best[n][i] = ids[order], scores[order]
 
     waiting, size = [], 0
     for batch in batches:
