@@ -9,6 +9,7 @@ resumes from its last committed batch and emits nothing twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,9 @@ def land_load(rows: DataFrame, landing: str, name: str) -> None:
         raise OSError(f"cannot move {aside} to {landing}/{name}")
 
 
-def read_landing(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream over a landing folder's loads, oldest first; a batch takes all that has landed by default."""
-    stream = spark.readStream.schema(schema)
-    if files_per_batch:
-        stream = stream.option("maxFilesPerTrigger", files_per_batch)
-    return stream.parquet(path)
+def read_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream over a landing folder's loads; a batch takes all that has landed."""
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -53,6 +49,22 @@ def run_to_end(query: StreamingQuery) -> None:
         query.stop()
 
 
+def run_load_by_load(start: Callable[[], StreamingQuery], landings: Iterable[Callable[[], None]]) -> None:
+    """Land loads one after another, each when the stream has taken all before it, then stop.
+
+    A load is one batch, however many files it has.  The stream starts when the first load is there.
+    """
+    query = None
+    try:
+        for land in landings:
+            land()
+            query = query or start()
+            query.processAllAvailable()
+    finally:
+        if query:
+            query.stop()
+
+
 # -- validation -------------------------------------------------------------
 
 def line_rules() -> list[tuple[str, F.Column]]:
@@ -108,8 +120,8 @@ def store_sales_stream(
 
     Each id keeps the first row that arrives (later corrections are ignored)
     by streaming de-duplication.  Which of two loads in one batch comes first
-    is not defined, so read both inputs one file per batch; lines and invoices meet in a stream-stream
-    join that waits for whichever side comes later.  Known tracks and
+    is not defined, so land a load when the one before is through
+    (``run_load_by_load``); lines and invoices meet in a stream-stream join that waits for whichever side comes later.  Known tracks and
     customers are static lookups.
     """
     store_lines = lines.where(F.col("source_system") == model.STORE).dropDuplicates(["invoice_line_id"])
@@ -143,14 +155,24 @@ def store_sales_stream(
 
 
 def write_append(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Exactly-once append of a stream to a Parquet folder."""
-    return (
-        stream.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .start()
-    )
+    """Exactly-once append of a stream to a Parquet folder.
+
+    Every batch opens and saves the state stores of every partition, so a new
+    stream gets two partitions per core at most; it keeps their number when restarted.
+    """
+    spark, setting = stream.sparkSession, "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(usual), 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        return (
+            stream.writeStream.format("parquet")
+            .option("path", path)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .start()
+        )
+    finally:
+        spark.conf.set(setting, usual)
 
 
 # -- daily revenue ----------------------------------------------------------
