@@ -5,7 +5,7 @@ gives.  A global ``row_number()`` would pull every row into one task, and
 ``monotonically_increasing_id()`` alone depends on how the data happens to
 be partitioned.  Instead the rows are range-partitioned on the order
 columns (Spark samples the key distribution, so partitions stay balanced
-however the ids cluster), sorted within each partition and checkpointed
+however the ids cluster), sorted within each partition and written down
 with each row's partition and position.  The small table of partition
 counts then gives every partition its offset.  Because the order is total,
 the keys depend only on it, never on the partitioning.
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.settled import settled
+
 # The position of a row inside its partition is the low 33 bits of
 # monotonically_increasing_id (the partition index sits above them).
 _POSITION_BITS = 33
@@ -39,12 +41,11 @@ def assign_dense_keys(
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid, pos, offset = "__part", "__pos", "__offset"
-    ranged = (
+    ranged = settled(
         df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in order])
         .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
         .withColumn(pid, F.spark_partition_id())
         .withColumn(pos, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
-        .checkpoint(eager=True)
     )
     counts = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.settled import settled
 from .keys import assign_dense_keys, max_key
 
 NEW, CHANGED, UNCHANGED = "new", "changed", "unchanged"
@@ -116,7 +117,7 @@ def merge(
     every row opens a version, numbered from 1 by natural key.  ``start_key``
     is the state's current maximum key when the caller already knows it.
     """
-    compared = compare_to_active(snapshot, state, cols).checkpoint(eager=True)
+    compared = settled(compare_to_active(snapshot, state, cols))
     changed = compared.where(F.col("status") == CHANGED).select(
         F.col(f"{cols.surrogate_key}{OLD_SUFFIX}").alias(cols.surrogate_key)
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import timestamp_literal
 from ..functions.schemas import schema
 from ..sources.ods import AsOf, OperationalStore
+from ..sources.settled import frees_settled
 from ..sources.tables import Table
 from . import layers, model
 from .warehouse import Warehouse
@@ -64,6 +65,7 @@ class LayeredWarehouse:
 
         layers.ods_append_snapshot(staged, self.ods, load)
 
+    @frees_settled
     def load(self, source, load: dt.datetime, run_date: dt.date) -> None:
         """Take a source load through all layers that have not finished it."""
         done = {row["layer"] for row in self.counts().where(F.col("load_stamp") == timestamp_literal(load)).collect()}

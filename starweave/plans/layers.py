@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import parse_timestamp, timestamp_literal
 from ..operators.dedupe import latest_per_key
 from ..sources.ods import OperationalStore
+from ..sources.settled import settled
 from ..sources.tables import Table
 from . import model
 
@@ -158,8 +159,8 @@ def stage_store_sources(
         block_on_violations(store_staging_violations(invoices, lines))
     good_inv, good_ln, bad_inv, bad_ln = split_store_rows(invoices, lines)
     # Both are read before either staging table changes, as they may come from there.
-    staged_inv = good_inv.checkpoint(eager=True)
-    staged_ln = good_ln.checkpoint(eager=True)
+    staged_inv = settled(good_inv)
+    staged_ln = settled(good_ln)
     tables = {
         name: Table(spark, f"{staging_root}/{name}")
         for name in ("quarantine/invoice", "quarantine/invoice_line", "invoice", "invoice_line")

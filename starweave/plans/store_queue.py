@@ -21,6 +21,7 @@ from ..functions.dates import parse_timestamp, timestamp_literal
 from ..functions.schemas import schema
 from ..operators.keys import assign_dense_keys, max_key
 from ..sources.ods import AsOf
+from ..sources.settled import frees_settled, settled
 from . import dimensions as dims
 from . import facts as fx
 from . import model
@@ -51,6 +52,7 @@ def waiting_lines(warehouse: Warehouse) -> DataFrame:
     return waited.select(F.col("invoice_line_id").alias("nk_invoice_line_id"), "waiting_since", "missing", "loaded_at")
 
 
+@frees_settled
 def load_store_sales(warehouse: Warehouse, source, load: dt.datetime) -> list[LoadReport]:
     """Add the dates and facts of the store's sales up to a source load.
 
@@ -67,7 +69,7 @@ def load_store_sales(warehouse: Warehouse, source, load: dt.datetime) -> list[Lo
     new = fx.latest_lines(fx.channel_rows(known.read("invoice_line"), model.STORE).where(newer))
     queue = read_queue(warehouse).withColumn("queued", F.struct(*_LINE)).drop(*_LINE)
     loaded = warehouse.loaded_lines(channel).withColumn("is_fact", F.lit(True))
-    lines = (
+    lines = settled(
         new.select("invoice_line_id", F.struct(*[F.col(c).cast(QUEUE[c].dataType).alias(c) for c in _LINE]).alias("new"))
         .join(queue, "invoice_line_id", "full")
         .join(loaded, "invoice_line_id", "left")
@@ -75,7 +77,6 @@ def load_store_sales(warehouse: Warehouse, source, load: dt.datetime) -> list[Lo
         .select("invoice_line_id", "line.*", "waiting_since", "missing", "loaded_at", "is_fact")
         # Facts stay as they are, whatever corrections follow.
         .where(F.col("is_fact").isNull() | F.col("waiting_since").isNotNull())
-        .checkpoint()
     )
     wanted = lines.where(F.col("is_fact").isNull()).select("invoice_id").distinct()
     heads = fx.latest_invoices(
@@ -87,7 +88,7 @@ def load_store_sales(warehouse: Warehouse, source, load: dt.datetime) -> list[Lo
     candidate = F.col("is_fact").isNull() & F.col("invoice_ts").isNotNull() & F.col("quantity").isNotNull()
     no_track, no_customer = F.col("tk_track").isNull(), F.col("tk_customer").isNull()
     unknown = F.when(no_track & no_customer, "both").when(no_track, "track").when(no_customer, "customer")
-    sales = sales.withColumns({"candidate": candidate, "unknown": F.when(candidate, unknown)}).checkpoint()
+    sales = settled(sales.withColumns({"candidate": candidate, "unknown": F.when(candidate, unknown)}))
     waits = F.col("unknown").isNotNull()
     ready = F.col("candidate") & ~waits
     counts = sales.agg(

@@ -19,6 +19,7 @@ from ..functions.dates import timestamp_literal
 from ..functions.schemas import schema
 from ..operators.keys import assign_dense_keys, max_key
 from ..operators.scd2 import merge
+from ..sources.settled import frees_settled, settled
 from ..sources.tables import Table
 from . import dimensions as dims
 from . import facts as fx
@@ -106,12 +107,14 @@ class Warehouse:
     def load_dim_playlist(self, source) -> LoadReport:
         return LoadReport("dim_playlist", {"rows": self._reload("dim_playlist", dims.dim_playlist(source.read("playlist")))})
 
+    @frees_settled
     def load_dim_track(self, source, run_date: dt.date, snapshot: DataFrame | None = None) -> LoadReport:
         """Type-2 merge of the latest track rows (or a given snapshot) into the track dimension."""
         if snapshot is None:
             snapshot = dims.track_snapshot(dims.latest_tracks(source.read), dims.latest_lookups(source.read))
         return self.merge_track_snapshot(snapshot, run_date)
 
+    @frees_settled
     def merge_track_snapshot(self, snapshot: DataFrame, run_date: dt.date) -> LoadReport:
         state = self.read("dim_track")
         before_max, before_closed = 0, 0
@@ -137,6 +140,7 @@ class Warehouse:
             },
         )
 
+    @frees_settled
     def load_dim_customer(self, source) -> LoadReport:
         rows = dims.dim_customer(source.read("buyer"), source.read("employee"))
         return LoadReport("dim_customer", {"rows": self._reload("dim_customer", rows)})
@@ -165,7 +169,7 @@ class Warehouse:
             fx.customer_key_map(self.read("dim_customer")),
             how="left",
         )
-        return keyed.checkpoint(eager=True)
+        return settled(keyed)
 
     @staticmethod
     def _loadable(checked: DataFrame) -> F.Column:
@@ -183,6 +187,7 @@ class Warehouse:
         keyed = assign_dense_keys(rows, ["nk_invoice_line_id"], "tk_sales", 0)
         return keyed.select(*model.SALES.fieldNames())
 
+    @frees_settled
     def load_fact_sales_web(self, source) -> LoadReport:
         """Replace every fact (store ones included) with the web facts."""
         self.forget_loads(STORE_STEP)
@@ -196,6 +201,7 @@ class Warehouse:
         counts["dropped"] = counts["candidates"] - counts["loaded"]
         return LoadReport("sales", counts)
 
+    @frees_settled
     def upsert_fact_sales_web(self, source, after: dt.datetime) -> LoadReport:
         """Apply the source rows stamped later than ``after`` to the stored web facts, which keep their keys.
 
@@ -220,7 +226,7 @@ class Warehouse:
         superseded = versions.join(fx.track_key_map(versions), ["nk_track_id", "tk_track"], "left_anti")
         sales = self.read("sales")
         web = sales.where(F.col("canal_vente") == channel)
-        concerned = (
+        concerned = settled(
             lines.where(newer)
             .select("invoice_line_id")
             .unionByName(lines.join(changed_invoices.distinct(), "invoice_id", "left_semi").select("invoice_line_id"))
@@ -231,7 +237,6 @@ class Warehouse:
                 web.join(superseded, "tk_track", "left_semi").select(F.col("nk_invoice_line_id").alias("invoice_line_id"))
             )
             .distinct()
-            .checkpoint()
         )
         own_lines = lines.join(concerned, "invoice_line_id", "left_semi")
         own_invoices = invoices.join(own_lines.select("invoice_id").distinct(), "invoice_id", "left_semi")
@@ -242,7 +247,7 @@ class Warehouse:
         now = fx.fact_columns(checked.where(self._loadable(checked)), channel).select(line, F.struct(*values).alias("now"))
         ids = concerned.withColumnRenamed("invoice_line_id", line)
         before = web.join(ids, line, "left_semi").select(line, "tk_sales", F.struct(*values).alias("before"))
-        merged = before.join(now, line, "full").checkpoint()
+        merged = settled(before.join(now, line, "full"))
         stored, kept = F.col("before").isNotNull(), F.col("now").isNotNull()
         counts = merged.agg(
             F.count_if(~stored).alias("added"),
@@ -272,15 +277,17 @@ class Warehouse:
         ]
 
     # -- store integration ----------------------------------------------
+    @frees_settled
     def add_dates(self, timestamps: DataFrame, ts_col: str = "invoice_ts") -> LoadReport:
         """Append dates the dimension lacks; dates already present keep their row."""
         rows = dims.date_rows(timestamps, ts_col)
-        missing = rows.join(self.read("dim_date").select("InvoiceDate"), "InvoiceDate", "left_anti").checkpoint()
+        missing = settled(rows.join(self.read("dim_date").select("InvoiceDate"), "InvoiceDate", "left_anti"))
         added = missing.count()
         if added:
             self.table("dim_date").append(missing)
         return LoadReport("dim_date", {"added": added})
 
+    @frees_settled
     def add_customers(self, source) -> LoadReport:
         """Append customers the dimension lacks; those present keep their row and key, so that facts stay right."""
         stored = self.read("dim_customer")
@@ -299,6 +306,7 @@ class Warehouse:
         own = sales.where(F.col("canal_vente") == channel_name)
         return own.select(F.col("nk_invoice_line_id").alias("invoice_line_id"))
 
+    @frees_settled
     def append_channel_sales(self, sale_lines: DataFrame, channel_name: str) -> LoadReport:
         """Append lines not yet loaded for ``channel_name``; orphans are counted and dropped.
 
@@ -311,12 +319,13 @@ class Warehouse:
         candidates = sale_lines.where(
             F.col("invoice_ts").isNotNull() & F.col("quantity").isNotNull()
         ).join(self.loaded_lines(channel_name), "invoice_line_id", "left_anti")
-        checked = fx.attach_keys(
+        keyed = fx.attach_keys(
             candidates,
             fx.track_key_map(self.read("dim_track")),
             fx.customer_key_map(self.read("dim_customer")),
             how="left",
-        ).checkpoint(eager=True)
+        )
+        checked = settled(keyed)
         tally = checked.agg(
             F.count(F.lit(1)).alias("candidates"),
             F.count_if(F.col("tk_track").isNull()).alias("unknown_track"),
@@ -362,7 +371,7 @@ def store_inputs_from_ods(source, loaded: DataFrame | None = None) -> tuple[Data
     dated = dims.with_invoice_ts(invoices)
     if loaded is not None:
         new = lines.select("invoice_line_id", "invoice_id").distinct().join(loaded, "invoice_line_id", "left_anti")
-        new = new.checkpoint()
+        new = settled(new)
         lines = lines.join(new.select("invoice_line_id").distinct(), "invoice_line_id", "left_semi")
         invoices = invoices.join(new.select("invoice_id").distinct(), "invoice_id", "left_semi")
     return dated, fx.parsed_sale_lines(lines, invoices)

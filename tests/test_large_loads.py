@@ -1,11 +1,27 @@
 """What keeps loads of large logs within a machine's memory, disk and time."""
 
+import datetime as dt
 import os
 from functools import partial
 
+from starweave.plans.warehouse import Warehouse
+from starweave.sources.tables import hadoop_path
 from starweave.streaming import loads as streams
 
 
+def test_a_load_removes_its_intermediate_rows(spark, workdir):
+    runs, file_system = hadoop_path(spark, os.path.dirname(workdir))
+    settled = lambda: {
+        str(x.getPath()) for x in (file_system.listStatus(runs) if file_system.exists(runs) else []) if "/settled-" in str(x.getPath())
+    }
+    before = settled()
+    warehouse = Warehouse(spark, f"{workdir}/warehouse")
+    times = spark.createDataFrame([(dt.datetime(2024, 1, d, 9),) for d in (5, 5, 6)], "invoice_ts timestamp_ntz")
+    assert warehouse.add_dates(times).counts == {"added": 2}
+    assert warehouse.read("dim_date").count() == 2
+    assert settled() == before
+
+
 def test_a_load_of_many_files_goes_through_at_once(spark, workdir):
     """The first row of an id wins, and files have no batches of their own."""
 
