@@ -63,5 +63,10 @@ def max_key(df: DataFrame, key: str) -> int:
 
 
 def highest_key_per_natural_key(dim: DataFrame, natural_key: str, key: str) -> DataFrame:
-    """One (natural key, highest surrogate key) row per member of a dimension."""
-    return dim.groupBy(natural_key).agg(F.max(key).alias(key))
+    """One (natural key, highest surrogate key) row per member of a dimension.
+
+    The rows are computed first: Spark divides a frequent key's rows among
+    tasks only where a join reads both sides as they were shuffled, not where
+    it still has to aggregate one of them.
+    """
+    return settled(dim.groupBy(natural_key).agg(F.max(key).alias(key)))

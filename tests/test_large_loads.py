@@ -4,11 +4,45 @@ import datetime as dt
 import os
 from functools import partial
 
+import pytest
+from pyspark.sql import functions as F
+
+from starweave.plans import facts as fx
 from starweave.plans.warehouse import Warehouse
 from starweave.sources.tables import hadoop_path
 from starweave.streaming import loads as streams
 
 
+@pytest.fixture
+def shuffled_joins(spark):
+    """Settings under which small tables meet as large ones do."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    before = {name: spark.conf.get(name, None) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_lines_of_a_frequent_track_are_divided_among_tasks(spark, shuffled_joins):
+    ids = spark.range(0, 60_000, numPartitions=8)
+    lines = ids.select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("track_id"), (F.col("id") % 500).alias("customer_id"))
+    scattered = ids.repartition(8)  # as stored rows are, which must be shuffled to be aggregated
+    tracks = scattered.select(F.col("id").alias("nk_track_id"), (F.col("id") + 1).alias("tk_track"))
+    customers = scattered.where("id < 500").select(F.col("id").alias("nk_customer_id"), (F.col("id") + 1).alias("tk_customer"))
+    keyed = fx.attach_keys(lines, fx.track_key_map(tracks), fx.customer_key_map(customers), how="left")
+    assert len(keyed.where("tk_track = nk_track_id + 1 and tk_customer = nk_customer_id + 1").collect()) == 60_000
+    keyed.collect()
+    assert "skew=true" in keyed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_load_removes_its_intermediate_rows(spark, workdir):
     runs, file_system = hadoop_path(spark, os.path.dirname(workdir))
     settled = lambda: {
