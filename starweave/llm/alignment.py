@@ -19,7 +19,9 @@ range goes on where a word of more than ``LONGEST_WORD`` characters stands.
 
 How often two ids are linked is counted over all documents.  Documents go
 through the tasks in blocks; a block asks for the counts of its distinct pairs
-once, so neither the counts nor the links ever meet in one place.
+once, so neither the counts nor the links ever meet in one place.  Blocks are
+large rows, so few of them are stored or answered together, however large the
+corpus is.
 
 A NULL or empty text has no tokens, nor has one that a tokenizer changes, such
 as one with the mark that it puts for spaces.  Repeated rows are documents of
@@ -50,6 +52,7 @@ from starweave.session import new_run_dir
 RANGE = 1 << 16
 LONGEST_WORD = 1 << 12
 BLOCK_WORDS = 1 << 18
+_BLOCKS_OF_A_TASK = 4
 _KEPT_WORDS = 100_000
 _READ_AT_ONCE, _LEARNED_AT_ONCE = 250, 4096
 _COMPOSED_AT_ONCE = 16
@@ -370,7 +373,7 @@ def _compose_ranges(parts: pa.Table) -> pa.Table:
 def _blocks_of_fragments(digests: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block for each long document."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
             # The text's begin and end are common ends.
             whole = Fragment().then(_fragment_of(row) or Fragment())
             pairs, places, counts = np.unique(np.array(whole.links, np.int64), return_inverse=True, return_counts=True)
@@ -405,7 +408,7 @@ def _with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             column = lambda name: batch.column(name)[i].values
             n_links = column("n_links").to_numpy()
             links = np.frombuffer(batch.column("links")[i].as_py(), "<u4")
-            scores = np.zeros((len(column("pairs")), 2), np.int64)
+            scores = np.zeros((batch.column("n_pairs")[i].as_py(), 2), np.int64)
             if len(scores):
                 answers = column("answers")
                 scores[answers.field("place").to_numpy()] = np.column_stack(
@@ -420,6 +423,18 @@ def _with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
+def _stored(blocks: DataFrame) -> DataFrame:
+    """The same blocks, computed now, in row groups of 16 MB.
+
+    A row group is held in memory as it is written and as it is read.  Parquet looks at its size only after a
+    hundred rows unless it is told to look sooner, and a block can take megabytes.
+    """
+    folder = new_run_dir(blocks.sparkSession, "alignment")
+    sizes = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
+    blocks.write.options(**sizes).parquet(folder)
+    return blocks.sparkSession.read.parquet(folder)
+
+
 def align_documents(documents: DataFrame, byte_tokenizer: str, piece_model: str, digests: bool = False) -> DataFrame:
     """One row per document: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups.
 
@@ -435,9 +450,7 @@ def align_documents(documents: DataFrame, byte_tokenizer: str, piece_model: str,
     texts = in_small_batches(documents).select("doc_id", "text")
     long = F.coalesce(F.length("text"), F.lit(0)) > RANGE
     short = texts.where(~long).mapInArrow(lambda batches: _blocks(tokenizers, digests, batches), _BLOCK_COLUMNS)
-    folder = new_run_dir(spark, "alignment")
-    short.unionByName(_long_documents(texts.where(long), tokenizers, digests)).write.parquet(folder)
-    blocks = spark.read.parquet(folder)
+    blocks = _stored(short.unionByName(_long_documents(texts.where(long), tokenizers, digests)))
 
     asked = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "asked")).select(
         "block", "place", F.col("asked.pairs").alias("pair"), F.col("asked.counts").alias("n")
@@ -447,12 +460,16 @@ def align_documents(documents: DataFrame, byte_tokenizer: str, piece_model: str,
     totals = totals.join(highest, "b").select(
         "pair", "total", (F.col("total") == F.col("highest")).cast("bigint").alias("best")
     )
+    tasks = -(-blocks.count() // _BLOCKS_OF_A_TASK) or 1
     answers = (
         asked.join(totals, "pair")
+        .select("block", "place", "best", "total")
+        .repartition(tasks, "block")
         .groupBy("block")
         .agg(F.collect_list(F.struct("place", "best", "total")).alias("answers"))
     )
-    return blocks.join(answers, "block", "left").mapInArrow(
+    aligned = blocks.withColumn("n_pairs", F.size("pairs")).drop("pairs", "counts").repartition(tasks, "block")
+    return aligned.join(answers, "block", "left").mapInArrow(
         _with_counts,
         "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
         "groups string",

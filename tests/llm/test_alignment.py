@@ -6,9 +6,12 @@ import os
 import random
 from collections import Counter
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starweave.llm import alignment, queries
@@ -93,6 +96,25 @@ def test_documents_match_counts_over_the_corpus(spark, monkeypatch, longest_rang
     assert got == sorted(want, key=str)
 
 
+def test_few_blocks_are_stored_together(spark):
+    """Spark holds a row group in memory; random bytes made up for the test stand for the links of 60 large blocks."""
+    blocks = spark.range(60, numPartitions=1).select("id", F.expr("cast(randstr(1000000, 0) as binary)").alias("links"))
+    stored = alignment._stored(blocks)
+    assert stored.agg(F.sum(F.octet_length("links"))).first()[0] == 60_000_000
+    metadata = [pq.ParquetFile(unquote(urlparse(file).path)).metadata for file in stored.inputFiles()]
+    assert max(part.row_group(i).total_byte_size for part in metadata for i in range(part.num_row_groups)) < 24 << 20
+
+
+def test_more_blocks_are_answered_by_more_tasks(spark):
+    """A task takes its blocks together, so a larger corpus must not mean more of them."""
+    rows = [(i, f"text {i} of many") for i in range(48)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(48, "doc_id")
+    aligned = align_documents(texts, BYTES, PIECES)
+    blocks = texts.select(F.spark_partition_id()).distinct().count()  # each task makes one at least
+    assert aligned.rdd.getNumPartitions() >= blocks / 4 > 5
+    assert aligned.count() == 48
+
+
 def test_an_empty_table_and_the_query(spark, smallest):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert align_documents(empty, BYTES, PIECES).collect() == []
