@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -109,7 +110,8 @@ _PIECES = "task bigint, length int, number bigint, doc_id bigint, start bigint,
 
 def _encode_pieces(definition, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces of at most ``capacity`` tokens, numbered per task and length."""
-    encode, end = encoder_of(definition.value).encode, np.array([end_id], "<u4").tobytes()
+    encode = partial(encoder_of(definition.value).encode, special_tokens=True)
+    end = np.array([end_id], "<u4").tobytes()
     task, numbers = TaskContext.get().partitionId(), [0] * (capacity + 1)
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     names = [column.split()[0] for column in _PIECES.split(", ")]

@@ -16,6 +16,7 @@ pass through without waiting for others, so long documents need no more memory.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,8 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     names = ["doc_id", "piece", "start", "length", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder_of(definition.value).encode, np.array([end_id], "<u4").tobytes()
+        encode = partial(encoder_of(definition.value).encode, special_tokens=True)
+        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

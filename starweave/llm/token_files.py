@@ -16,6 +16,7 @@ table gives an empty file.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -103,7 +104,8 @@ def decode_blocks(page: dict[str, bytes], first: int = 0, last: int | None = Non
 
 
 def _pages(definition: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode, end = encoder_of(definition.value).encode, np.array([end_id], "<u4").tobytes()
+    encode = partial(encoder_of(definition.value).encode, special_tokens=True)
+    end = np.array([end_id], "<u4").tobytes()
     schema = pa.schema(
         [("shard", pa.int32()), ("page", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64())]
         + [(c, pa.list_(pa.int64())) for c in ("doc_ids", "lengths")]

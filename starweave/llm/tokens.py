@@ -3,8 +3,9 @@
 The ids are those that the ``tokenizers`` library gives for the whole text.
 Two encoders reach them faster than a call per text does: byte-level
 vocabularies run on tiktoken's core; those with word ends are encoded word by
-word, and words met before are looked up.  The rare text that holds the string
-of a special token goes to the library itself, which gives it the token's id.
+word, and words met before are looked up.  The string of a special token is
+ordinary text to them; where it shall get the token's id, the rare text that
+holds one goes to the library itself.
 """
 
 from __future__ import annotations
@@ -56,10 +57,7 @@ class _Library:
 
 
 class ByteEncoder:
-    """Encodes texts with a byte-level vocabulary whose ids rank its merges.
-
-    ``ids`` takes the strings of special tokens as ordinary text.
-    """
+    """Encodes texts with a byte-level vocabulary whose ids rank its merges."""
 
     def __init__(self, settings: dict):
         values = _byte_values()
@@ -77,10 +75,13 @@ class ByteEncoder:
         """The bytes that each id stands for."""
         return [self._core.decode_single_token_bytes(i) for i in range(self._core.max_token_value + 1)]
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text as little-endian unsigned 32-bit integers; none for NULL."""
+    def encode(self, text: str | None, special_tokens: bool = False) -> bytes:
+        """The ids of a whole text as little-endian unsigned 32-bit integers; none for NULL.
+
+        With ``special_tokens`` their strings get the tokens' ids, as the library does unless told otherwise.
+        """
         text = text or ""
-        if any(string in text for string in self._library.strings):
+        if special_tokens and any(string in text for string in self._library.strings):
             return self._library.encode(text)
         return np.array(self.ids(text), "<u4").tobytes()
 
@@ -120,10 +121,13 @@ class WordEncoder:
         joined, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
         return [joined[a:b] for a, b in zip(edges, edges[1:])]
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text as little-endian unsigned 32-bit integers; none for NULL."""
+    def encode(self, text: str | None, special_tokens: bool = False) -> bytes:
+        """The ids of a whole text as little-endian unsigned 32-bit integers; none for NULL.
+
+        With ``special_tokens`` their strings get the tokens' ids, as the library does unless told otherwise.
+        """
         text = text or ""
-        if any(string in text for string in self._library.strings):
+        if special_tokens and any(string in text for string in self._library.strings):
             return self._library.encode(text)
         text = self._normal(text)
         words = _WORDS.findall(text) if _SEPARATORS.search(text) else text.split()
