@@ -162,14 +162,8 @@ class Warehouse:
         return self._checked_lines(lines, fx.channel_rows(source.read("invoice"), model.WEB))
 
     def _checked_lines(self, lines: DataFrame, invoices: DataFrame) -> DataFrame:
-        sale_lines = fx.parsed_sale_lines(lines, invoices, how="left")
-        keyed = fx.attach_keys(
-            sale_lines,
-            fx.track_key_map(self.read("dim_track")),
-            fx.customer_key_map(self.read("dim_customer")),
-            how="left",
-        )
-        return settled(keyed)
+        tracks, customers = fx.track_key_map(self.read("dim_track")), fx.customer_key_map(self.read("dim_customer"))
+        return settled(fx.keyed_sale_lines(lines, invoices, tracks, customers))
 
     @staticmethod
     def _loadable(checked: DataFrame) -> F.Column:

@@ -43,6 +43,32 @@ def test_lines_of_a_frequent_track_are_divided_among_tasks(spark, shuffled_joins
     assert "skew=true" in keyed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lines_meet_their_track_before_they_take_on_the_invoice(spark, shuffled_joins):
+    """The lines of a frequent track go through one join, which moves no address of an invoice."""
+    at, day = dt.datetime(2024, 1, 5), "2024-01-05"
+    lines = spark.createDataFrame(
+        [("web", i, i % 4, 7 if i else 8, i, at) for i in range(6)],
+        "source_system string, invoice_line_id long, invoice_id long, track_id long, quantity int, date_integration timestamp_ntz",
+    )
+    invoices = spark.createDataFrame(
+        [("web", i, customer, day, *["made-up street"] * 4, at) for i, customer in ((0, 1), (1, None), (2, 9))],
+        "source_system string, invoice_id long, customer_id long, invoice_date string, billing_address string, "
+        "billing_city string, billing_country string, billing_postal_code string, date_integration timestamp_ntz",
+    )
+    tracks = spark.createDataFrame([(7, 70)], "nk_track_id long, tk_track long")
+    customers = spark.createDataFrame([(1, 10), (None, 11)], "nk_customer_id long, tk_customer long")
+    keyed = fx.keyed_sale_lines(lines, invoices, tracks, customers)
+    got = keyed.select("invoice_line_id", "tk_track", "tk_customer", "__has_invoice", "invoice_ts").collect()
+    day = dt.datetime(2024, 1, 5)
+    assert sorted(map(tuple, got)) == [
+        (0, None, 10, True, day), (1, 70, None, True, day), (2, 70, None, True, day),
+        (3, 70, None, None, None), (4, 70, 10, True, day), (5, 70, None, True, day),
+    ]
+    steps = keyed._sc._jvm.PythonSQLUtils.explainString(keyed._jdf.queryExecution(), "formatted").split("\n\n")
+    moved = [step for step in steps if "hashpartitioning(track_id" in step]
+    assert moved and not any("billing_address" in step for step in moved)
+
+
 def test_a_load_removes_its_intermediate_rows(spark, workdir):
     runs, file_system = hadoop_path(spark, os.path.dirname(workdir))
     settled = lambda: {
