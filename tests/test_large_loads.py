@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starweave.plans import facts as fx
 from starweave.plans.warehouse import Warehouse
+from starweave.session import RUNTIME_SETTINGS
 from starweave.sources.tables import hadoop_path
 from starweave.streaming import loads as streams
 
@@ -43,6 +44,18 @@ def test_lines_of_a_frequent_track_are_divided_among_tasks(spark, shuffled_joins
     assert "skew=true" in keyed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_frequent_key_is_divided_where_partitions_are_few(spark, shuffled_joins):
+    """With eight partitions, a key with a quarter of the rows is less than five times a usual partition."""
+    factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    spark.conf.set(factor, RUNTIME_SETTINGS.get(factor, "5"))
+    ids = spark.range(0, 60_000, numPartitions=8)
+    rows = ids.select("id", F.when(F.col("id") % 4 == 0, 0).otherwise(F.col("id")).alias("key"))
+    joined = rows.join(ids.select(F.col("id").alias("key"), F.lit(1).alias("found")), "key", "left")
+    assert len(joined.where("found = 1").collect()) == 60_000
+    joined.collect()
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_meet_their_track_before_they_take_on_the_invoice(spark, shuffled_joins):
     """The lines of a frequent track go through one join, which moves no address of an invoice."""
     at, day = dt.datetime(2024, 1, 5), "2024-01-05"
