@@ -97,10 +97,8 @@ def fact_sales_store_increment(spark: SparkSession, source_dir: str, run_date: d
     warehouse.load_dim_track(src, run_date)
     warehouse.load_dim_customer(src)
     warehouse.load_fact_sales_web(src)
-    _, sale_lines = store_inputs_from_ods(src)
-    channel = model.CHANNEL_NAMES[model.STORE]
-    warehouse.append_channel_sales(sale_lines, channel)
-    return warehouse.read("sales").where(F.col("canal_vente") == channel)
+    warehouse.append_logged_sales(src, model.STORE)
+    return warehouse.read("sales").where(F.col("canal_vente") == model.CHANNEL_NAMES[model.STORE])
 
 
 def warehouse_integrate_store(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.settled import settled
@@ -31,29 +31,30 @@ def assign_dense_keys(
     key: str,
     start: int = 0,
     partitions: int | None = None,
+    among: Column | None = None,
 ) -> DataFrame:
     """Add ``key`` = start + 1 .. start + n following ascending ``order``.
 
-    ``order`` must identify rows uniquely (NULLs sort first).  ``partitions``
-    defaults to the session's shuffle partition count.
+    ``order`` must identify rows uniquely (NULLs sort first).  Without
+    ``partitions`` Spark sizes the ranges by their bytes.  With ``among`` only
+    the rows for which it is true are numbered; the others are kept and get a
+    NULL key, so a load can count them without computing its rows twice.
     """
-    order = list(order)
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pid, pos, offset = "__part", "__pos", "__offset"
+    pid, pos, offset, left_out = "__part", "__pos", "__offset", "__left_out"
+    ascending = [F.col(c).asc_nulls_first() for c in order]
+    flagged = df.withColumn(left_out, F.lit(False) if among is None else ~F.coalesce(among, F.lit(False)))
     ranged = settled(
-        df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in order])
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+        flagged.repartitionByRange(*([partitions] if partitions else []), *ascending)
+        .sortWithinPartitions(left_out, *ascending)
         .withColumn(pid, F.spark_partition_id())
         .withColumn(pos, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
     )
-    counts = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
+    counts = ranged.groupBy(pid).agg(F.count_if(~F.col(left_out)).alias("__n"))
     running = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(pid, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(offset))
-    numbered = ranged.join(F.broadcast(offsets), pid, "inner").withColumn(
-        key, (F.lit(start) + F.col(offset) + F.col(pos) + F.lit(1)).cast("bigint")
-    )
-    return numbered.drop(pid, pos, offset)
+    number = (F.lit(start) + F.col(offset) + F.col(pos) + F.lit(1)).cast("bigint")
+    numbered = ranged.join(F.broadcast(offsets), pid, "inner").withColumn(key, F.when(~F.col(left_out), number))
+    return numbered.drop(pid, pos, offset, left_out)
 
 
 def max_key(df: DataFrame, key: str) -> int:

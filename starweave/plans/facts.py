@@ -51,6 +51,20 @@ SALE_HEADER = (
     "billing_postal_code",
 )
 
+# Columns of a sale line, joined to its invoice, that the facts are made from.
+SALE_LINE = (
+    "invoice_line_id",
+    "invoice_id",
+    "track_id",
+    "unit_price",
+    "quantity",
+    "invoice_ts",
+    *[c for c in SALE_HEADER if c != "invoice_date"],
+)
+
+# Columns of a keyed sale line that the facts are made from.
+FACT_SOURCE = ("tk_track", "tk_customer", *[c for c in SALE_LINE if c not in ("track_id", "customer_id")])
+
 
 def parsed_sale_lines(lines: DataFrame, invoices: DataFrame, how: str = "inner") -> DataFrame:
     """Latest lines joined to latest invoices, with the parsed invoice time.
@@ -69,17 +83,38 @@ def sale_heads(invoices: DataFrame) -> DataFrame:
     return head.select("source_system", "invoice_id", *SALE_HEADER).withColumn("__has_invoice", F.lit(True))
 
 
-def keyed_sale_lines(lines: DataFrame, invoices: DataFrame, track_keys: DataFrame, customer_keys: DataFrame) -> DataFrame:
-    """Every latest line with its invoice, the parsed invoice time and the keys of its track and customer, where known.
+def keyed_sale_lines(
+    lines: DataFrame,
+    invoices: DataFrame,
+    track_keys: DataFrame,
+    customer_keys: DataFrame,
+    leave_out: DataFrame | None = None,
+) -> DataFrame:
+    """Every latest line of a channel with its invoice, the invoice's time and the keys of its track and customer, where known.
 
-    The line finds its track before it takes on the invoice's columns, and the
-    invoice its customer before it is repeated for its lines.  So the lines of
-    a frequent track, which meet in that join, are short, and fewer bytes move.
+    ``lines`` and ``invoices`` are rows of one channel; lines whose id is in
+    ``leave_out`` are not returned.  The line finds its track before it takes
+    on the invoice's columns, and the customer is looked up by the ids alone.
+    So addresses move once with their invoice and once with its lines, and no
+    column moves that the facts do not hold.
     """
-    short = latest_lines(lines).drop(model.STAMP).join(track_keys, F.col("track_id") == F.col("nk_track_id"), "left")
-    heads = sale_heads(invoices).join(customer_keys, F.col("customer_id") == F.col("nk_customer_id"), "left")
-    joined = short.join(heads, ["source_system", "invoice_id"], "left")
-    return joined.withColumn("invoice_ts", parse_timestamp("invoice_date"))
+    short = latest_per_key(lines.drop("source_system"), ["invoice_line_id"]).drop(model.STAMP)
+    if leave_out is not None:
+        short = short.join(leave_out, "invoice_line_id", "left_anti")
+    short = short.join(track_keys, F.col("track_id") == F.col("nk_track_id"), "left").drop("track_id", "nk_track_id")
+    heads = latest_per_key(invoices.select("invoice_id", *SALE_HEADER, model.STAMP), ["invoice_id"])
+    buyers = (
+        heads.select("invoice_id", "customer_id")
+        .join(customer_keys, F.col("customer_id") == F.col("nk_customer_id"))
+        .select("invoice_id", "tk_customer")
+    )
+    heads = heads.select(
+        "invoice_id",
+        *[c for c in SALE_HEADER if c.startswith("billing")],
+        parse_timestamp("invoice_date").alias("invoice_ts"),
+        F.lit(True).alias("__has_invoice"),
+    )
+    return short.join(heads.join(buyers, "invoice_id", "left"), "invoice_id", "left")
 
 
 def track_key_map(track_dim: DataFrame) -> DataFrame:
@@ -97,10 +132,11 @@ def attach_keys(sale_lines: DataFrame, track_keys: DataFrame, customer_keys: Dat
     return with_track.join(customer_keys, with_track["customer_id"] == customer_keys["nk_customer_id"], how)
 
 
-def fact_columns(keyed: DataFrame, channel_name: str, keep_unit_price: bool = True) -> DataFrame:
-    """The fact table's columns (all but tk_sales) from keyed sale lines."""
+def fact_columns(keyed: DataFrame, channel_name: str, keep_unit_price: bool = True, *kept: str) -> DataFrame:
+    """The fact table's columns (all but tk_sales) from keyed sale lines, after those named in ``kept``."""
     unit_price = F.col("unit_price") if keep_unit_price else F.lit(None).cast("decimal(10,2)")
     return keyed.select(
+        *kept,
         F.col("tk_track"),
         F.col("tk_customer"),
         F.to_date("invoice_ts").alias("date_"),

@@ -37,6 +37,8 @@ TABLE_SCHEMAS = {
 DROP_ORDER = ("sales", "bridge_playlist_track", "dim_track", "dim_customer", "dim_playlist", "dim_date")
 FINISHED_LOADS = schema("step string, load_stamp timestamp_ntz")
 STORE_STEP = "store sales"  # how the store's loads are recorded as finished
+# A line becomes a fact once its invoice has a date and its track and customer are known.
+_LOADABLE = "invoice_ts is not null and tk_track is not null and tk_customer is not null"
 
 
 @dataclass
@@ -156,44 +158,43 @@ class Warehouse:
             return []
         return table.add_columns(model.SALES_LATER_COLUMNS)
 
-    def checked_web_lines(self, source) -> DataFrame:
-        """Latest web lines with their invoice, time and keys where known, computed once."""
-        lines = fx.channel_rows(source.read("invoice_line"), model.WEB)
-        return self._checked_lines(lines, fx.channel_rows(source.read("invoice"), model.WEB))
-
-    def _checked_lines(self, lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    def _checked_lines(self, lines: DataFrame, invoices: DataFrame, leave_out: DataFrame | None = None) -> DataFrame:
         tracks, customers = fx.track_key_map(self.read("dim_track")), fx.customer_key_map(self.read("dim_customer"))
-        return settled(fx.keyed_sale_lines(lines, invoices, tracks, customers))
+        return fx.keyed_sale_lines(lines, invoices, tracks, customers, leave_out)
 
     @staticmethod
-    def _loadable(checked: DataFrame) -> F.Column:
-        return (
-            F.col("__has_invoice").isNotNull()
-            & F.col("invoice_ts").isNotNull()
-            & F.col("tk_track").isNotNull()
-            & F.col("tk_customer").isNotNull()
-        )
+    def _numbered(checked: DataFrame, loadable: F.Column, start: int = 0) -> DataFrame:
+        """The lines with ``tk_sales`` from ``start`` + 1 on by line id; those that cannot be loaded have none.
+
+        Only what the facts are made from is sorted and written, and of the invoice's time the day alone.
+        """
+        rows = checked.select(*fx.FACT_SOURCE).withColumn("invoice_ts", F.to_date("invoice_ts"))
+        return assign_dense_keys(rows, ["invoice_line_id"], "tk_sales", start, among=loadable)
+
+    @staticmethod
+    def _facts(numbered: DataFrame, channel_name: str, keep_unit_price: bool = True) -> DataFrame:
+        """The fact rows of the lines that have a key."""
+        facts = fx.fact_columns(numbered.where("tk_sales is not null"), channel_name, keep_unit_price, "tk_sales")
+        return facts.select(*model.SALES.fieldNames())
+
+    def _numbered_web_lines(self, source) -> DataFrame:
+        lines = fx.channel_rows(source.read("invoice_line"), model.WEB)
+        checked = self._checked_lines(lines, fx.channel_rows(source.read("invoice"), model.WEB))
+        return self._numbered(checked, F.expr(_LOADABLE))
 
-    def web_sales(self, source, checked: DataFrame | None = None) -> DataFrame:
+    def web_sales(self, source) -> DataFrame:
         """Web fact rows from the operational store, keyed 1..n by line id."""
-        checked = self.checked_web_lines(source) if checked is None else checked
-        rows = fx.fact_columns(checked.where(self._loadable(checked)), model.CHANNEL_NAMES[model.WEB])
-        keyed = assign_dense_keys(rows, ["nk_invoice_line_id"], "tk_sales", 0)
-        return keyed.select(*model.SALES.fieldNames())
+        return self._facts(self._numbered_web_lines(source), model.CHANNEL_NAMES[model.WEB])
 
     @frees_settled
     def load_fact_sales_web(self, source) -> LoadReport:
         """Replace every fact (store ones included) with the web facts."""
         self.forget_loads(STORE_STEP)
         self.ensure_sales_columns()
-        checked = self.checked_web_lines(source)
-        tally = checked.agg(
-            F.count(F.lit(1)).alias("candidates"), F.count_if(self._loadable(checked)).alias("loaded")
-        ).first()
-        self.table("sales").reload(self.web_sales(source, checked), model.SALES)
-        counts = {"candidates": tally["candidates"], "loaded": tally["loaded"]}
-        counts["dropped"] = counts["candidates"] - counts["loaded"]
-        return LoadReport("sales", counts)
+        numbered = self._numbered_web_lines(source)
+        candidates = numbered.count()
+        loaded = self._reload("sales", self._facts(numbered, model.CHANNEL_NAMES[model.WEB]))
+        return LoadReport("sales", {"candidates": candidates, "loaded": loaded, "dropped": candidates - loaded})
 
     @frees_settled
     def upsert_fact_sales_web(self, source, after: dt.datetime) -> LoadReport:
@@ -238,7 +239,7 @@ class Warehouse:
 
         line = "nk_invoice_line_id"
         values = [c for c in model.SALES.fieldNames() if c not in ("tk_sales", line)]
-        now = fx.fact_columns(checked.where(self._loadable(checked)), channel).select(line, F.struct(*values).alias("now"))
+        now = fx.fact_columns(checked.where(_LOADABLE), channel).select(line, F.struct(*values).alias("now"))
         ids = concerned.withColumnRenamed("invoice_line_id", line)
         before = web.join(ids, line, "left_semi").select(line, "tk_sales", F.struct(*values).alias("before"))
         merged = settled(before.join(now, line, "full"))
@@ -309,8 +310,7 @@ class Warehouse:
         channel are not candidates, so a rerun appends nothing.
         """
         self.ensure_sales_columns()
-        existing = self.read("sales")
-        candidates = sale_lines.where(
+        candidates = sale_lines.select(*fx.SALE_LINE).where(
             F.col("invoice_ts").isNotNull() & F.col("quantity").isNotNull()
         ).join(self.loaded_lines(channel_name), "invoice_line_id", "left_anti")
         keyed = fx.attach_keys(
@@ -319,27 +319,31 @@ class Warehouse:
             fx.customer_key_map(self.read("dim_customer")),
             how="left",
         )
-        checked = settled(keyed)
-        tally = checked.agg(
+        return self._append_keyed(keyed, channel_name)
+
+    @frees_settled
+    def append_logged_sales(self, source, channel: str) -> LoadReport:
+        """Append the lines of a source's logs that are not yet loaded for ``channel``, as ``append_channel_sales`` does."""
+        self.ensure_sales_columns()
+        name = model.CHANNEL_NAMES[channel]
+        lines, invoices = (fx.channel_rows(source.read(table), channel) for table in ("invoice_line", "invoice"))
+        checked = self._checked_lines(lines, invoices, leave_out=self.loaded_lines(name))
+        return self._append_keyed(checked.where("invoice_ts is not null and quantity is not null"), name)
+
+    def _append_keyed(self, candidates: DataFrame, channel_name: str) -> LoadReport:
+        """Append the candidates whose track and customer are known, with keys after the greatest one."""
+        no_track, no_customer = F.col("tk_track").isNull(), F.col("tk_customer").isNull()
+        numbered = self._numbered(candidates, ~no_track & ~no_customer, max_key(self.read("sales"), "tk_sales"))
+        tally = numbered.agg(
             F.count(F.lit(1)).alias("candidates"),
-            F.count_if(F.col("tk_track").isNull()).alias("unknown_track"),
-            F.count_if(F.col("tk_track").isNotNull() & F.col("tk_customer").isNull()).alias("unknown_customer"),
+            F.count("tk_sales").alias("inserted"),
+            F.count_if(no_track | no_customer).alias("orphans"),
+            F.count_if(no_track).alias("unknown_track"),
+            F.count_if(~no_track & no_customer).alias("unknown_customer"),
         ).first()
-        orphans = tally["unknown_track"] + tally["unknown_customer"]
-        counts = {
-            "candidates": tally["candidates"],
-            "inserted": tally["candidates"] - orphans,
-            "orphans": orphans,
-            "unknown_track": tally["unknown_track"],
-            "unknown_customer": tally["unknown_customer"],
-        }
-        if counts["inserted"] == 0:
-            return LoadReport("sales", counts)
-        known = checked.where(F.col("tk_track").isNotNull() & F.col("tk_customer").isNotNull())
-        rows = fx.fact_columns(known, channel_name, keep_unit_price=False)
-        keyed = assign_dense_keys(rows, ["nk_invoice_line_id"], "tk_sales", max_key(existing, "tk_sales"))
-        self.table("sales").append(keyed.select(*model.SALES.fieldNames()))
-        return LoadReport("sales", counts)
+        if tally["inserted"]:
+            self.table("sales").append(self._facts(numbered, channel_name, keep_unit_price=False))
+        return LoadReport("sales", tally.asDict())
 
     def integrate_store(self, store_invoices: DataFrame, store_sale_lines: DataFrame) -> list[LoadReport]:
         """Add missing store dates, then append store facts.
@@ -352,6 +356,11 @@ class Warehouse:
             self.append_channel_sales(store_sale_lines, model.CHANNEL_NAMES[model.STORE]),
         ]
 
+    def integrate_store_logs(self, source) -> list[LoadReport]:
+        """``integrate_store`` for store invoices and lines in a source's logs."""
+        invoices = fx.channel_rows(source.read("invoice"), model.STORE)
+        return [self.add_dates(dims.with_invoice_ts(invoices)), self.append_logged_sales(source, model.STORE)]
+
 
 def store_inputs_from_ods(source, loaded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Store invoices and sale lines read from the operational snapshot logs.

@@ -54,3 +54,10 @@ def test_dense_keys_with_clustered_ids(spark):
 def test_dense_keys_on_empty_input(spark):
     df = spark.createDataFrame([], "line_id bigint")
     assert assign_dense_keys(df, ["line_id"], "sk", 5).count() == 0
+
+
+def test_rows_left_out_are_kept_without_a_key(spark):
+    df = spark.range(0, 100, numPartitions=4).select("id", F.when(F.col("id") % 3 != 2, F.col("id") % 3 == 0).alias("wanted"))
+    for ranges in (1, 7):
+        rows = assign_dense_keys(df, ["id"], "sk", 10, partitions=ranges, among=F.col("wanted")).collect()
+        assert {r.id: r.sk for r in rows} == {i: 11 + i // 3 if i % 3 == 0 else None for i in range(100)}
