@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.operators.keys import assign_dense_keys
 from starweave.plans import facts as fx
 from starweave.plans.warehouse import Warehouse
 from starweave.session import RUNTIME_SETTINGS
@@ -80,6 +81,17 @@ def test_lines_meet_their_track_before_they_take_on_the_invoice(spark, shuffled_
     steps = keyed._sc._jvm.PythonSQLUtils.explainString(keyed._jdf.queryExecution(), "formatted").split("\n\n")
     moved = [step for step in steps if "hashpartitioning(track_id" in step]
     assert moved and not any("billing_address" in step for step in moved)
+    # Nor does the search for the customer.
+    moved = [step for step in steps if "hashpartitioning(customer_id" in step]
+    assert moved and not any("billing_address" in step for step in moved)
+
+
+def test_tasks_do_not_grow_with_the_rows(spark, shuffled_joins):
+    """More rows make more tasks, not larger ones, however few partitions the session asks for."""
+    ids = spark.range(0, 200_000, numPartitions=8)
+    keyed = assign_dense_keys(ids, ["id"], "key")
+    assert keyed.where("key = id + 1").count() == 200_000
+    assert len(set(keyed.inputFiles())) > 8
 
 
 def test_a_load_removes_its_intermediate_rows(spark, workdir):
