@@ -88,8 +88,8 @@ def test_lines_meet_their_track_before_they_take_on_the_invoice(spark, shuffled_
 
 def test_tasks_do_not_grow_with_the_rows(spark, shuffled_joins):
     """More rows make more tasks, not larger ones, however few partitions the session asks for."""
-    ids = spark.range(0, 200_000, numPartitions=8)
-    keyed = assign_dense_keys(ids, ["id"], "key")
+    rows = spark.range(0, 200_000, numPartitions=8).withColumn("text", F.sha2(F.col("id").cast("string"), 256))
+    keyed = assign_dense_keys(rows, ["id"], "key")
     assert keyed.where("key = id + 1").count() == 200_000
     assert len(set(keyed.inputFiles())) > 8
 
