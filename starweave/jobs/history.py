@@ -19,6 +19,7 @@ from ..plans import model
 from ..plans.warehouse import Warehouse
 from ..session import new_run_dir
 from ..sources.ods import SourceDir
+from ..sources.settled import settled
 from .common import RUN_DATE, prepare, two_channel_star
 from .loads import latest_tracks_before_last_load, replay_track_history
 
@@ -188,18 +189,22 @@ def lookup_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return keyed.select("source_system", "invoice_line_id", "tk_track", "tk_customer")
 
 
-def version_valid_on(facts: DataFrame, versions: DataFrame) -> DataFrame:
-    """Facts with the version of their track valid on their date (``start <= date < end``).
+def version_valid_on(facts: DataFrame, sold: DataFrame, versions: DataFrame) -> DataFrame:
+    """Facts with their track and its version valid on their date (``start <= date < end``).
 
-    A sale that no version is valid for takes the earliest one.  A track's few
-    versions are put in one sorted list, so the facts are joined once, by track.
+    ``sold`` names the track of every key that the facts hold.  A sale that no
+    version is valid for takes the earliest one.  A track's few versions are put
+    in one sorted list and given to the keys first, so the facts are joined
+    once.  The lists are written down for that, as Spark divides a frequent
+    track's facts among tasks only where nothing is left to compute beside them.
     """
     version = F.struct("start_date", "tk_track", F.col("TRACK_UNITPRICE").alias("list_price"), "end_date")
     lists = versions.groupBy("nk_track_id").agg(F.sort_array(F.collect_list(version)).alias("__versions"))
+    listed = settled(sold.select("tk_track", "nk_track_id").join(lists, "nk_track_id", "left"))
     valid = F.filter("__versions", lambda v: (v["start_date"] <= F.col("date_")) & (F.col("date_") < v["end_date"]))
     picked = F.coalesce(F.get(valid, F.lit(0)), F.get("__versions", F.lit(0)))
     return (
-        facts.join(lists, "nk_track_id", "left")
+        facts.join(listed, "tk_track", "left")
         .withColumn("__picked", picked)
         .withColumns({"valid_tk_track": F.col("__picked.tk_track"), "list_price": F.col("__picked.list_price")})
         .drop("__versions", "__picked")
@@ -210,11 +215,10 @@ def sales_at_valid_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each fact matched to the track version valid on its sale date, paid versus list price."""
     star = two_channel_star(spark, source_dir)
     versions = replayed_history(spark, source_dir)
-    sales = star.read("sales").join(star.read("dim_track").select("tk_track", "nk_track_id"), "tk_track", "left")
     paid = F.when(F.col("QUANTITY").isNull() | (F.col("QUANTITY") == 0), F.lit(None)).otherwise(
         F.col("AMOUNT") / F.col("QUANTITY")
     )
-    return version_valid_on(sales, versions).select(
+    return version_valid_on(star.read("sales"), star.read("dim_track"), versions).select(
         "tk_sales",
         "canal_vente",
         "nk_track_id",

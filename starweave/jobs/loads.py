@@ -169,8 +169,9 @@ def replay_track_history(spark: SparkSession, read, warehouse: Warehouse) -> lis
     reports = []
     for stamp in stamps:
         at = timestamp_literal(stamp)
-        snapshot_rows = tracks.where(F.col(model.STAMP) == at).distinct()
-        snapshot = dims.track_snapshot(snapshot_rows, dims.latest_lookups(read, up_to=at))
+        # Placed by track before repeats are dropped, so that the rows move once to meet their active version.
+        snapshot_rows = tracks.where(F.col(model.STAMP) == at).repartition("track_id").distinct()
+        snapshot = dims.track_snapshot(warehouse.new_or_repriced(snapshot_rows), dims.latest_lookups(read, up_to=at))
         reports.append(warehouse.merge_track_snapshot(snapshot, stamp.date()))
     return reports
 

@@ -113,9 +113,25 @@ class Warehouse:
     def load_dim_track(self, source, run_date: dt.date, snapshot: DataFrame | None = None) -> LoadReport:
         """Type-2 merge of the latest track rows (or a given snapshot) into the track dimension."""
         if snapshot is None:
-            snapshot = dims.track_snapshot(dims.latest_tracks(source.read), dims.latest_lookups(source.read))
+            tracks = self.new_or_repriced(dims.latest_tracks(source.read))
+            snapshot = dims.track_snapshot(tracks, dims.latest_lookups(source.read))
         return self.merge_track_snapshot(snapshot, run_date)
 
+    def new_or_repriced(self, tracks: DataFrame) -> DataFrame:
+        """The track rows that can open a version: those of unknown tracks and of tracks with another price.
+
+        No other row changes the dimension, so only these need their album,
+        artist and genre.
+        """
+        price = F.struct("TRACK_UNITPRICE")  # a missing price is a value too
+        active = self.read("dim_track").where("is_active = 1").groupBy(F.col("nk_track_id").alias("track_id"))
+        known = active.agg(F.min(price).alias("__least"), F.max(price).alias("__most"))
+        same = F.col("__least.TRACK_UNITPRICE").eqNullSafe(F.col("unit_price")) & F.col("__most.TRACK_UNITPRICE").eqNullSafe(
+            F.col("unit_price")
+        )
+        joined = tracks.join(known, "track_id", "left")
+        return joined.where(F.col("__least").isNull() | ~same).select(*tracks.columns)
+
     @frees_settled
     def merge_track_snapshot(self, snapshot: DataFrame, run_date: dt.date) -> LoadReport:
         state = self.read("dim_track")

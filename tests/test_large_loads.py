@@ -7,11 +7,13 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from starweave.jobs.history import version_valid_on
 from starweave.operators.keys import assign_dense_keys
 from starweave.plans import facts as fx
+from starweave.plans import model
 from starweave.plans.warehouse import Warehouse
 from starweave.session import RUNTIME_SETTINGS
-from starweave.sources.tables import hadoop_path
+from starweave.sources.tables import conform, hadoop_path
 from starweave.streaming import loads as streams
 
 
@@ -45,6 +47,32 @@ def test_lines_of_a_frequent_track_are_divided_among_tasks(spark, shuffled_joins
     assert "skew=true" in keyed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sales_of_a_frequent_track_are_divided_when_they_find_their_version(spark, shuffled_joins):
+    ids, day = spark.range(0, 60_000, numPartitions=8), dt.date(2024, 1, 5)
+    facts = ids.select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("tk_track"), F.lit(day).alias("date_"))
+    scattered = ids.repartition(8)
+    sold = scattered.select(F.col("id").alias("tk_track"), (F.col("id") + 1).alias("nk_track_id"))
+    ends = [F.lit(dt.date(year, 1, 1)).alias(name) for name, year in (("start_date", 2024), ("end_date", 2025))]
+    versions = sold.select("nk_track_id", (F.col("nk_track_id") * 2).alias("tk_track"), F.lit(1).alias("TRACK_UNITPRICE"), *ends)
+    matched = version_valid_on(facts, sold, versions)
+    assert len(matched.where("valid_tk_track = 2 * (tk_track + 1) and list_price = 1").collect()) == 60_000
+    matched.collect()
+    assert "skew=true" in matched._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_new_and_repriced_tracks_are_looked_up(spark, workdir):
+    """An unchanged track opens no version, so a load leaves it out before it finds albums and artists."""
+    warehouse = Warehouse(spark, f"{workdir}/warehouse")
+    before = spark.createDataFrame([(1, 1), (2, 2), (3, None), (4, None), (5, 5)], "track_id long, price int")
+    stored = before.selectExpr(
+        "track_id as tk_track", "track_id as nk_track_id", "price as TRACK_UNITPRICE", "int(track_id < 5) as is_active"
+    )
+    warehouse.table("dim_track").reload(conform(stored, model.DIM_TRACK), model.DIM_TRACK)
+    now = [(1, 1), (2, 3), (3, None), (4, 4), (5, 5), (6, None), (None, 1)]
+    rows = spark.createDataFrame(now, "track_id long, price int").selectExpr("track_id", "cast(price as decimal(10,2)) as unit_price")
+    assert {row["track_id"] for row in warehouse.new_or_repriced(rows).collect()} == {2, 4, 5, 6, None}
+
+
 def test_a_frequent_key_is_divided_where_partitions_are_few(spark, shuffled_joins):
     """With eight partitions, a key with a quarter of the rows is less than five times a usual partition."""
     factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
