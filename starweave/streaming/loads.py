@@ -36,9 +36,12 @@ def land_load(rows: DataFrame, landing: str, name: str) -> None:
         raise OSError(f"cannot move {aside} to {landing}/{name}")
 
 
-def read_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stream over a landing folder's loads; a batch takes all that has landed."""
-    return spark.readStream.schema(schema).parquet(path)
+def read_landing(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over a landing folder's loads; a batch takes all that has landed, or at most ``files_per_batch`` files."""
+    stream = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(path)
 
 
 def run_to_end(query: StreamingQuery) -> None:
